@@ -42,10 +42,16 @@ def filter_mentions(tokens: DataFrame, token_col: str = "token") -> DataFrame:
 
 def extract_tags(posts: DataFrame, marker: str = HASHTAG, out_col: str = "hashtag",
                  text_col: str = "text", keep: tuple[str, ...] = (),
-                 min_length: int = MIN_TAG_LENGTH) -> DataFrame:
-    """One row per tag occurrence, repeats kept, other ``keep`` columns carried along."""
-    return (posts.where(contains_marker(text_col, marker))
-            .select(*keep, F.explode(pieces(text_col)).alias(out_col))
+                 min_length: int = MIN_TAG_LENGTH, prefilter: bool = True) -> DataFrame:
+    """One row per tag occurrence, repeats kept, other ``keep`` columns carried along.
+
+    ``prefilter`` drops texts without the marker before splitting.  Turn it off
+    when the text is an expensive expression (a decoded payload): Catalyst
+    pushes the filter below the projection by copying the expression, which
+    would decode every payload twice.
+    """
+    src = posts.where(contains_marker(text_col, marker)) if prefilter else posts
+    return (src.select(*keep, F.explode(pieces(text_col)).alias(out_col))
             .where(is_tag(out_col, marker, min_length)))
 
 
