@@ -75,5 +75,15 @@ def read_keyed(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("block")
 
 
+def overwrite_batch(df: DataFrame, path: str, batch_col: str = "batch_id") -> None:
+    """Write one micro-batch's rows under their batch partition, replacing only that partition.
+
+    Streaming outputs write once per micro-batch; a retried micro-batch
+    replaces what its earlier attempt wrote.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(batch_col).parquet(path))
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
