@@ -151,3 +151,62 @@ def trending_end_to_end(spark: SparkSession, folder: str, k: int = TOP_K) -> Dat
     final = board.withColumn("batch_id", F.lit(0).cast("bigint"))
     sinks.write_snapshots(snapshots.encode_snapshots(final), results)
     return board
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the same tables that state what the jobs above
+# return; the tests compare each job with its statement.  DuckDB's JSON
+# reader is strict on its own (``json_valid`` rejects single quotes, cut-off
+# records and trailing text), so it is an independent check of the parse.
+
+_PARSED = """parsed AS (
+  SELECT line_id, received_at, line,
+    coalesce(try(json_type(line)) = 'OBJECT', false) AS ok,
+    CASE WHEN coalesce(try(json_type(line)) = 'OBJECT', false) THEN line END AS doc
+  FROM feed_lines),
+fields AS (
+  SELECT line_id, received_at, line, ok,
+    CAST(doc->>'$.id' AS BIGINT) AS post_id,
+    doc->>'$.lang' AS lang,
+    CAST(doc->>'$.coordinates.coordinates[0]' AS DOUBLE) AS lon,
+    CAST(doc->>'$.coordinates.coordinates[1]' AS DOUBLE) AS lat,
+    doc->>'$.text' AS text,
+    doc->>'$.extended_tweet.full_text' AS full_text
+  FROM parsed),
+classified AS (
+  SELECT *, coalesce(full_text, text) AS resolved_text,
+    CASE WHEN NOT ok THEN 'malformed' WHEN coalesce(full_text, text) IS NULL THEN 'no_text' END AS reject_reason
+  FROM fields)"""
+
+PARSE_POSTS_SQL = f"""WITH {_PARSED}
+SELECT line_id, post_id, lang, lon, lat, text, full_text, resolved_text, reject_reason FROM classified"""
+
+REJECT_COUNTS_SQL = f"""WITH {_PARSED}
+SELECT coalesce(reject_reason, 'accepted') AS outcome, count(*) AS n_lines FROM classified GROUP BY 1"""
+
+QUARANTINE_REJECTS_SQL = f"""WITH {_PARSED}
+SELECT line_id, received_at, line, reject_reason FROM classified WHERE reject_reason IS NOT NULL"""
+
+READ_RAW_POSTS_SQL = "SELECT line_id, received_at, line AS value FROM feed_lines"
+
+TOP_HASHTAGS_FROM_RAW_SQL = f"""WITH {_PARSED},
+pieces AS (SELECT unnest(string_split(resolved_text, ' ')) AS token FROM classified WHERE reject_reason IS NULL),
+totals AS (SELECT token AS hashtag, count(*) AS frequency FROM pieces
+    WHERE starts_with(token, '#') AND length(token) > 2 GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, hashtag) AS BIGINT) AS rank, hashtag, frequency
+FROM totals ORDER BY frequency DESC, hashtag LIMIT 10"""
+
+_FORWARDED = f"""{_PARSED},
+forwarded AS (SELECT line_id, received_at, resolved_text AS text FROM classified
+  WHERE reject_reason IS NULL AND lang IN ('en') AND contains(lower(resolved_text), '#')
+    AND lon BETWEEN -122.75 AND -121.75 AND lat BETWEEN 36.8 AND 37.8 AND contains(resolved_text, '#'))"""
+
+TRENDING_END_TO_END_SQL = f"""WITH {_FORWARDED},
+pieces AS (SELECT unnest(string_split(text, ' ')) AS token FROM forwarded),
+totals AS (SELECT token AS hashtag, count(*) AS frequency FROM pieces
+    WHERE starts_with(token, '#') AND length(token) > 2 GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, hashtag) AS BIGINT) AS rank, hashtag, frequency
+FROM totals ORDER BY frequency DESC, hashtag LIMIT 10"""
+
+INGEST_FEED_TEXTS_SQL = f"WITH {_FORWARDED} SELECT line_id, received_at, text FROM forwarded"

@@ -96,3 +96,23 @@ def latest_series(spark: SparkSession, folder: str) -> DataFrame:
 def latest_series_per_partition(spark: SparkSession, folder: str) -> DataFrame:
     """The latest valid board of every results partition as chart arrays."""
     return snapshots.latest_series_per_partition(read_messages(spark, results_topic(folder)))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the same tables that state what the jobs above
+# return; the tests compare each job with its statement.
+
+READ_TOPIC_SQL = "SELECT topic_partition, msg_offset, msg_ts, value FROM post_messages"
+
+_DECODED = """decoded AS (
+  SELECT topic_partition, msg_offset, msg_ts, try(decode(value)) AS s FROM post_messages),
+texts AS (
+  SELECT topic_partition, msg_offset, msg_ts,
+    CASE WHEN coalesce(try(json_type(s)) = 'OBJECT', false) THEN s->>'$.text' END AS text
+  FROM decoded)"""
+
+DECODE_POSTS_SQL = f"WITH {_DECODED} SELECT topic_partition, msg_offset, msg_ts, text FROM texts"
+
+READ_SNAPSHOTS_SQL = """SELECT msg_offset AS batch_id, msg_ts, decode(value) AS value
+FROM board_messages WHERE topic_partition = 0"""

@@ -241,3 +241,115 @@ def trending_subscribed_history(spark: SparkSession, folder: str, k: int = TOP_K
 def encode_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Every batch's board as one JSON object in rank order."""
     return snapshots.encode_snapshots(leaderboard_history(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the same tables (registered as views under their
+# names) that state what the jobs above return.  The tests compare each job
+# with its statement.  They share the tag rule: split the resolved text on
+# single spaces, keep pieces starting with the marker with more than two code
+# points.
+
+_TEXTS = """texts AS (SELECT post_id, received_at, coalesce(full_text, text) AS t,
+    CAST(floor(epoch_us(received_at) / 60000000) AS BIGINT) AS batch_id FROM flat_posts)"""
+
+_PIECES = _TEXTS + """,
+pieces AS (SELECT post_id, received_at, batch_id,
+    CAST(unnest(range(len(string_split(t, ' ')))) AS INTEGER) AS pos,
+    unnest(string_split(t, ' ')) AS token
+  FROM texts WHERE t IS NOT NULL)"""
+
+_TAGS = _PIECES + """,
+tags AS (SELECT * FROM pieces WHERE starts_with(token, '#') AND length(token) > 2),
+mentions AS (SELECT * FROM pieces WHERE starts_with(token, '@') AND length(token) > 2)"""
+
+_FLAT_COLUMNS = "post_id, created_at, received_at, user_id, screen_name, lang, lon, lat, text, full_text"
+_IN_BOX = "(lon BETWEEN -122.75 AND -121.75 AND lat BETWEEN 36.8 AND 37.8)"
+_HAS_HASH = "contains(lower(coalesce(full_text, text)), '#')"
+
+RESOLVE_TEXT_SQL = "SELECT post_id, received_at, coalesce(full_text, text) AS text FROM flat_posts"
+
+ASSIGN_BATCHES_SQL = """SELECT post_id, received_at,
+  CAST(floor(epoch_us(received_at) / 60000000) AS BIGINT) AS batch_id FROM flat_posts"""
+
+FILTER_LANGUAGE_SQL = f"SELECT {_FLAT_COLUMNS} FROM flat_posts WHERE lang IN ('en')"
+FILTER_KEYWORDS_SQL = f"SELECT {_FLAT_COLUMNS} FROM flat_posts WHERE {_HAS_HASH}"
+FILTER_BBOX_SQL = f"SELECT {_FLAT_COLUMNS} FROM flat_posts WHERE {_IN_BOX}"
+FILTER_SUBSCRIPTION_ALL_SQL = f"""SELECT {_FLAT_COLUMNS} FROM flat_posts
+  WHERE lang IN ('en') AND {_HAS_HASH} AND {_IN_BOX}"""
+FILTER_SUBSCRIPTION_ANY_SQL = f"""SELECT {_FLAT_COLUMNS} FROM flat_posts
+  WHERE lang IN ('en') AND ({_HAS_HASH} OR coalesce({_IN_BOX}, false))"""
+FILTER_HAS_MARKER_SQL = f"SELECT {_FLAT_COLUMNS} FROM flat_posts WHERE contains(coalesce(full_text, text), '#')"
+
+TOKENIZE_SQL = f"WITH {_PIECES} SELECT post_id, received_at, pos, token FROM pieces"
+FILTER_HASHTAGS_SQL = f"WITH {_TAGS} SELECT post_id, received_at, pos, token AS hashtag FROM tags"
+FILTER_MENTIONS_SQL = f"WITH {_TAGS} SELECT post_id, received_at, pos, token AS mention FROM mentions"
+
+POST_HASHTAGS_SQL = f"""WITH {_TEXTS}, lists AS (
+  SELECT post_id, received_at,
+    list_filter(string_split(t, ' '), lambda x: starts_with(x, '#') AND length(x) > 2) AS hashtags
+  FROM texts WHERE t IS NOT NULL)
+SELECT post_id, received_at, hashtags FROM lists WHERE len(hashtags) > 0"""
+
+BATCH_COUNTS_SQL = f"""WITH {_TAGS}
+SELECT batch_id, token AS hashtag, count(*) AS frequency FROM tags GROUP BY batch_id, token"""
+
+BATCH_MENTION_COUNTS_SQL = f"""WITH {_TAGS}
+SELECT batch_id, token AS mention, count(*) AS frequency FROM mentions GROUP BY batch_id, token"""
+
+TOTAL_COUNTS_SQL = f"""WITH {_TAGS}
+SELECT token AS hashtag, count(*) AS frequency FROM tags GROUP BY token"""
+
+TOTAL_MENTION_COUNTS_SQL = f"""WITH {_TAGS}
+SELECT token AS mention, count(*) AS frequency FROM mentions GROUP BY token"""
+
+RUNNING_COUNTS_SQL = f"""WITH {_TAGS}, bc AS (
+  SELECT batch_id, token AS hashtag, count(*) AS n FROM tags GROUP BY batch_id, token)
+SELECT batch_id, hashtag,
+  CAST(sum(n) OVER (PARTITION BY hashtag ORDER BY batch_id) AS BIGINT) AS frequency FROM bc"""
+
+POSTS_PER_BATCH_SQL = f"""WITH {_TEXTS}
+SELECT batch_id, count(*) AS n_posts FROM texts GROUP BY batch_id"""
+
+FORWARD_PROGRESS_SQL = f"""WITH {_TEXTS},
+fwd AS (SELECT batch_id FROM texts WHERE contains(t, '#')),
+per AS (SELECT batch_id, count(*) AS n FROM fwd GROUP BY batch_id),
+cum AS (SELECT batch_id, sum(n) OVER (ORDER BY batch_id) AS c FROM per),
+marks AS (SELECT unnest(range(100, (SELECT count(*) FROM fwd) + 1, 100)) AS m)
+SELECT CAST(m AS BIGINT) AS milestone,
+  (SELECT min(batch_id) FROM cum WHERE c >= m) AS batch_id FROM marks"""
+
+DISTINCT_HASHTAGS_SQL = f"""WITH {_TAGS}
+SELECT count(DISTINCT token) AS n_distinct, count(*) AS n_occurrences FROM tags"""
+
+
+def _top_sql(source: str, key: str, k: int = TOP_K) -> str:
+    return f"""WITH {_TAGS}, totals AS (SELECT token AS {key}, count(*) AS frequency FROM {source} GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, {key}) AS BIGINT) AS rank, {key}, frequency
+FROM totals ORDER BY frequency DESC, {key} LIMIT {k}"""
+
+
+TOP_HASHTAGS_SQL = _top_sql("tags", "hashtag")
+TOP_MENTIONS_SQL = _top_sql("mentions", "mention")
+
+TOP_HASHTAGS_SUBSCRIBED_SQL = f"""WITH kept AS (SELECT coalesce(full_text, text) AS t FROM flat_posts
+    WHERE lang IN ('en') AND {_HAS_HASH} AND {_IN_BOX}),
+pieces AS (SELECT unnest(string_split(t, ' ')) AS token FROM kept WHERE t IS NOT NULL),
+totals AS (SELECT token AS hashtag, count(*) AS frequency FROM pieces
+    WHERE starts_with(token, '#') AND length(token) > 2 GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, hashtag) AS BIGINT) AS rank, hashtag, frequency
+FROM totals ORDER BY frequency DESC, hashtag LIMIT 10"""
+
+BATCH_TOP_HASHTAGS_SQL = f"""WITH {_TAGS}, bc AS (
+  SELECT batch_id, token AS hashtag, count(*) AS frequency FROM tags GROUP BY batch_id, token),
+ranked AS (SELECT batch_id,
+  CAST(row_number() OVER (PARTITION BY batch_id ORDER BY frequency DESC, hashtag) AS BIGINT) AS rank,
+  hashtag, frequency FROM bc)
+SELECT batch_id, rank, hashtag, frequency FROM ranked WHERE rank <= 10"""
+
+BOARD_AS_OF_SQL = f"""WITH {_TAGS}, totals AS (
+  SELECT token AS hashtag, count(*) AS frequency FROM tags
+  WHERE received_at < TIMESTAMPTZ '2026-03-09 00:00:00+00' GROUP BY token)
+SELECT CAST(row_number() OVER (ORDER BY frequency DESC, hashtag) AS BIGINT) AS rank, hashtag, frequency
+FROM totals ORDER BY frequency DESC, hashtag LIMIT 10"""
