@@ -73,14 +73,14 @@ def cumulative_per_batch(per_batch: DataFrame, value: str, batch: str = "batch_i
 
 
 def forward_progress(per_batch: DataFrame, every: int = PROGRESS_EVERY, batch: str = "batch_id",
-                     count_col: str = "n_posts") -> DataFrame:
+                     count_col: str = "n_posts", block_batches: int = BLOCK_BATCHES) -> DataFrame:
     """For every multiple m of ``every`` reached, the first batch whose running count >= m.
 
     ``per_batch`` has one row per batch with its count.  Each batch emits the
     multiples in (previous running count, running count], so several
     milestones can share a batch.
     """
-    cum = cumulative_per_batch(per_batch, count_col, batch)
+    cum = cumulative_per_batch(per_batch, count_col, batch, block_batches)
     before = F.col("cumulative") - F.col(count_col)
     first_m = (F.floor(before / every) + 1).cast("bigint") * every
     milestones = F.when(first_m <= F.col("cumulative"),
