@@ -39,11 +39,18 @@ def language_predicate(languages: Sequence[str], lang: str | Column = "lang") ->
     return col_of(lang).isin(list(languages))
 
 
+def _caseless(keyword: str) -> bool:
+    """ASCII keywords without letters ('#', '@', '$') read the same in any case."""
+    return keyword.isascii() and not any(ch.isalpha() for ch in keyword)
+
+
 def keyword_predicate(keywords: Sequence[str], text: Column | None = None) -> Column | None:
     if not keywords:
         return None
-    lowered = F.lower(text if text is not None else resolved_text())
-    return _any([lowered.contains(k.lower()) for k in keywords])
+    t = text if text is not None else resolved_text()
+    # Lower-casing the whole text only matters for keywords with letters; for
+    # the others a plain substring test is the same and avoids a copy per row.
+    return _any([t.contains(k) if _caseless(k) else F.lower(t).contains(k.lower()) for k in keywords])
 
 
 def bbox_predicate(boxes: Sequence[Box], lon: str | Column = "lon", lat: str | Column = "lat") -> Column | None:
@@ -69,12 +76,14 @@ def subscription_predicate(languages: Sequence[str] = LANGUAGES, keywords: Seque
         raise ValueError(f"match must be 'all' or 'any', not {match!r}")
     if not parts:
         return None
-    # A null from any part (null lang, text or point) means the row is dropped.
-    return F.coalesce(reduce(lambda a, b: a & b, parts), F.lit(False))
+    # Unknown parts (null lang, text or point) make the whole test null or false,
+    # and ``where`` drops such rows.  The plain conjunction lets Catalyst push the
+    # language and box comparisons into the Parquet scan.
+    return reduce(lambda a, b: a & b, parts)
 
 
 def _keep(df: DataFrame, pred: Column | None) -> DataFrame:
-    return df if pred is None else df.where(F.coalesce(pred, F.lit(False)))
+    return df if pred is None else df.where(pred)
 
 
 def filter_language(posts: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:

@@ -36,7 +36,7 @@ REJECTED = "rejected"
 def forward_predicate(text: Column) -> Column:
     """A parsed post is forwarded when it matches the subscription (match all) and holds '#'."""
     sub = filters.subscription_predicate(match="all", text=text)
-    marker = F.coalesce(text.contains(HASHTAG), F.lit(False))
+    marker = text.contains(HASHTAG)
     return marker if sub is None else sub & marker
 
 
