@@ -382,3 +382,18 @@ def run_approx_trending_stream(spark: SparkSession, source: Topic, work_dir: str
 
 def top_k_of(df: DataFrame, key: str, k: int = TOP_K) -> DataFrame:
     return ranking.top_k(df, key, k)
+
+
+# ---------------------------------------------------------------- raw capture
+
+def run_capture(stream: DataFrame, work_dir: str) -> DataFrame:
+    """Append a stream to a folder with the exactly-once file sink; returns the folder.
+
+    Used for the stream forms of the raw readers: over a whole table every row
+    arrives once, unchanged, however the input is cut into micro-batches.
+    """
+    paths = StreamPaths(work_dir)
+    q = (stream.writeStream.format("parquet").outputMode("append").option("path", paths.out("rows"))
+         .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
+    _run(q)
+    return stream.sparkSession.read.schema(stream.schema).parquet(paths.out("rows"))
