@@ -26,6 +26,9 @@ grouped-map pandas function whose input is bounded by k x (batches per block
 
 from __future__ import annotations
 
+import heapq
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +36,7 @@ from pyspark.sql import types as T
 
 from tagtrends.config import TOP_K
 from tagtrends.operators.counts import BLOCK_BATCHES, batch_counts, running_counts
+from tagtrends.session import cut_lineage
 
 
 def _top_changed(rows: DataFrame, group: str, key: str, k: int) -> DataFrame:
@@ -68,33 +72,54 @@ def _fold_schema(key: str) -> T.StructType:
     ])
 
 
+def _rank_key(kv: tuple[str, int]) -> tuple[int, str]:
+    """Board order: frequency descending, then tag ascending in code-point order."""
+    return -kv[1], kv[0]
+
+
 def _make_fold(key: str, k: int, block_batches: int, first_batch: int, last_batch: int):
+    rank_key = _rank_key
+
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         block = int(pdf["block"].iloc[0])
         lo = max(first_batch, block * block_batches)
         hi = min(last_batch, block * block_batches + block_batches - 1)
-        seed = pdf[pdf["batch_id"].isna()]
-        board = dict(zip(seed[key], seed["frequency"].astype("int64")))
-        changes = pdf[pdf["batch_id"].notna()].sort_values("batch_id")
-        by_batch = {int(b): list(zip(g[key], g["frequency"].astype("int64")))
-                    for b, g in changes.groupby("batch_id", sort=True)}
+        is_seed = pdf["batch_id"].isna().to_numpy()
+        tags = pdf[key].to_numpy()
+        freqs = pdf["frequency"].to_numpy(dtype="int64")
+        ranked = heapq.nsmallest(k, zip(tags[is_seed], freqs[is_seed].tolist()), key=rank_key)
+        batches = pdf["batch_id"].to_numpy()[~is_seed].astype("int64")
+        order = np.argsort(batches, kind="stable")
+        batches, ch_tags, ch_freqs = batches[order], tags[~is_seed][order], freqs[~is_seed][order].tolist()
+        # Board states in batch order: (first batch, board); a state lasts until the next one.
+        states: list[tuple[int, list]] = [(lo, ranked)]
+        i, n = 0, len(batches)
+        while i < n:
+            b = int(batches[i])
+            j = i
+            current = dict(states[-1][1])
+            while j < n and batches[j] == b:
+                current[ch_tags[j]] = ch_freqs[j]
+                j += 1
+            if lo <= b <= hi:
+                states.append((b, heapq.nsmallest(k, current.items(), key=rank_key)))
+            i = j
+        starts = [st for st, _ in states] + [hi + 1]
         out_b, out_r, out_t, out_f = [], [], [], []
-        ranked: list[tuple[str, int]] = sorted(board.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
-        for b in range(lo, hi + 1):
-            changed = by_batch.get(b)
-            if changed:
-                current = dict(ranked)
-                current.update(changed)
-                ranked = sorted(current.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
-            for r, (tag, freq) in enumerate(ranked, start=1):
-                out_b.append(b)
-                out_r.append(r)
-                out_t.append(tag)
-                out_f.append(freq)
-        return pd.DataFrame({"batch_id": pd.Series(out_b, dtype="int64"),
-                             "rank": pd.Series(out_r, dtype="int64"),
-                             key: pd.Series(out_t, dtype="object"),
-                             "frequency": pd.Series(out_f, dtype="int64")})
+        for (start, board), end in zip(states, starts[1:]):
+            if not board or end <= start:
+                continue
+            span = np.arange(start, end, dtype="int64")
+            m = len(board)
+            out_b.append(np.repeat(span, m))
+            out_r.append(np.tile(np.arange(1, m + 1, dtype="int64"), len(span)))
+            out_t.append(np.tile(np.array([t for t, _ in board], dtype=object), len(span)))
+            out_f.append(np.tile(np.array([f for _, f in board], dtype="int64"), len(span)))
+        if not out_b:
+            return pd.DataFrame({"batch_id": pd.Series([], dtype="int64"), "rank": pd.Series([], dtype="int64"),
+                                 key: pd.Series([], dtype="object"), "frequency": pd.Series([], dtype="int64")})
+        return pd.DataFrame({"batch_id": np.concatenate(out_b), "rank": np.concatenate(out_r),
+                             key: np.concatenate(out_t), "frequency": np.concatenate(out_f)})
     return fold
 
 
@@ -107,7 +132,8 @@ def leaderboard_history(tags: DataFrame, first_batch: int, last_batch: int, key:
     the previous board.  Returns ``batch_id, rank, key, frequency``.
     """
     running = running_counts(batch_counts(tags, key), key)
-    running = running.where(F.col("batch_id") <= last_batch)
+    # Candidates and block seeds both read the running totals: store them once.
+    running = cut_lineage(running.where(F.col("batch_id") <= last_batch))
     cands = _top_changed(running, "batch_id", key, k)
     last_block = last_batch // block_batches
     ends = block_end_boards(running, key, k, block_batches, last_block)
@@ -117,12 +143,35 @@ def leaderboard_history(tags: DataFrame, first_batch: int, last_batch: int, key:
     seeds = seeds.where(F.col("block") <= last_block)
     changes = cands.select(F.floor(F.col("batch_id") / F.lit(block_batches)).cast("bigint").alias("block"),
                            F.col("batch_id").cast("bigint"), key, F.col("frequency").cast("bigint"))
+    changes = _prune_below_seed(changes, seeds, key, k)
     fold = _make_fold(key, k, block_batches, first_batch, last_batch)
+    # One task per block: an explicit partition count keeps adaptive execution
+    # from packing all blocks into one Python worker.
+    n_blocks = last_block - first_batch // block_batches + 1
     return (seeds.unionByName(changes)
+            .repartition(n_blocks, "block")
             .groupBy("block")
             .applyInPandas(fold, schema=_fold_schema(key)))
 
 
+def _prune_below_seed(changes: DataFrame, seeds: DataFrame, key: str, k: int) -> DataFrame:
+    """Drop changed rows that lose to the k-th entry of their block's seed board.
+
+    Inside a block every board ranks at least as high as the seed: the seed's k
+    tags keep totals at least as large as their seed values.  A changed total
+    that loses to the seed's k-th entry therefore loses to k tags at every batch
+    of the block and can never be on a board there.  Blocks whose seed holds
+    fewer than k tags are not pruned.
+    """
+    w = Window.partitionBy("block").orderBy(F.col("frequency").desc(), F.col(key).asc())
+    kth = (seeds.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == k)
+           .select("block", F.col("frequency").alias("_kf"), F.col(key).alias("_kt")))
+    joined = changes.join(kth, "block", "left")
+    beats = (F.col("frequency") > F.col("_kf")) | (
+        (F.col("frequency") == F.col("_kf")) & (F.col(key) < F.col("_kt")))
+    return joined.where(F.col("_kf").isNull() | beats).drop("_kf", "_kt")
+
+
 def batch_span(df: DataFrame, batch: str = "batch_id") -> tuple[int, int] | None:
     """(first, last) batch of ``df``; None when it is empty.  One aggregate row."""
     row = df.agg(F.min(batch).alias("lo"), F.max(batch).alias("hi")).first()

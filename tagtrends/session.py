@@ -55,3 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used where one intermediate feeds several branches of a plan: it is
+    computed once, and a lost executor later recomputes from the stored copy
+    rather than from the raw input.  ``localCheckpoint`` would keep the copy on
+    executors that can be lost, so the reliable checkpoint is used.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
