@@ -19,7 +19,11 @@ and rewrites the same snapshot.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +33,39 @@ from tagtrends.sources import fs, sinks
 from tagtrends.sources.topics import Topic
 
 
+log = logging.getLogger(__name__)
+
+
+def with_checkpoint(writer: DataStreamWriter, path: str) -> DataStreamWriter:
+    """Persist a stream's progress and state under ``path``.
+
+    Restarting with the same path resumes the offsets and the running totals;
+    a new path starts a fresh job that counts from zero.
+    """
+    return writer.option("checkpointLocation", path)
+
+
+def guard_batch(publish: Callable[[DataFrame, int], None], on_error: str = "raise") -> Callable[[DataFrame, int], None]:
+    """Wrap a ``foreachBatch`` function with an error policy.
+
+    ``on_error="raise"`` (default) fails the query, so the micro-batch is retried
+    after a restart; ``"skip"`` logs the error and lets the stream go on, the
+    policy of a dashboard feed that prefers a missed board to a stopped job.
+    """
+    if on_error not in ("raise", "skip"):
+        raise ValueError(f"on_error must be 'raise' or 'skip', not {on_error!r}")
+
+    def guarded(df: DataFrame, batch_id: int) -> None:
+        try:
+            publish(df, batch_id)
+        except Exception:
+            if on_error == "raise":
+                raise
+            log.exception("publishing micro-batch %s failed; skipped", batch_id)
+
+    return guarded
+
+
 def latest_before(spark: SparkSession, path: str, batch_id: int, batch_col: str = "batch_id") -> DataFrame | None:
     """Rows of the latest stored batch strictly before ``batch_id`` (None if there is none)."""
     if not fs.has_data(spark, path):

@@ -26,7 +26,7 @@ from tagtrends.plans.ingest import FORWARDED, REJECTED, classify
 from tagtrends.sources import fs, sinks
 from tagtrends.sources.tables import FLAT_POST_COLUMNS
 from tagtrends.sources.topics import FEED_SCHEMA, Topic, read_landed, read_topic
-from tagtrends.streaming.boards import BoardPublisher, board_rows, final_board
+from tagtrends.streaming.boards import BoardPublisher, board_rows, final_board, guard_batch, with_checkpoint
 
 # Tag kinds a trending stream can follow: marker and output column.
 KINDS = {"hashtag": HASHTAG, "mention": MENTION}
@@ -78,12 +78,11 @@ def stream_tags(texts: DataFrame, kind: str = "hashtag", prefilter: bool = False
 
 def start_board_stream(tags: DataFrame, paths: StreamPaths, key: str = "hashtag", k: int = TOP_K,
                        results: Topic | None = None, available_now: bool = True,
-                       processing_time: str | None = None) -> StreamingQuery:
+                       processing_time: str | None = None, on_error: str = "raise") -> StreamingQuery:
     """Running totals per tag (state never expires) with one board published per micro-batch."""
     totals = tags.groupBy(key).agg(F.count(F.lit(1)).alias("frequency"))
-    publisher = BoardPublisher(paths.out("boards"), key, k, results)
-    writer = (totals.writeStream.outputMode("update").foreachBatch(publisher)
-              .option("checkpointLocation", paths.checkpoint))
+    publisher = guard_batch(BoardPublisher(paths.out("boards"), key, k, results), on_error)
+    writer = with_checkpoint(totals.writeStream.outputMode("update").foreachBatch(publisher), paths.checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
