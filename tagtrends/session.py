@@ -8,6 +8,7 @@ machine-local temporary folder: if the setting is missing it raises.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,16 +40,22 @@ def build_session(app_name: str = "tagtrends", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session has none: jobs that keep state or cut lineage need a
-    folder every executor can reach.
+    On a cluster the setting is required: jobs that keep state or cut lineage
+    need a folder every executor can reach, so a missing setting raises.  A
+    ``local`` session without the setting (a test or a laptop, where every
+    task runs on this machine) gets a fresh scratch folder of its own.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder "
             "(or call sparkContext.setCheckpointDir) before running stateful jobs")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -14,7 +14,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+ROOT = Path(__file__).resolve().parents[1]
+sys.path.insert(0, str(ROOT))
+# Python workers (grouped-map and sketch functions) import the package too.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (str(ROOT), os.environ.get("PYTHONPATH")) if p)
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +31,6 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-               .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
