@@ -322,46 +322,62 @@ def run_latest_series_stream(spark: SparkSession, source: Topic, work_dir: str,
 # ---------------------------------------------------------------- bounded-state approximate board
 
 class _SketchBatch:
-    """Merge a micro-batch into a Misra-Gries summary of bounded size and publish its top k."""
+    """Merge a micro-batch into a Misra-Gries summary of bounded size and publish its top k.
+
+    The summary holds at most ``capacity`` counters plus the total decrement.
+    The latest summaries are kept on the driver (bounded by ``capacity``) and
+    stored under their batch id, so a restart resumes from the stored one and a
+    retried batch starts again from the summary of the batch before it.
+    """
 
     def __init__(self, paths: StreamPaths, key: str, k: int, capacity: int):
         self.paths, self.key, self.k, self.capacity = paths, key, k, capacity
+        self._recent: dict[int, tuple[list[tuple[str, int]], int]] = {}
 
-    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+    def _previous(self, spark: SparkSession, batch_id: int) -> tuple[list[tuple[str, int]], int] | None:
+        earlier = [b for b in self._recent if b < batch_id]
+        if earlier:
+            return self._recent[max(earlier)]
         path = self.paths.out("summary")
         if not fs.has_data(spark, path):
             return None
-        stored = spark.read.parquet(path)
-        last = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id").alias("b")).first()["b"]
+        stored = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+        last = stored.agg(F.max("batch_id").alias("b")).first()["b"]
         if last is None:
             return None
-        return stored.where(F.col("batch_id") == last).select(self.key, "counter", "decrement")
+        rows = stored.where(F.col("batch_id") == last).collect()
+        counters = [(r[self.key], int(r["counter"])) for r in rows if r[self.key] is not None]
+        return counters, sum(int(r["decrement"]) for r in rows)
 
     def __call__(self, tags: DataFrame, batch_id: int) -> None:
         spark = tags.sparkSession
+        schema = f"{self.key} string, counter bigint, decrement bigint"
         parts = approx.misra_gries(tags, self.key, self.capacity)
         prev = self._previous(spark, batch_id)
         if prev is not None:
-            parts = parts.unionByName(prev)
+            counters, dec = prev
+            parts = parts.unionByName(spark.createDataFrame(
+                [(t, c, 0) for t, c in counters] + [(None, 0, dec)], schema))
         merged = approx.merge_summaries(parts, self.key)
-        counters = merged.where(F.col(self.key).isNotNull())
-        dec = int(merged.where(F.col(self.key).isNull()).agg(F.sum("d").alias("d")).first()["d"] or 0)
-        # The (capacity+1)-th largest counter: at most capacity+1 rows are ranked.
-        top = counters.orderBy(F.col("c").desc()).limit(self.capacity + 1) \
-            .agg(F.count(F.lit(1)).alias("n"), F.min("c").alias("v")).first()
-        cut = int(top["v"]) if top["n"] > self.capacity else 0
-        kept = counters.where(F.col("c") > cut).select(self.key, (F.col("c") - cut).alias("counter"),
-                                                        F.lit(0).cast("bigint").alias("decrement"))
+        # The decrement row and the capacity+1 largest counters: a bounded collect.
+        top = merged.orderBy(F.col(self.key).isNull().desc(), F.col("c").desc(), F.col(self.key).asc()) \
+            .limit(self.capacity + 2).collect()
+        dec = sum(int(r["d"] or 0) for r in top if r[self.key] is None)
+        counters = [(r[self.key], int(r["c"])) for r in top if r[self.key] is not None]
+        cut = counters[self.capacity][1] if len(counters) > self.capacity else 0
+        kept = [(t, c - cut) for t, c in counters if c > cut]
         total_dec = dec + cut
-        state = kept.unionByName(spark.createDataFrame([(None, 0, total_dec)],
-                                                       f"{self.key} string, counter bigint, decrement bigint"))
+        self._recent = {b: v for b, v in self._recent.items() if b < batch_id}
+        self._recent[batch_id] = (kept, total_dec)
+        while len(self._recent) > 2:
+            self._recent.pop(min(self._recent))
+        state = spark.createDataFrame([(t, c, 0) for t, c in kept] + [(None, 0, total_dec)], schema)
         sinks.overwrite_batch(state.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                               self.paths.out("summary"))
-        best = kept.orderBy(F.col("counter").desc(), F.col(self.key).asc()).limit(self.k).collect()
+        best = sorted(kept, key=lambda tc: (-tc[1], tc[0]))[:self.k]
         if not best:
             return
-        est = [{"rank": i + 1, self.key: r[self.key], "frequency": int(r["counter"]) + total_dec}
-               for i, r in enumerate(best)]
+        est = [{"rank": i + 1, self.key: t, "frequency": c + total_dec} for i, (t, c) in enumerate(best)]
         snap = snapshots.encode_snapshots(
             board_rows(spark, self.key, est).withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.key)
         sinks.overwrite_batch(snap, self.paths.out("boards"))
