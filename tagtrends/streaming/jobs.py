@@ -412,3 +412,22 @@ def run_capture(stream: DataFrame, work_dir: str) -> DataFrame:
          .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     _run(q)
     return stream.sparkSession.read.schema(stream.schema).parquet(paths.out("rows"))
+
+
+# ---------------------------------------------------------------- ingest and analysis linked by the posts topic
+
+def run_end_to_end_stream(spark: SparkSession, feed_source: str, work_dir: str, k: int = TOP_K,
+                          max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Ingest landed feed files as a stream, then follow the posts folder it wrote; final board.
+
+    The two stages are the two long-running jobs of the system, linked only by
+    the posts topic (here its folder form); run back to back they give the
+    same board as the batch chain.
+    """
+    ingest_dir = f"{work_dir}/ingest"
+    _run(start_ingest_stream(spark, feed_source, ingest_dir, max_files_per_trigger=max_files_per_trigger))
+    posts = StreamPaths(ingest_dir).out("posts")
+    if not fs.has_data(spark, posts):
+        return spark.createDataFrame([], "rank bigint, hashtag string, frequency bigint")
+    return run_trending_stream(spark, Topic(path=posts), f"{work_dir}/trending", "hashtag", k,
+                               max_files_per_trigger=None)

@@ -10,10 +10,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
-from tagtrends.operators import tokens
 from tagtrends.plans.ingest import run_ingest, IngestSinks
 from tagtrends.sources.topics import Topic
 from tagtrends.streaming import jobs
