@@ -56,9 +56,18 @@ def parse_object(text: str | Column, schema: T.StructType) -> Column:
     Members that are numbers or objects but read as STRING come out as their
     JSON text ('{"text": 12}' gives '12').  Escapes are decoded; surrogate
     pairs become one character.
+
+    The common case costs one parse: the wrapped text is read as an array of
+    ``schema`` objects.  Only when that fails (not one strict object, or a
+    member whose type does not fit the schema) is the text probed for
+    strictness and, if it is an object, parsed on its own, which keeps the
+    members that do fit.
     """
     c = col_of(text)
-    return F.when(is_json_object(c), F.from_json(c, schema, STRICT_JSON))
+    fast = F.from_json(_wrapped(c), T.ArrayType(schema), STRICT_JSON)
+    fast_ok = (F.size(fast) == 2) & F.get(fast, 0).isNotNull()
+    return (F.when(fast_ok, F.get(fast, 0))
+            .when(is_json_object(c), F.from_json(c, schema, STRICT_JSON)))
 
 
 def parse_board(text: str | Column) -> Column:

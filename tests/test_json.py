@@ -39,6 +39,9 @@ FEED_LINES = [
     '{"text": "spaced" , "lang" : "en", "id": 2139538796738250752,'
     ' "coordinates": {"type": "Point", "coordinates": [-122.5, 36.9]}}',
     '{"text":"x","coordinates":null,"lang":"EN"}',
+    '{"text":"#x","id":"not a number"}',
+    '{"text":"#y","extended_tweet":"not an object"}',
+    '{"text":"#z","coordinates":{"coordinates":"nowhere"},"lang":["en"]}',
 ]
 
 
