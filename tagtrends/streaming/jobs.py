@@ -241,6 +241,7 @@ class _IngestBatch:
 def start_ingest_stream(spark: SparkSession, source: str, work_dir: str, every: int = 100,
                         posts: Topic | None = None, max_files_per_trigger: int | None = 1,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Ingest as a stream: forward, quarantine and report progress per micro-batch, idempotently."""
     paths = StreamPaths(work_dir)
     lines = read_landed(spark, source, FEED_SCHEMA, streaming=True, max_files_per_trigger=max_files_per_trigger)
     writer = (lines.writeStream.foreachBatch(_IngestBatch(paths, every, posts))
