@@ -62,7 +62,7 @@ def reject_counts(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy(outcome).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-def with_resolved_text(posts: DataFrame, name: str = "text") -> DataFrame:
+def resolve_text(posts: DataFrame, name: str = "text") -> DataFrame:
     """Replace/add ``name`` with the resolved text (full text when present)."""
     return posts.withColumn(name, resolved_text("text", "full_text"))
 
