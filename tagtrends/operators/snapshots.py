@@ -26,6 +26,11 @@ def encode_snapshots(board: DataFrame, key: str = "hashtag", group: str = "batch
     return folded.select(group, F.to_json(as_map).alias("value"))
 
 
+def encode_board_arrays(tags: str = "hashtags", counts: str = "counts"):
+    """The snapshot JSON of a board given as parallel arrays already in rank order."""
+    return F.to_json(F.map_from_arrays(F.col(tags), F.col(counts)))
+
+
 def board_column(value: str = "value"):
     """The board of a payload (binary or text) as an ordered map, or null."""
     return J.parse_board(J.utf8_text(F.col(value)))

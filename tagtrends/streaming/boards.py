@@ -82,8 +82,15 @@ def board_schema(key: str) -> T.StructType:
                          T.StructField("frequency", T.LongType())])
 
 
-def board_rows(spark: SparkSession, key: str, rows: list) -> DataFrame:
-    return spark.createDataFrame([(r["rank"], r[key], r["frequency"]) for r in rows], board_schema(key))
+def snapshot_of(spark: SparkSession, batch_id: int, ranked: list[tuple[str, int]]) -> DataFrame:
+    """One snapshot row ``batch_id, value`` for a board held as (tag, count) pairs in rank order.
+
+    The board is at most k pairs, so it travels as one row of two arrays and
+    is serialized by Spark without a shuffle.
+    """
+    row = spark.createDataFrame([(batch_id, [t for t, _ in ranked], [c for _, c in ranked])],
+                                "batch_id bigint, hashtags array<string>, counts array<bigint>")
+    return row.select("batch_id", snapshots.encode_board_arrays().alias("value"))
 
 
 class BoardPublisher:
@@ -128,9 +135,7 @@ class BoardPublisher:
         self._recent[batch_id] = ranked
         while len(self._recent) > 2:
             self._recent.pop(min(self._recent))
-        rows = [{"rank": i + 1, self.key: tag, "frequency": freq} for i, (tag, freq) in enumerate(ranked)]
-        snap = snapshots.encode_snapshots(
-            board_rows(spark, self.key, rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.key)
+        snap = snapshot_of(spark, batch_id, ranked)
         sinks.overwrite_batch(snap, self.boards)
         if self.results is not None:
             sinks.write_snapshots(snap, self.results)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +26,7 @@ from tagtrends.plans.ingest import FORWARDED, REJECTED, classify
 from tagtrends.sources import fs, sinks
 from tagtrends.sources.tables import FLAT_POST_COLUMNS
 from tagtrends.sources.topics import FEED_SCHEMA, Topic, read_landed, read_topic
-from tagtrends.streaming.boards import BoardPublisher, board_rows, final_board, guard_batch, with_checkpoint
+from tagtrends.streaming.boards import BoardPublisher, final_board, guard_batch, snapshot_of, with_checkpoint
 
 # Tag kinds a trending stream can follow: marker and output column.
 KINDS = {"hashtag": HASHTAG, "mention": MENTION}
@@ -188,7 +188,14 @@ def run_posts_per_batch(spark: SparkSession, source: Topic, work_dir: str,
 # ---------------------------------------------------------------- streaming ingest
 
 class _IngestBatch:
-    """One micro-batch of ingest: forward, quarantine and report progress, idempotently."""
+    """One micro-batch of ingest: forward, quarantine and report progress, idempotently.
+
+    The classification of the batch's lines is written once, partitioned by
+    outcome and batch id: ``outcome=forwarded`` is the forwarded log and
+    ``outcome=rejected`` the quarantine.  The keyless messages go to the posts
+    folder (or Kafka) from that write, and the forwarded count is observed
+    during it rather than counted again.
+    """
 
     def __init__(self, paths: StreamPaths, every: int, posts: Topic | None):
         self.paths, self.every, self.posts = paths, every, posts
@@ -196,25 +203,24 @@ class _IngestBatch:
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        bid = F.lit(batch_id).cast("bigint")
-        staged = self.paths.out("staging")
-        classify(lines).withColumn("batch_id", bid).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "outcome").parquet(staged)
-        mine = spark.read.parquet(staged).where(F.col("batch_id") == batch_id)
-        fwd = mine.where(F.col("outcome") == FORWARDED).select("line_id", "received_at", "text", "value", "batch_id")
-        rej = mine.where(F.col("outcome") == REJECTED).select("line_id", "received_at", "line", "reject_reason",
-                                                             "batch_id")
-        sinks.overwrite_batch(fwd, self.paths.out("forwarded"))
-        sinks.overwrite_batch(rej, self.paths.out("quarantine"))
-        if self.posts is not None and self.posts.is_kafka:
-            sinks.write_posts(fwd, self.posts)
-        else:
-            sinks.overwrite_batch(fwd.select("value", "batch_id"), self.paths.out("posts"))
-        self._progress(spark, fwd, batch_id)
-
-    def _progress(self, spark: SparkSession, fwd: DataFrame, batch_id: int) -> None:
+        outcomes = self.paths.out("outcomes")
+        seen = Observation(f"ingest_{batch_id}")
+        classified = classify(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint")).observe(
+            seen, F.count(F.when(F.col("outcome") == FORWARDED, 1)).alias("forwarded"))
+        classified.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("outcome", "batch_id").parquet(outcomes)
+        n = int(seen.get.get("forwarded", 0))
+        if n:
+            fwd = spark.read.parquet(outcomes).where(
+                (F.col("outcome") == FORWARDED) & (F.col("batch_id") == batch_id))
+            if self.posts is not None and self.posts.is_kafka:
+                sinks.write_posts(fwd, self.posts)
+            else:
+                sinks.overwrite_batch(fwd.select("value", "batch_id"), self.paths.out("posts"))
+        self._progress(spark, n, batch_id)
+
+    def _progress(self, spark: SparkSession, n: int, batch_id: int) -> None:
         counts_path, marks_path = self.paths.out("forward_counts"), self.paths.out("progress")
-        n = fwd.count()
         before = self._count_before(spark, counts_path, batch_id)
         self._running = {b: c for b, c in self._running.items() if b < batch_id}
         self._running[batch_id] = before + n
@@ -259,18 +265,26 @@ def run_ingest_stream(spark: SparkSession, source: str, work_dir: str, every: in
 def ingest_outputs(spark: SparkSession, work_dir: str) -> dict[str, DataFrame]:
     """What an ingest stream wrote so far: forwarded rows, posts, quarantine, progress."""
     paths = StreamPaths(work_dir)
-    out = {}
-    empty = {
+    schemas = {
         "forwarded": "line_id bigint, received_at timestamp, text string, value binary",
         "posts": "value binary",
         "quarantine": "line_id bigint, received_at timestamp, line string, reject_reason string",
         "progress": "milestone bigint, batch_id bigint",
     }
-    for name, schema in empty.items():
+    sources = {"forwarded": ("outcomes", FORWARDED), "quarantine": ("outcomes", REJECTED),
+               "posts": ("posts", None), "progress": ("progress", None)}
+    out = {}
+    for name, schema in schemas.items():
+        folder, outcome = sources[name]
         cols = [c.split()[0] for c in schema.split(", ")]
-        path = paths.out(name)
-        out[name] = (spark.read.parquet(path).select(*cols) if fs.has_data(spark, path)
-                     else spark.createDataFrame([], schema))
+        path = paths.out(folder)
+        df = spark.read.parquet(path) if fs.has_data(spark, path) else None
+        if df is not None and outcome is not None:
+            df = df.where(F.col("outcome") == outcome) if "outcome" in df.columns else None
+        if df is None or not set(cols) <= set(df.columns):
+            out[name] = spark.createDataFrame([], schema)
+        else:
+            out[name] = df.select(*cols)
     return out
 
 
@@ -378,9 +392,7 @@ class _SketchBatch:
         best = sorted(kept, key=lambda tc: (-tc[1], tc[0]))[:self.k]
         if not best:
             return
-        est = [{"rank": i + 1, self.key: t, "frequency": c + total_dec} for i, (t, c) in enumerate(best)]
-        snap = snapshots.encode_snapshots(
-            board_rows(spark, self.key, est).withColumn("batch_id", F.lit(batch_id).cast("bigint")), self.key)
+        snap = snapshot_of(spark, batch_id, [(t, c + total_dec) for t, c in best])
         sinks.overwrite_batch(snap, self.paths.out("boards"))
 
 
