@@ -1,8 +1,8 @@
 """Default settings of the trending jobs.
 
-These are the values the original one-machine application was configured
-with: English posts, the keyword '#', one box of about one degree around the
-San Francisco bay area, a one-minute refresh and a top-10 board.
+The configured subscription and board: English posts, the keyword '#', one
+box of about one degree around the San Francisco bay area, a one-minute
+refresh and a top-10 board.
 """
 
 from __future__ import annotations

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tagtrends.config import TOP_K
 
-# The statement the original analysis ran on its counts table every batch.
+# The classic per-refresh statement over the counts table: frequency descending, limit 10.
 SOURCE_TOP10_SQL = "select hashtag, frequency from hashtags order by frequency desc limit 10"
 
 

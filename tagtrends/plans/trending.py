@@ -186,7 +186,7 @@ def top_mentions(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
 
 
 def query_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The original SQL step run over the totals exposed as table ``hashtags``."""
+    """The top-10 statement run over the totals exposed as table ``hashtags`` (ties at the cut open)."""
     return ranking.query_counts(total_counts(spark, folder))
 
 

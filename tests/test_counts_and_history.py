@@ -59,7 +59,7 @@ def test_leaderboard_history_matches_brute_force(spark, seed, block, k):
 
 
 def test_history_repeats_board_over_idle_batches(spark):
-    # The stream script of the original job as stored batches, k = 2.
+    # A five-batch script as stored batches, k = 2: a tie at the cut, a quiet tag, an idle batch.
     rows = [(1, "#aa"), (1, "#bb"), (1, "#aa"), (1, "#cc"), (2, "#cc"), (2, "#cc"), (2, "#dd"),
             (4, "#bb"), (4, "#bb"), (4, "#bb")]
     df = spark.createDataFrame(rows, "batch_id long, hashtag string")

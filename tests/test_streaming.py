@@ -47,7 +47,8 @@ def land_lines(folder: Path, batch: int, lines: list[str]) -> None:
     os.utime(path, (T0 + batch, T0 + batch))
 
 
-# The original job's script: post texts per batch and the board (k = 2) after each.
+# A script of post texts per batch and the board (k = 2) after each: nothing while no
+# tag exists, a tie at the cut, a quiet tag kept, a batch without tags.
 SCRIPT = [
     (["C# only"], None),
     (["#aa #bb #aa", "#cc"], {"#aa": 2, "#bb": 1}),
