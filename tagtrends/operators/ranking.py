@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tagtrends.config import TOP_K
 
 # The classic per-refresh statement over the counts table: frequency descending, limit 10.
-SOURCE_TOP10_SQL = "select hashtag, frequency from hashtags order by frequency desc limit 10"
+TOP10_BY_FREQUENCY_SQL = "select hashtag, frequency from hashtags order by frequency desc limit 10"
 
 
 def _order(key: str, freq: str):
@@ -44,7 +44,7 @@ def top_k_per_group(counts: DataFrame, group: str, key: str = "hashtag", k: int
         group, F.col("rank").cast("bigint").alias("rank"), key, F.col(freq).cast("bigint").alias(freq))
 
 
-def query_counts(counts: DataFrame, sql: str = SOURCE_TOP10_SQL, view: str = "hashtags") -> DataFrame:
+def query_counts(counts: DataFrame, sql: str = TOP10_BY_FREQUENCY_SQL, view: str = "hashtags") -> DataFrame:
     """Expose ``counts`` as temporary view ``view`` and run ``sql`` on it."""
     counts.createOrReplaceTempView(view)
     return counts.sparkSession.sql(sql)
