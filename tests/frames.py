@@ -49,7 +49,7 @@ def spark_rows(df) -> Counter:
 
 
 def duck_rows(con: duckdb.DuckDBPyConnection, sql: str) -> Counter:
-    return arrow_rows(con.execute(sql).to_arrow_table())
+    return arrow_rows(con.sql(sql).to_arrow_table())
 
 
 def assert_same(got: Counter, want: Counter, label: str = "") -> None:
