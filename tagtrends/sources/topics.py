@@ -122,3 +122,19 @@ def read_landed(spark: SparkSession, path: str, schema: T.StructType, streaming:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def read_feed_text(spark: SparkSession, path: str, streaming: bool = False,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed feed files of JSON lines, one raw document per line, unparsed.
+
+    Returns ``value`` (the line), ``file`` and ``received_at`` (the file's
+    modification time, when the lines landed).  Empty lines are kept: they
+    are feed lines too, and parsing marks them malformed.
+    """
+    reader = spark.readStream if streaming else spark.read
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("received_at"))

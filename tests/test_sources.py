@@ -57,3 +57,18 @@ def test_guard_batch_policies(spark):
     guard_batch(broken, "skip")(df, 3)
     with pytest.raises(RuntimeError):
         guard_batch(broken)(df, 3)
+
+
+def test_feed_text_files_read_and_parse(spark, tmp_path):
+    from tagtrends.operators.posts import parse_posts
+    from tagtrends.sources.topics import read_feed_text
+    # Made-up landed feed lines, one broken.
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "part-0.json").write_text('{"text":"#a b"}\n\n{bad\n{"limit":{"track":1}}\n')
+    lines = read_feed_text(spark, str(tmp_path / "feed"))
+    assert lines.count() == 4 and lines.where(F.col("received_at").isNull()).count() == 0
+    parsed = parse_posts(lines.withColumnRenamed("value", "line"), keep=())
+    got = sorted((r.reject_reason or "", r.resolved_text or "") for r in parsed.collect())
+    assert got == [("", "#a b"), ("malformed", ""), ("malformed", ""), ("no_text", "")]
+    stream = read_feed_text(spark, str(tmp_path / "feed"), streaming=True)
+    assert stream.isStreaming and "received_at" in stream.columns
