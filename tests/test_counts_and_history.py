@@ -6,6 +6,8 @@ import heapq
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tagtrends.functions.batches import batch_id
@@ -104,3 +106,16 @@ def test_top_k_breaks_ties_by_code_point(spark):
                                "hashtag string, frequency long")
     got = [(r.rank, r.hashtag) for r in ranking.top_k(df, "hashtag", 4).collect()]
     assert got == [(1, "#c"), (2, "#Z"), (3, "#a"), (4, "#b")]
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(0, 40), st.sampled_from(["#a", "#b", "#c", "#d", "#é", "#B", "#a,"])),
+                     max_size=60),
+       k=st.integers(1, 4), block=st.integers(1, 9))
+def test_history_property_matches_brute_force(spark, rows, k, block):
+    if not rows:
+        return
+    df = spark.createDataFrame(rows, "batch_id long, hashtag string")
+    first, last = min(b for b, _ in rows) - 2, max(b for b, _ in rows) + 3
+    got = sorted(tuple(r) for r in history.leaderboard_history(df, first, last, "hashtag", k, block).collect())
+    assert got == brute_history(rows, first, last, k)
