@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagtrends.config import HASHTAG, MENTION, TOP_K
 from tagtrends.functions.text import resolved_text
-from tagtrends.operators import approx, filters, ranking, snapshots, tokens
+from tagtrends.operators import approx, filters, snapshots, tokens
 from tagtrends.operators.posts import decode_posts
 from tagtrends.plans.ingest import FORWARDED, REJECTED, classify
 from tagtrends.sources import fs, sinks
@@ -408,10 +408,6 @@ def run_approx_trending_stream(spark: SparkSession, source: Topic, work_dir: str
     return final_board(spark, paths.out("boards"), "hashtag")
 
 
-def top_k_of(df: DataFrame, key: str, k: int = TOP_K) -> DataFrame:
-    return ranking.top_k(df, key, k)
-
-
 # ---------------------------------------------------------------- raw capture
 
 def run_capture(stream: DataFrame, work_dir: str) -> DataFrame:
