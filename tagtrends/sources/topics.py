@@ -72,11 +72,19 @@ def _from_kafka(df: DataFrame) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, topic: Topic, streaming: bool = False,
-               partitions: list[int] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row per message, unchanged: ``topic_partition, msg_offset, msg_ts, value``."""
+               partitions: list[int] | None = None, max_files_per_trigger: int | None = None,
+               starting: str = "earliest") -> DataFrame:
+    """One row per message, unchanged: ``topic_partition, msg_offset, msg_ts, value``.
+
+    ``starting`` applies to Kafka: "earliest" replays the topic, "latest"
+    follows only new messages (a restarted stream resumes from its checkpoint
+    either way).  Rate limits such as ``maxOffsetsPerTrigger`` go in
+    ``Topic.options``.
+    """
     if topic.is_kafka:
         reader = spark.readStream if streaming else spark.read
-        return _from_kafka(reader.format("kafka").options(**kafka_read_options(topic, partitions)).load())
+        opts = kafka_read_options(topic, partitions, starting)
+        return _from_kafka(reader.format("kafka").options(**opts).load())
     if streaming:
         reader = spark.readStream.schema(TOPIC_SCHEMA)
         if max_files_per_trigger:

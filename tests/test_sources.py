@@ -72,3 +72,9 @@ def test_feed_text_files_read_and_parse(spark, tmp_path):
     assert got == [("", "#a b"), ("malformed", ""), ("malformed", ""), ("no_text", "")]
     stream = read_feed_text(spark, str(tmp_path / "feed"), streaming=True)
     assert stream.isStreaming and "received_at" in stream.columns
+
+
+def test_kafka_starting_offsets():
+    t = Topic(servers="broker:9092", topic="posts", options={"maxOffsetsPerTrigger": "100000"})
+    opts = kafka_read_options(t, starting="latest")
+    assert opts["startingOffsets"] == "latest" and opts["maxOffsetsPerTrigger"] == "100000"
