@@ -70,6 +70,20 @@ def parse_object(text: str | Column, schema: T.StructType) -> Column:
             .when(is_json_object(c), F.from_json(c, schema, STRICT_JSON)))
 
 
+def string_or_number(member: Column, document: Column, path: str) -> Column:
+    """A member read as STRING, kept only when it is a JSON string or number.
+
+    Booleans, objects and arrays also come out of a STRING field, as their JSON
+    text, which cannot be told from a string with the same characters.  Only
+    values that look like such text ('true', 'false', or starting with '{' or
+    '[') pay for a second parse of ``document`` that reads the member's type.
+    """
+    looks_other = member.isin("true", "false") | member.startswith("{") | member.startswith("[")
+    kind = F.schema_of_variant(F.variant_get(F.try_parse_json(document), path, "variant"))
+    scalar = kind.isin("STRING", "BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    return F.when(member.isNull(), F.lit(None)).when(~looks_other, member).when(scalar, member)
+
+
 def parse_board(text: str | Column) -> Column:
     """A board as MAP<STRING, BIGINT> in written member order.
 
@@ -93,5 +107,6 @@ def encode_text_message(text: str | Column) -> Column:
 
 
 def decode_text_message(payload: str | Column) -> Column:
-    """The "text" member of a post message, or null for anything that is not one."""
-    return parse_object(utf8_text(payload), POST_MESSAGE_SCHEMA)["text"]
+    """The "text" member of a post message when it is a string or number, else null."""
+    text = utf8_text(payload)
+    return string_or_number(parse_object(text, POST_MESSAGE_SCHEMA)["text"], text, "$.text")

@@ -23,13 +23,15 @@ def parse_posts(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     ``reject_reason`` is 'malformed' when the line is empty, blank, or not
     exactly one strict JSON object (single quotes, cut-off records and
     trailing text count); all fields are then null.  It is 'no_text' when
-    neither ``text`` nor ``extended_tweet.full_text`` holds a value (limit and
-    delete notices), else null.  A numeric ``text`` becomes its JSON digits.
+    neither ``text`` nor ``extended_tweet.full_text`` holds a string or number
+    (limit and delete notices), else null.  A numeric ``text`` becomes its JSON
+    digits; a boolean, object or array counts as no value.
     """
     doc = J.parse_object(F.col(line_col), J.FEED_DOC_SCHEMA)
-    parsed = lines.select(*keep, doc.alias("_doc"))
-    text = F.col("_doc.text")
-    full_text = F.col("_doc.extended_tweet.full_text")
+    parsed = lines.select(*keep, doc.alias("_doc"), F.col(line_col).alias("_line"))
+    text = J.string_or_number(F.col("_doc.text"), F.col("_line"), "$.text")
+    full_text = J.string_or_number(F.col("_doc.extended_tweet.full_text"), F.col("_line"),
+                                   "$.extended_tweet.full_text")
     point = F.col("_doc.coordinates.coordinates")
     return parsed.select(
         *keep,

@@ -171,8 +171,10 @@ fields AS (
     doc->>'$.lang' AS lang,
     CAST(doc->>'$.coordinates.coordinates[0]' AS DOUBLE) AS lon,
     CAST(doc->>'$.coordinates.coordinates[1]' AS DOUBLE) AS lat,
-    doc->>'$.text' AS text,
-    doc->>'$.extended_tweet.full_text' AS full_text
+    CASE WHEN json_type(doc, '$.text') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+      THEN doc->>'$.text' END AS text,
+    CASE WHEN json_type(doc, '$.extended_tweet.full_text') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+      THEN doc->>'$.extended_tweet.full_text' END AS full_text
   FROM parsed),
 classified AS (
   SELECT *, coalesce(full_text, text) AS resolved_text,

@@ -109,7 +109,8 @@ _DECODED = """decoded AS (
   SELECT topic_partition, msg_offset, msg_ts, try(decode(value)) AS s FROM post_messages),
 texts AS (
   SELECT topic_partition, msg_offset, msg_ts,
-    CASE WHEN coalesce(try(json_type(s)) = 'OBJECT', false) THEN s->>'$.text' END AS text
+    CASE WHEN coalesce(try(json_type(s)) = 'OBJECT', false)
+      AND json_type(s, '$.text') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE') THEN s->>'$.text' END AS text
   FROM decoded)"""
 
 DECODE_POSTS_SQL = f"WITH {_DECODED} SELECT topic_partition, msg_offset, msg_ts, text FROM texts"

@@ -42,6 +42,12 @@ FEED_LINES = [
     '{"text":"#x","id":"not a number"}',
     '{"text":"#y","extended_tweet":"not an object"}',
     '{"text":"#z","coordinates":{"coordinates":"nowhere"},"lang":["en"]}',
+    '{"text":true}',
+    '{"text":"true"}',
+    '{"text":{"a":"#b"},"extended_tweet":{"full_text":"#ok2"}}',
+    '{"text":"[link] #x"}',
+    '{"text":["#a"]}',
+    '{"text":"#t","extended_tweet":{"full_text":false}}',
 ]
 
 
@@ -55,7 +61,9 @@ def _expected(line: str):
     text = doc.get("text")
     et = doc.get("extended_tweet")
     full = et.get("full_text") if isinstance(et, dict) else None
-    if isinstance(text, (int, float)) and not isinstance(text, bool):
+    text, full = (v if isinstance(v, (str, int, float)) and not isinstance(v, bool) else None
+                  for v in (text, full))
+    if isinstance(text, (int, float)):
         text = json.dumps(text)
     resolved = full if full is not None else text
     return (None if resolved is not None else "no_text"), resolved
@@ -97,6 +105,10 @@ PAYLOADS = [
     (b'{"text": "\\ud83d\\ude00 \\u00fc"}', "\U0001F600 ü"),
     (b'not json', None),
     (b'{"text": "x"} tail', None),
+    (b'{"text": false}', None),
+    (b'{"text": "false"}', "false"),
+    (b'{"text": {"inner": "#x"}}', None),
+    (b'{"text": "{not an object} #x"}', "{not an object} #x"),
 ]
 
 
