@@ -34,3 +34,15 @@ def test_per_batch_top_k_is_limited_before_the_shuffle(spark, sf001):
 def test_raw_feed_is_parsed_in_the_jvm(spark, sf001):
     plan = plan_of(ingest.top_hashtags_from_raw(spark, sf001))
     assert "from_json" in plan and "EvalPython" not in plan
+
+
+def test_no_job_plans_a_cross_join(spark, sf001):
+    from tagtrends.__main__ import jobs
+    for name, job in sorted(jobs().items()):
+        plan = plan_of(job(spark, sf001))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_history_limits_candidates_before_the_fold(spark, sf001):
+    plan = plan_of(trending.leaderboard_history(spark, sf001))
+    assert "WindowGroupLimit" in plan and "FlatMapGroupsInPandas" in plan
