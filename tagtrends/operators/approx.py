@@ -20,9 +20,11 @@ batch; summaries are merged with an ordinary grouped sum.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,10 @@ from pyspark.sql import types as T
 from tagtrends.config import TOP_K
 from tagtrends.operators.ranking import top_k
 
+# The pandas functions of this module run in Python workers; sending them by
+# value means the workers need pandas and numpy but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_EPSILON = 0.001
 
 

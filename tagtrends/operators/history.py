@@ -27,9 +27,11 @@ grouped-map pandas function whose input is bounded by k x (batches per block
 from __future__ import annotations
 
 import heapq
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,10 @@ from tagtrends.config import TOP_K
 from tagtrends.operators.counts import BLOCK_BATCHES, batch_counts, running_counts
 from tagtrends.session import cut_lineage
 
+# The pandas functions of this module run in Python workers; sending them by
+# value means the workers need pandas and numpy but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _top_changed(rows: DataFrame, group: str, key: str, k: int) -> DataFrame:
     w = Window.partitionBy(group).orderBy(F.col("frequency").desc(), F.col(key).asc())
