@@ -60,13 +60,13 @@ def _run(query: StreamingQuery) -> None:
 
 # ---------------------------------------------------------------- sources as streams
 
-def message_texts(spark: SparkSession, source: Topic, max_files_per_trigger: int | None = 1) -> DataFrame:
+def message_texts(spark: SparkSession, source: Topic, max_files_per_trigger: int | None = None) -> DataFrame:
     """Posts-topic stream decoded to ``text`` (null for invalid messages)."""
     msgs = read_topic(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
     return decode_posts(msgs, keep=())
 
 
-def flat_post_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
+def flat_post_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_landed(spark, source, schema, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
 
@@ -88,7 +88,7 @@ def start_board_stream(tags: DataFrame, paths: StreamPaths, key: str = "hashtag"
 
 def run_trending_stream(spark: SparkSession, source: Topic, work_dir: str, kind: str = "hashtag",
                         k: int = TOP_K, results: Topic | None = None,
-                        max_files_per_trigger: int | None = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow the posts topic, publish the top-k board after every micro-batch; final board."""
     paths = StreamPaths(work_dir)
     tags = stream_tags(message_texts(spark, source, max_files_per_trigger), kind)
@@ -97,7 +97,7 @@ def run_trending_stream(spark: SparkSession, source: Topic, work_dir: str, kind:
 
 
 def run_flat_post_leaderboard(spark: SparkSession, source: str, schema, work_dir: str, k: int = TOP_K,
-                              max_files_per_trigger: int | None = 1) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """The trending board over a stream of flat posts (resolved text); final board."""
     paths = StreamPaths(work_dir)
     posts = flat_post_stream(spark, source, schema, max_files_per_trigger)
@@ -123,7 +123,7 @@ class _AppendChanged:
 
 
 def run_running_counts(spark: SparkSession, source: Topic, work_dir: str, kind: str = "hashtag",
-                       max_files_per_trigger: int | None = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Running totals per tag, emitted after each micro-batch; returns the final totals.
 
     Each micro-batch writes its changed totals under its batch id; totals only
@@ -152,7 +152,7 @@ class _BatchCounts:
 
 
 def run_batch_counts(spark: SparkSession, source: Topic, work_dir: str, kind: str = "hashtag",
-                     max_files_per_trigger: int | None = 1) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Tag counts of every micro-batch, written under the batch id: ``batch_id, key, frequency``."""
     paths = StreamPaths(work_dir)
     tags = stream_tags(message_texts(spark, source, max_files_per_trigger), kind)
@@ -173,7 +173,7 @@ class _MessageCount:
 
 
 def run_posts_per_batch(spark: SparkSession, source: Topic, work_dir: str,
-                        max_files_per_trigger: int | None = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages per micro-batch: ``batch_id, n_posts``."""
     paths = StreamPaths(work_dir)
     msgs = read_topic(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
@@ -245,7 +245,7 @@ class _IngestBatch:
 
 
 def start_ingest_stream(spark: SparkSession, source: str, work_dir: str, every: int = 100,
-                        posts: Topic | None = None, max_files_per_trigger: int | None = 1,
+                        posts: Topic | None = None, max_files_per_trigger: int | None = None,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Ingest as a stream: forward, quarantine and report progress per micro-batch, idempotently."""
     paths = StreamPaths(work_dir)
@@ -256,7 +256,7 @@ def start_ingest_stream(spark: SparkSession, source: str, work_dir: str, every:
 
 
 def run_ingest_stream(spark: SparkSession, source: str, work_dir: str, every: int = 100,
-                      max_files_per_trigger: int | None = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest landed feed files as a stream; returns the forwarded rows."""
     _run(start_ingest_stream(spark, source, work_dir, every, max_files_per_trigger=max_files_per_trigger))
     return ingest_outputs(spark, work_dir)["forwarded"]
@@ -291,7 +291,7 @@ def ingest_outputs(spark: SparkSession, work_dir: str) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------- filter stream
 
 def run_filter_stream(spark: SparkSession, source: str, schema, work_dir: str,
-                      max_files_per_trigger: int | None = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Append subscribed '#' posts to a folder (exactly-once file sink); returns the folder."""
     paths = StreamPaths(work_dir)
     posts = flat_post_stream(spark, source, schema, max_files_per_trigger)
@@ -316,7 +316,7 @@ class _ChartWriter:
 
 
 def run_latest_series_stream(spark: SparkSession, source: Topic, work_dir: str, partition: int = 0,
-                             max_files_per_trigger: int | None = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the chart arrays of the latest valid board of one results partition up to date."""
     paths = StreamPaths(work_dir)
     msgs = read_topic(spark, source, streaming=True, partitions=[partition],
@@ -398,7 +398,7 @@ class _SketchBatch:
 
 def run_approx_trending_stream(spark: SparkSession, source: Topic, work_dir: str, k: int = TOP_K,
                                epsilon: float = approx.DEFAULT_EPSILON,
-                               max_files_per_trigger: int | None = 1) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running top k with state bounded by 2/epsilon counters; final board."""
     paths = StreamPaths(work_dir)
     tags = stream_tags(message_texts(spark, source, max_files_per_trigger), "hashtag")
@@ -426,7 +426,7 @@ def run_capture(stream: DataFrame, work_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest and analysis linked by the posts topic
 
 def run_end_to_end_stream(spark: SparkSession, feed_source: str, work_dir: str, k: int = TOP_K,
-                          max_files_per_trigger: int | None = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest landed feed files as a stream, then follow the posts folder it wrote; final board.
 
     The two stages are the two long-running jobs of the system, linked only by

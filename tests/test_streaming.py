@@ -95,9 +95,9 @@ def test_running_and_batch_counts_agree_with_batch_totals(spark, tmp_path):
         land_messages(src, b, texts)
         all_texts.extend(texts)
     truth = Counter(t for text in all_texts for t in text.split(" ") if t.startswith("#") and len(t) > 2)
-    running = jobs.run_running_counts(spark, Topic(path=str(src)), str(tmp_path / "run"))
+    running = jobs.run_running_counts(spark, Topic(path=str(src)), str(tmp_path / "run"), max_files_per_trigger=1)
     assert {r.hashtag: r.frequency for r in running.collect()} == dict(truth)
-    per_batch = jobs.run_batch_counts(spark, Topic(path=str(src)), str(tmp_path / "bc"))
+    per_batch = jobs.run_batch_counts(spark, Topic(path=str(src)), str(tmp_path / "bc"), max_files_per_trigger=1)
     summed = Counter()
     for r in per_batch.collect():
         summed[r.hashtag] += r.frequency
@@ -109,7 +109,8 @@ def test_posts_per_batch_counts_every_message(spark, tmp_path):
     src = tmp_path / "posts"
     for b, (texts, _) in enumerate(SCRIPT):
         land_messages(src, b, texts)
-    got = jobs.run_posts_per_batch(spark, Topic(path=str(src)), str(tmp_path / "w")).collect()
+    got = jobs.run_posts_per_batch(spark, Topic(path=str(src)), str(tmp_path / "w"),
+                               max_files_per_trigger=1).collect()
     assert sorted((r.batch_id, r.n_posts) for r in got) == [(0, 1), (1, 2), (2, 2), (3, 1)]
 
 
@@ -129,9 +130,9 @@ def test_ingest_stream_resumes_without_loss_or_repeat(spark, tmp_path):
     src, work = tmp_path / "feed", str(tmp_path / "work")
     land_lines(src, 0, LINES)
     land_lines(src, 1, LINES[:3])
-    jobs._run(jobs.start_ingest_stream(spark, str(src), work, every=2))
+    jobs._run(jobs.start_ingest_stream(spark, str(src), work, every=2, max_files_per_trigger=1))
     land_lines(src, 2, LINES)
-    jobs._run(jobs.start_ingest_stream(spark, str(src), work, every=2))
+    jobs._run(jobs.start_ingest_stream(spark, str(src), work, every=2, max_files_per_trigger=1))
     out = jobs.ingest_outputs(spark, work)
     stream_rows = sorted((r.line_id, r.text) for r in out["forwarded"].collect())
     batch_in = spark.read.parquet(str(src))
@@ -155,7 +156,8 @@ def test_approx_stream_bounds(spark, tmp_path):
         for text in texts:
             truth.update(text.split(" "))
     eps = 0.1
-    got = jobs.run_approx_trending_stream(spark, Topic(path=str(src)), str(tmp_path / "w"), 3, eps).collect()
+    got = jobs.run_approx_trending_stream(spark, Topic(path=str(src)), str(tmp_path / "w"), 3, eps,
+                                         max_files_per_trigger=1).collect()
     n = sum(truth.values())
     f3 = sorted(truth.values(), reverse=True)[2]
     assert len(got) == 3
