@@ -88,21 +88,21 @@ def start_board_stream(tags: DataFrame, paths: StreamPaths, key: str = "hashtag"
 
 def run_trending_stream(spark: SparkSession, source: Topic, work_dir: str, kind: str = "hashtag",
                         k: int = TOP_K, results: Topic | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, on_error: str = "raise") -> DataFrame:
     """Follow the posts topic, publish the top-k board after every micro-batch; final board."""
     paths = StreamPaths(work_dir)
     tags = stream_tags(message_texts(spark, source, max_files_per_trigger), kind)
-    _run(start_board_stream(tags, paths, kind, k, results))
+    _run(start_board_stream(tags, paths, kind, k, results, on_error=on_error))
     return final_board(spark, paths.out("boards"), kind)
 
 
 def run_flat_post_leaderboard(spark: SparkSession, source: str, schema, work_dir: str, k: int = TOP_K,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, on_error: str = "raise") -> DataFrame:
     """The trending board over a stream of flat posts (resolved text); final board."""
     paths = StreamPaths(work_dir)
     posts = flat_post_stream(spark, source, schema, max_files_per_trigger)
     tags = stream_tags(posts.select(resolved_text("text", "full_text").alias("text")), "hashtag", prefilter=True)
-    _run(start_board_stream(tags, paths, "hashtag", k))
+    _run(start_board_stream(tags, paths, "hashtag", k, on_error=on_error))
     return final_board(spark, paths.out("boards"), "hashtag")
 
 
