@@ -45,7 +45,7 @@ def exact_groups(docs: DataFrame, text: str = "text", order: str = "doc_id", car
     level, finished = 0, []
     most = merged.agg(F.max("n")).first()[0] or 1
     while True:
-        named = _names(merged)
+        named = stored(_names(merged), "names")
         finished.append(named.where("n = 1").select("row", F.lit(level).alias("level"), "name"))
         if most <= 1:
             break

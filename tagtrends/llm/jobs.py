@@ -6,10 +6,12 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``pages``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.llm import exact_copies, fingerprints, licences, mixing, url_rules
+from tagtrends.llm import byte_pairs, exact_copies, fingerprints, licences, mixing, token_files, toxicity, url_rules
 from tagtrends.sources.tables import read_table
 
 
@@ -41,3 +43,26 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document states, and the licence sentences it holds."""
     return licences.find_licences(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of the text decoded from them."""
+    return byte_pairs.round_trip(read_table(spark, folder, "documents"), tokenizer_file(byte_pairs.RANK_FILE, tokenizers))
+
+
+def written_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents' ids to compressed token files and report every document as read back."""
+    path = token_files.write(read_table(spark, folder, "documents"), tokenizer_file(token_files.TOKENIZER_FILE, tokenizers))
+    return token_files.checksums(token_files.read(spark, path))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, from a model fitted to two thirds of the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read_table(spark, folder, "labels"))
+    return toxicity.score(docs, model).select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
