@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrends.llm.encoding import WordEncoder
+from tagtrends.llm.encoding import shared_encoder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,11 +84,11 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", split: str = SPL
     ranks = read_ranks(rank_file)
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("ids", "starts")]
     packed = docs.select(F.struct(*columns).alias("kept"), docs[f"`{text}`"].alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json(ranks, split), np.array([len(t) for t in token_bytes(ranks)], np.int64)))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        {"tokenizer": tokenizer_json(ranks, split), "lengths": np.array([len(t) for t in token_bytes(ranks)], np.int64)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, lengths = shared.value
-        encoder = WordEncoder(tokenizer, spaces=True)
+        encoder, lengths = shared_encoder(shared.value, spaces=True), shared.value["lengths"]
         for batch in batches:
             for start in range(0, batch.num_rows, CHUNK_ROWS):
                 part = batch.slice(start, CHUNK_ROWS)
@@ -129,11 +129,10 @@ def round_trip(docs: DataFrame, rank_file: str, text: str = "text", key: str = "
     """
     ranks = read_ranks(rank_file)
     pairs = docs.select(docs[f"`{key}`"].alias("key"), docs[f"`{text}`"].alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json(ranks, split), token_bytes(ranks)))
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json(ranks, split), "tokens": token_bytes(ranks)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, table = shared.value
-        encoder = WordEncoder(tokenizer, spaces=True)
+        encoder, table = shared_encoder(shared.value, spaces=True), shared.value["tokens"]
         for batch in batches:
             counts, hashes, decoded = [], [], []
             for start in range(0, batch.num_rows, CHUNK_ROWS):

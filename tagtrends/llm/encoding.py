@@ -3,7 +3,7 @@
 White space always ends a match of the usual split patterns, and a match starts
 with white space or with none of the text before it.  So a text can be cut
 before every white space that follows another character, and the parts encoded
-on their own.  Texts repeat their words, so each task keeps the ids it has seen.
+on their own.  Texts repeat their words, so each worker keeps the ids it has seen.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ import numpy as np
 # White space as Unicode has it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-# Words that a task remembers; then it starts anew.
-MOST_WORDS = 1 << 19
+# Words remembered in each of two generations; when the younger is full, the older is forgotten.
+MOST_WORDS = 1 << 18
+
+# Words encoded together.
+TOGETHER = 1024
 
 
 class WordEncoder:
@@ -30,16 +33,49 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.ids = self.tokenizer.get_vocab_size()
+        self.spaces = spaces
         self.cut = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+" if spaces else f"[^{SPACE}]+").findall
+        self.space = re.compile(f"[{SPACE}]").match
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
         words = [self.cut(text or "") for text in texts]
-        new = list(set().union(*words).difference(self.known)) if words else []
-        if len(self.known) + len(new) > MOST_WORDS:
-            self.known.clear()
-            new = list(set().union(*words))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
+        needed = set().union(*words)
+        if len(self.known) > MOST_WORDS:
+            self.known, self.older = {}, self.known
+        needed.difference_update(self.known)
+        self.known.update((word, self.older[word]) for word in needed if word in self.older)
+        new = list(needed.difference(self.known))
+        for start in range(0, len(new), TOGETHER):
+            self._learn(new[start:start + TOGETHER])
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words as one text; each token goes to the word in which it starts."""
+        parts, starts, at, alone = [], [], 0, []
+        for word in words:
+            if self.spaces and self.space(word[-1]):
+                alone.append(word)  # white space at the end of a text would join the next word
+                continue
+            gap = "" if self.spaces and self.space(word) else "\n"
+            parts += (gap, word)
+            starts += (at, at + len(gap))
+            at += len(gap) + len(word)
+        coded = self.tokenizer.encode_batch(["".join(parts), *alone], add_special_tokens=False)
+        ids = np.array(coded[0].ids, "<u4").tobytes()
+        first = np.array(coded[0].offsets, np.int64).reshape(-1, 2)[:, 0]
+        bounds = np.searchsorted(first, [*starts, at]) * 4
+        for word, begin, end in zip(parts[1::2], bounds[1::2].tolist(), bounds[2::2].tolist()):
+            self.known[word] = ids[begin:end]
+        for word, own in zip(alone, coded[1:]):
+            self.known[word] = np.array(own.ids, "<u4").tobytes()
+
+
+def shared_encoder(state: dict, spaces: bool) -> WordEncoder:
+    """The encoder of a broadcast ``{"tokenizer": json}``, made once in each worker and kept there for its next tasks."""
+    if "encoder" not in state:
+        state["encoder"] = WordEncoder(state["tokenizer"], spaces)
+    return state["encoder"]

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtrends.llm.encoding import WordEncoder
+from tagtrends.llm.encoding import shared_encoder
 from tagtrends.llm.store import row_number_in_scan
 from tagtrends.session import new_work_dir
 
@@ -36,16 +36,16 @@ SHARD_IDS = 1 << 20
 ROWS_AT_ONCE = 256
 
 # A pass replaces so many different pairs at most; a pair must occur so often to be worth a rule.
-PASS_RULES = 1024
-LEAST_COUNT = 32
-MOST_PASSES = 12
+PASS_RULES = 4096
+LEAST_COUNT = 64
+MOST_PASSES = 5
 
 _SHARD = "part int, shard int, ids long, keys array<long>, ends array<int>, first_rule int, symbols binary, rules binary, lengths binary"
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: the symbols, the documents' ends in them, the rules and their expansion lengths."""
-    symbols = ids.astype(np.uint64)
+    symbols = ids.astype(np.int64)
     last = np.zeros(len(symbols), bool)
     last[ends[np.diff(ends, prepend=0) > 0] - 1] = True
     counts = np.diff(ends, prepend=0)
@@ -54,7 +54,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
     for _ in range(MOST_PASSES):
         if len(symbols) < 2:
             break
-        pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
+        pairs = (symbols[:-1] << 32) | symbols[1:]
         found, often = np.unique(pairs[~last[:-1]], return_counts=True)
         best = np.flatnonzero(often >= LEAST_COUNT)
         if not len(best):
@@ -62,14 +62,18 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
         if len(best) > PASS_RULES:
             best = best[np.argsort(-often[best], kind="stable")[:PASS_RULES]]
         chosen = np.sort(found[best])
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = (chosen[at] == pairs) & ~last[:-1]
+        pair = np.stack((chosen >> 32, chosen & 0xFFFFFFFF), axis=1).astype(np.uint32)
+        left, right = np.zeros((2, len(lengths)), bool)
+        left[pair[:, 0]], right[pair[:, 1]] = True, True
+        spots = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]] & ~last[:-1])
+        rule = np.minimum(np.searchsorted(chosen, pairs[spots]), len(chosen) - 1)
+        hit = chosen[rule] == pairs[spots]
         # In a run of overlapping hits every other one is replaced, from the left.
-        spots = np.flatnonzero(hit)
+        spots, rule = spots[hit], rule[hit]
         starts = np.concatenate(([True], np.diff(spots) > 1))
-        spots = spots[(spots - spots[starts][np.cumsum(starts) - 1]) % 2 == 0]
-        pair = np.stack((chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)), axis=1).astype(np.uint32)
-        symbols[spots] = np.uint64(len(lengths)) + at[spots].astype(np.uint64)
+        even = (spots - spots[starts][np.cumsum(starts) - 1]) % 2 == 0
+        spots, rule = spots[even], rule[even]
+        symbols[spots] = len(lengths) + rule
         kept = np.ones(len(symbols), bool)
         kept[spots + 1] = False
         last[spots] = last[spots + 1]
@@ -109,11 +113,11 @@ def write(docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "
     spark = docs.sparkSession
     path = path or new_work_dir(spark, "tokens")
     with open(tokenizer_path, encoding="utf-8") as file:
-        shared = spark.sparkContext.broadcast(file.read())
+        shared = spark.sparkContext.broadcast({"tokenizer": file.read()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value, spaces=False)
-        first_rule = encoder.tokenizer.get_vocab_size()
+        encoder = shared_encoder(shared.value, spaces=False)
+        first_rule = encoder.ids
         closing = np.array([end], "<u4").tobytes()
         shard, keys, coded, held = 0, [], [], 0
         part = None
