@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.llm import byte_pairs, exact_copies, fingerprints, licences, mixing, token_files, toxicity, url_rules
+from tagtrends.llm import byte_pairs, exact_copies, fingerprints, licences, mixing, near_copies, token_files, toxicity, url_rules
 from tagtrends.sources.tables import read_table
 
 
@@ -66,3 +66,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = toxicity.fit(docs, read_table(spark, folder, "labels"))
     return toxicity.score(docs, model).select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles and the smallest document it is linked to by near copies."""
+    return near_copies.near_groups(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", F.col("component").alias("component_id"))
