@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.llm import byte_pairs, exact_copies, fingerprints, licences, mixing, near_copies, token_files, toxicity, url_rules
+from tagtrends.llm import byte_pairs, exact_copies, fingerprints, licences, line_copies, mixing, near_copies, token_files, toxicity, url_rules
 from tagtrends.sources.tables import read_table
 
 
@@ -71,3 +71,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of shingles and the smallest document it is linked to by near copies."""
     return near_copies.near_groups(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines that repeat an earlier line of the corpus, at most one word apart."""
+    return line_copies.repeated_lines(read_table(spark, folder, "documents")).drop("row")
