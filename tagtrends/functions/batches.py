@@ -18,7 +18,7 @@ def batch_id(ts: str | Column, seconds: int = BATCH_SECONDS) -> Column:
     """
     micros = F.unix_micros(col_of(ts))
     width = F.lit(int(seconds) * 1_000_000)
-    return ((micros - F.pmod(micros, width)) / width).cast("bigint")
+    return F.call_function("div", micros - F.pmod(micros, width), width)
 
 
 def batch_start(batch: str | Column, seconds: int = BATCH_SECONDS) -> Column:

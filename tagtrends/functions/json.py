@@ -40,14 +40,27 @@ POST_MESSAGE_SCHEMA = T.StructType([T.StructField("text", T.StringType())])
 BOARD_SCHEMA = T.MapType(T.StringType(), T.LongType())
 
 
+# The text is read as the first element of an array whose second element holds
+# the text's own hash.  Text that closes the array early cannot contain that hash,
+# so trailing text never passes.
+_SEAL = "_seal"
+
+
 def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(",{}]"))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+
+
+def _is_sealed(parsed: Column, text: Column) -> Column:
+    """True when the array read from the wrapped text holds one element before its seal."""
+    return (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & (F.get(parsed, 1)[_SEAL] == F.xxhash64(text))
 
 
 def is_json_object(text: str | Column) -> Column:
     """True when the text is exactly one strict JSON object (null text -> false)."""
-    probe = F.from_json(_wrapped(col_of(text)), T.ArrayType(T.StructType([])), STRICT_JSON)
-    return F.coalesce((F.size(probe) == 2) & F.get(probe, 0).isNotNull(), F.lit(False))
+    c = col_of(text)
+    probe = F.from_json(_wrapped(c), T.ArrayType(T.StructType([T.StructField(_SEAL, T.LongType())])), STRICT_JSON)
+    sealed = (F.size(probe) == 2) & (F.get(probe, 1)[_SEAL] == F.xxhash64(c))
+    return F.coalesce(sealed & F.get(probe, 0).isNotNull(), F.lit(False))
 
 
 def parse_object(text: str | Column, schema: T.StructType) -> Column:
@@ -64,9 +77,10 @@ def parse_object(text: str | Column, schema: T.StructType) -> Column:
     members that do fit.
     """
     c = col_of(text)
-    fast = F.from_json(_wrapped(c), T.ArrayType(schema), STRICT_JSON)
-    fast_ok = (F.size(fast) == 2) & F.get(fast, 0).isNotNull()
-    return (F.when(fast_ok, F.get(fast, 0))
+    sealed = T.StructType([*schema.fields, T.StructField(_SEAL, T.LongType())])
+    fast = F.from_json(_wrapped(c), T.ArrayType(sealed), STRICT_JSON)
+    first = F.get(fast, 0)
+    return (F.when(_is_sealed(fast, c), F.struct(*[first[f.name].alias(f.name) for f in schema.fields]))
             .when(is_json_object(c), F.from_json(c, schema, STRICT_JSON)))
 
 
@@ -91,8 +105,10 @@ def parse_board(text: str | Column) -> Column:
     integers.  Map entries keep the order of the members as written, which is
     the rank order of a published board.
     """
-    parsed = F.from_json(_wrapped(col_of(text)), T.ArrayType(BOARD_SCHEMA), STRICT_JSON)
-    return F.when((F.size(parsed) == 2) & F.get(parsed, 0).isNotNull(), F.get(parsed, 0))
+    c = col_of(text)
+    parsed = F.from_json(_wrapped(c), T.ArrayType(BOARD_SCHEMA), STRICT_JSON)
+    whole = F.forall(F.map_values(F.get(parsed, 0)), lambda v: v.isNotNull())
+    return F.when(_is_sealed(parsed, c) & whole, F.get(parsed, 0))
 
 
 def utf8_text(payload: str | Column) -> Column:

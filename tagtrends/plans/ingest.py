@@ -75,8 +75,9 @@ class IngestSinks:
 
 def run_ingest(lines: DataFrame, out: IngestSinks) -> DataFrame:
     """Ingest stored feed lines; returns the forwarded rows ``line_id, received_at, text, value``."""
-    classify(lines).write.mode("overwrite").partitionBy("outcome").parquet(out.staging)
-    staged = lines.sparkSession.read.parquet(out.staging)
+    classified = classify(lines)
+    classified.write.mode("overwrite").partitionBy("outcome").parquet(out.staging)
+    staged = lines.sparkSession.read.schema(classified.schema).parquet(out.staging)
     fwd = staged.where(F.col("outcome") == FORWARDED).select("line_id", "received_at", "text", "value")
     rej = staged.where(F.col("outcome") == REJECTED).select("line_id", "received_at", "line", "reject_reason")
     sinks.write_posts(fwd, out.posts)

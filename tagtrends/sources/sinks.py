@@ -64,14 +64,25 @@ def write_keyed(rows: DataFrame, path: str, batch_col: str = "batch_id") -> None
 def write_snapshots(snapshots: DataFrame, topic: Topic, batch_col: str = "batch_id") -> None:
     """Publish ``batch_id, value`` snapshots, replacing earlier ones of the same batch."""
     if topic.is_kafka:
-        (snapshots.select(F.col("value").cast("binary").alias("value"))
+        (for_partition_zero(snapshots, batch_col)
          .write.format("kafka").options(**kafka_write_options(topic)).save())
     else:
         write_keyed(snapshots.select(batch_col, "value"), topic.path, batch_col)
 
 
+def for_partition_zero(snapshots: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """Snapshots as messages of partition 0 in batch order, where readers look for the latest board.
+
+    A snapshot is a board of k entries, so one task can send them in order.
+    """
+    return (snapshots.repartition(1).sortWithinPartitions(batch_col)
+            .select(F.lit(0).alias("partition"), F.col("value").cast("binary").alias("value")))
+
+
 def read_keyed(spark, path: str) -> DataFrame:
-    """Rows stored by ``write_keyed`` (without the block column)."""
+    """Rows stored by ``write_keyed`` (without the block column); no snapshots if none were written."""
+    if not fs.has_data(spark, path):
+        return spark.createDataFrame([], "batch_id bigint, value string")
     return spark.read.parquet(path).drop("block")
 
 

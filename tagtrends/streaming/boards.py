@@ -97,16 +97,19 @@ class BoardPublisher:
     """``foreachBatch`` function: merge changed totals into the board and publish it.
 
     ``boards`` is the folder holding one snapshot per micro-batch (the board
-    state, and the published results unless ``results`` names a Kafka topic,
+    state, and the published results unless ``results`` names another topic,
     which then receives every snapshot as well).  Nothing is published while
-    no total exists.
+    no total exists.  Merging and storing the board succeeds or raises, so no
+    total is lost; ``on_error`` decides only about sending it to ``results``.
     """
 
-    def __init__(self, boards: str, key: str = "hashtag", k: int = TOP_K, results: Topic | None = None):
+    def __init__(self, boards: str, key: str = "hashtag", k: int = TOP_K, results: Topic | None = None,
+                 on_error: str = "raise"):
         self.boards = boards
         self.key = key
         self.k = k
-        self.results = results if results is not None and results.is_kafka else None
+        self.results = results
+        self._send = guard_batch(lambda snap, _: sinks.write_snapshots(snap, results), on_error)
         self._recent: dict[int, list[tuple[str, int]]] = {}
 
     def previous_board(self, spark: SparkSession, batch_id: int) -> list[tuple[str, int]] | None:
@@ -138,7 +141,7 @@ class BoardPublisher:
         snap = snapshot_of(spark, batch_id, ranked)
         sinks.overwrite_batch(snap, self.boards)
         if self.results is not None:
-            sinks.write_snapshots(snap, self.results)
+            self._send(snap, batch_id)
 
 
 def final_board(spark: SparkSession, boards: str, key: str = "hashtag") -> DataFrame:

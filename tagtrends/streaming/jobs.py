@@ -26,7 +26,7 @@ from tagtrends.plans.ingest import FORWARDED, REJECTED, classify
 from tagtrends.sources import fs, sinks
 from tagtrends.sources.tables import FLAT_POST_COLUMNS
 from tagtrends.sources.topics import FEED_SCHEMA, Topic, read_landed, read_topic
-from tagtrends.streaming.boards import BoardPublisher, final_board, guard_batch, snapshot_of, with_checkpoint
+from tagtrends.streaming.boards import BoardPublisher, final_board, snapshot_of, with_checkpoint
 
 # Tag kinds a trending stream can follow: marker and output column.
 KINDS = {"hashtag": HASHTAG, "mention": MENTION}
@@ -81,7 +81,7 @@ def start_board_stream(tags: DataFrame, paths: StreamPaths, key: str = "hashtag"
                        processing_time: str | None = None, on_error: str = "raise") -> StreamingQuery:
     """Running totals per tag (state never expires) with one board published per micro-batch."""
     totals = tags.groupBy(key).agg(F.count(F.lit(1)).alias("frequency"))
-    publisher = guard_batch(BoardPublisher(paths.out("boards"), key, k, results), on_error)
+    publisher = BoardPublisher(paths.out("boards"), key, k, results, on_error)
     writer = with_checkpoint(totals.writeStream.outputMode("update").foreachBatch(publisher), paths.checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
@@ -139,6 +139,8 @@ def run_running_counts(spark: SparkSession, source: Topic, work_dir: str, kind:
 
 
 def current_totals(spark: SparkSession, path: str, key: str = "hashtag") -> DataFrame:
+    if not fs.has_data(spark, path):
+        return spark.createDataFrame([], f"{key} string, frequency bigint")
     return spark.read.parquet(path).groupBy(key).agg(F.max("frequency").cast("bigint").alias("frequency"))
 
 
@@ -159,6 +161,8 @@ def run_batch_counts(spark: SparkSession, source: Topic, work_dir: str, kind: st
     q = (tags.writeStream.foreachBatch(_BatchCounts(paths.out("batch_counts"), kind))
          .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     _run(q)
+    if not fs.has_data(spark, paths.out("batch_counts")):
+        return spark.createDataFrame([], f"batch_id bigint, {kind} string, frequency bigint")
     return spark.read.parquet(paths.out("batch_counts")).select(
         F.col("batch_id").cast("bigint"), kind, "frequency")
 
@@ -215,6 +219,8 @@ class _IngestBatch:
                 (F.col("outcome") == FORWARDED) & (F.col("batch_id") == batch_id))
             if self.posts is not None and self.posts.is_kafka:
                 sinks.write_posts(fwd, self.posts)
+            elif self.posts is not None:
+                sinks.overwrite_batch(fwd.select("value", "batch_id"), self.posts.path)
             else:
                 sinks.overwrite_batch(fwd.select("value", "batch_id"), self.paths.out("posts"))
         self._progress(spark, n, batch_id)

@@ -164,3 +164,16 @@ def test_snapshot_round_trip(spark):
     back = snapshots.decode_snapshots(msgs).select(F.col("msg_offset").alias("batch_id"), "rank", "hashtag",
                                                    "frequency")
     assert sorted(back.collect()) == sorted(board.collect())
+
+
+def test_text_after_the_object_is_rejected(spark):
+    # Corrupted on purpose for the test: the extra text closes the array that the parser reads.
+    rows = [('{"text":"#ab"}', "#ab"), ('{"text":"#ab"},{}] junk', None), ('{"text":"#ab"},{"_seal":1}]', None)]
+    df = spark.createDataFrame([(v,) for v, _ in rows], "value string")
+    got = df.select(J.decode_text_message(F.col("value").cast("binary")).alias("t"), J.is_json_object("value").alias("ok")).collect()
+    assert [r["t"] for r in got] == [t for _, t in rows] and [r["ok"] for r in got] == [True, False, False]
+
+
+def test_board_with_a_null_count_is_no_board(spark):
+    df = spark.createDataFrame([('{"#a": null}',), ('{"#a": 2}',), ('{"#a": 2},{}] junk',), ("{}",)], "value string")
+    assert [r[0] for r in df.select(J.parse_board("value")).collect()] == [None, {"#a": 2}, None, {}]

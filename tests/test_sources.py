@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtrends.sources import sinks
 from tagtrends.sources.topics import Topic, kafka_read_options, kafka_write_options, read_snapshots, read_topic
-from tagtrends.streaming.boards import guard_batch
+from tagtrends.streaming.boards import BoardPublisher, final_board, guard_batch
 
 
 def test_kafka_options():
@@ -78,3 +78,24 @@ def test_kafka_starting_offsets():
     t = Topic(servers="broker:9092", topic="posts", options={"maxOffsetsPerTrigger": "100000"})
     opts = kafka_read_options(t, starting="latest")
     assert opts["startingOffsets"] == "latest" and opts["maxOffsetsPerTrigger"] == "100000"
+
+
+def test_snapshots_go_to_partition_zero_in_batch_order(spark):
+    rows = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "batch_id bigint, value string")
+    assert [(r["partition"], bytes(r["value"])) for r in sinks.for_partition_zero(rows).collect()] == [(0, b"a"), (0, b"b"), (0, b"c")]
+
+
+def test_a_folder_without_snapshots_reads_as_empty(spark, tmp_path):
+    assert sinks.read_keyed(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_skipped_publish_keeps_the_totals(spark, tmp_path, monkeypatch):
+    publisher = BoardPublisher(str(tmp_path / "boards"), results=Topic(path=str(tmp_path / "results")), on_error="skip")
+    totals = lambda *rows: spark.createDataFrame(rows, "hashtag string, frequency bigint")
+    with monkeypatch.context() as broken:
+        broken.setattr(sinks, "write_snapshots", lambda *a, **k: 1 / 0)
+        publisher(totals(("#bb", 3)), 0)
+    restarted = BoardPublisher(str(tmp_path / "boards"), results=Topic(path=str(tmp_path / "results")), on_error="skip")
+    restarted(totals(("#aa", 1)), 1)
+    assert {r["hashtag"]: r["frequency"] for r in final_board(spark, str(tmp_path / "boards")).collect()} == {"#bb": 3, "#aa": 1}
+    assert sinks.read_keyed(spark, str(tmp_path / "results")).count() == 1
