@@ -15,6 +15,7 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,9 +27,6 @@ SEALS = 8
 SLOTS = 64
 CLAUSE_END = r"[\n.,;:!?]+"
 
-# While they are summed, counters have 15 bits each, so that none runs over into the next.
-_WIDTH = 15
-
 # Most ranges that ids are cut into, and rows meant for each.
 MOST_RANGES = 4096
 RANGE_ROWS = 2048
@@ -37,28 +35,34 @@ CHUNK = 64
 LEAST, GREATEST = -2**63, 2**63 - 1
 
 
-def fingerprints(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """``keys`` and ``lanes`` (the fingerprint) for each row; ``keys`` must tell rows apart.
+def fingerprint(text: Column) -> Column:
+    """The lanes of a text's fingerprint; null counts as empty, and an empty text is one empty paragraph.
 
-    A null text counts as empty, and an empty text is one empty paragraph.
+    The sums run over the arrays of one row, so no clause leaves its row and
+    nothing is shuffled.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    paragraphs = F.split(body, "\n")
-    pieces = rows.select(*keys, F.size(paragraphs).alias("_paragraphs"),
-                         F.posexplode(F.concat(paragraphs, F.split(body, CLAUSE_END))).alias("_at", "_piece"))
-    whole = F.col("_at") < F.col("_paragraphs")
-    hashed = pieces.select(*keys, F.when(whole, F.col("_piece")).alias("_paragraph"),
-                           F.when(~whole, F.pmod(F.xxhash64("_piece"), F.lit(4 * SLOTS)).cast("int")).alias("_counter"))
-    hashed = hashed.select(*keys, F.expr("_counter div 4").cast("int").alias("_slot"),
-                           F.expr(f"shiftleft(1L, {_WIDTH} * (_counter % 4))").alias("_one"),
-                           *[F.when(F.col("_paragraph").isNotNull(), F.xxhash64(F.lit(i), "_paragraph")).alias(f"_h{i}") for i in range(SEALS // 2)])
-    low = 0xFFFFFFFF
-    sums = [F.sum(half).alias(f"_s{2 * i + k}") for i in range(SEALS // 2)
-            for k, half in enumerate((F.col(f"_h{i}").bitwiseAND(F.lit(low)), F.shiftrightunsigned(f"_h{i}", 32)))]
-    counts = [F.sum(F.when(F.col("_slot") == i, F.col("_one")).otherwise(F.lit(0))).alias(f"_c{i}") for i in range(SLOTS)]
-    packed = [reduce(Column.bitwiseOR, (F.shiftleft(F.shiftright(f"_c{i}", _WIDTH * k).bitwiseAND(F.lit(255)), 8 * k) for k in range(4))) for i in range(SLOTS)]
-    return hashed.groupBy(*keys).agg(*sums, *counts).select(
-        *keys, F.array(*[F.col(f"_s{i}").bitwiseAND(F.lit(low)) for i in range(SEALS)], *packed).alias("lanes"))
+    body = F.coalesce(text, F.lit(""))
+    low, zero = F.lit(0xFFFFFFFF), F.lit(0).cast("long")
+
+    def seal(paragraphs: Column, i: int) -> Column:
+        half = lambda h: F.shiftrightunsigned(h, 32) if i % 2 else h.bitwiseAND(low)
+        return F.aggregate(paragraphs, zero, lambda total, p: total + half(F.xxhash64(F.lit(i // 2), p))).bitwiseAND(low)
+
+    def packed(counters: Column, slot: Column) -> Column:
+        # Fields are 16 bits apart while they are summed, so that a carry out of 8 bits is masked away.
+        own = F.filter(counters, lambda c: F.shiftright(c, 2) == slot)
+        one = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.lit(16) * c.bitwiseAND(F.lit(3)))
+        return F.aggregate(own, zero, lambda total, c: (total + one(c)).bitwiseAND(F.lit(0x00FF00FF00FF00FF)),
+                           lambda t: reduce(Column.bitwiseOR, (F.shiftright(t, 8 * k).bitwiseAND(F.lit(255 << 8 * k)) for k in range(4))))
+
+    counters = F.transform(F.split(body, CLAUSE_END), lambda c: F.pmod(F.xxhash64(c), F.lit(4 * SLOTS)).cast("int"))
+    seals = _bound(F.split(body, "\n"), lambda paragraphs: F.array(*[seal(paragraphs, i) for i in range(SEALS)]))
+    return F.concat(seals, _bound(counters, lambda c: F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda slot: packed(c, slot))))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def as_text(lanes: Column) -> Column:
@@ -123,21 +127,21 @@ def compare_with_edits(docs: DataFrame, text: str = "text", key: str = "doc_id")
     placed = rows.select("*", F.explode(F.when(is_top, F.array(own, visit)).otherwise(F.array(own))).alias("at")).select("*", "at.*").drop("at")
 
     in_order = Window.partitionBy("range").orderBy("guest", F.desc("order"), "row")
-    n = F.char_length("text")
     third = F.expr("n_chars div 3").cast("int")
-    edited = (placed.withColumn("following", F.lead("text").over(in_order)).withColumn("n_chars", n)
+    edited = (placed.withColumn("following", F.lead("text").over(in_order)).withColumn("n_chars", F.char_length("text"))
               .withColumn("edited", F.concat(F.expr("left(text, n_chars - cast(n_chars div 3 as int))"), F.coalesce(F.substring("following", F.lit(1), third), F.lit("")))))
-    keys = ["range", "guest", "order", "row", "key", "n_chars", "edited_sha256", "version"]
-    versions = edited.select("range", "guest", "order", "row", "key", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                             F.posexplode(F.array("text", "edited")).alias("version", "body"))
-    marks = fingerprints(versions, keys, "body").withColumn("signed", coordinates(F.col("lanes")))
-    marks = marks.withColumn("self", product(F.col("signed"), F.col("signed")))
-    turn = Window.partitionBy("range").orderBy("guest", F.desc("order"), "row", "version")
-    mark = F.struct("lanes", "signed", "self")
-    seen = marks.select("*", F.lead(mark, 1).over(turn).alias("e"), F.lead(mark, 2).over(turn).alias("f")).where("version = 0 and not guest")
-    like = lambda m: likeness(F.col("lanes") == F.col(f"{m}.lanes"), product(F.col("signed"), F.col(f"{m}.signed")), F.col("self"), F.col(f"{m}.self"))
-    return seen.select(F.col("key").alias(key), F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", "lanes",
-                       F.col("e.lanes").alias("edited_lanes"), like("e").alias("near_edited"), like("f").alias("near_next"))
+    marks = edited.select("range", "guest", "order", "row", "key", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                          _mark(F.col("text")).alias("own"), F.when(~F.col("guest"), _mark(F.col("edited"))).alias("edited"))
+    seen = marks.withColumn("next", F.lead("own").over(in_order)).where("not guest")
+    like = lambda m: likeness(F.col("own.lanes") == F.col(f"{m}.lanes"), product(F.col("own.signed"), F.col(f"{m}.signed")), F.col("own.self"), F.col(f"{m}.self"))
+    return seen.select(F.col("key").alias(key), F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", F.col("own.lanes").alias("lanes"),
+                       F.col("edited.lanes").alias("edited_lanes"), like("edited").alias("near_edited"), like("next").alias("near_next"))
+
+
+def _mark(text: Column) -> Column:
+    """A text's fingerprint with its coordinates and their product with themselves."""
+    signed = lambda lanes: _bound(coordinates(lanes), lambda x: F.struct(lanes.alias("lanes"), x.alias("signed"), product(x, x).alias("self")))
+    return _bound(fingerprint(text), signed)
 
 
 def _range_tops(orders: DataFrame) -> list[int]:

@@ -129,7 +129,7 @@ def test_licences(spark, docs, empty):
 
 def test_fingerprints(spark, docs, empty):
     frame = spark.createDataFrame([(1, "a b.\nc d\ne"), (2, "e\na b.\nc d"), (3, "a b."), (4, "c d\ne")], "id long, text string")
-    marks = {r["id"]: r["lanes"] for r in fingerprints.fingerprints(frame, ["id"], "text").collect()}
+    marks = {r["id"]: r["lanes"] for r in frame.select("id", fingerprints.fingerprint(F.col("text")).alias("lanes")).collect()}
     assert marks[1] == marks[2] != marks[3]
     both = spark.createDataFrame([(marks[3], marks[4], marks[1])], "a array<long>, b array<long>, c array<long>").select(
         fingerprints.combine(F.col("a"), F.col("b")).alias("sum"), fingerprints.combine(F.col("c"), F.col("b"), -1).alias("rest")).first()
