@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tagtrends.config import BATCH_SECONDS, PROGRESS_EVERY
 from tagtrends.functions.batches import batch_id
+from tagtrends.session import cut_lineage
 
 # Batches per block for two-level scans over the batch axis (one day of minutes).
 BLOCK_BATCHES = 1440
@@ -78,9 +79,10 @@ def forward_progress(per_batch: DataFrame, every: int = PROGRESS_EVERY, batch: s
 
     ``per_batch`` has one row per batch with its count.  Each batch emits the
     multiples in (previous running count, running count], so several
-    milestones can share a batch.
+    milestones can share a batch.  The counts are used twice, so they are
+    stored first and the posts behind them are scanned once.
     """
-    cum = cumulative_per_batch(per_batch, count_col, batch, block_batches)
+    cum = cumulative_per_batch(cut_lineage(per_batch), count_col, batch, block_batches)
     before = F.col("cumulative") - F.col(count_col)
     first_m = (F.floor(before / every) + 1).cast("bigint") * every
     milestones = F.when(first_m <= F.col("cumulative"),

@@ -18,6 +18,7 @@ Matching rules:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -82,6 +83,19 @@ def subscription_predicate(languages: Sequence[str] = LANGUAGES, keywords: Seque
     return reduce(lambda a, b: a & b, parts)
 
 
+@dataclass(frozen=True)
+class Subscription:
+    """Which posts a job follows; an empty list drops its criterion."""
+
+    languages: Sequence[str] = LANGUAGES
+    keywords: Sequence[str] = KEYWORDS
+    boxes: Sequence[Box] = BOXES
+    match: str = "all"
+
+    def predicate(self, text: Column | None = None) -> Column | None:
+        return subscription_predicate(self.languages, self.keywords, self.boxes, self.match, text)
+
+
 def _keep(df: DataFrame, pred: Column | None) -> DataFrame:
     return df if pred is None else df.where(pred)
 

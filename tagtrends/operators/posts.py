@@ -26,9 +26,12 @@ def parse_posts(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     neither ``text`` nor ``extended_tweet.full_text`` holds a string or number
     (limit and delete notices), else null.  A numeric ``text`` becomes its JSON
     digits; a boolean, object or array counts as no value.
+
+    The parsed document comes out of ``inline``, which later filters on its
+    fields cannot pass; pushed below it they would parse every line again.
     """
     doc = J.parse_object(F.col(line_col), J.FEED_DOC_SCHEMA)
-    parsed = lines.select(*keep, doc.alias("_doc"), F.col(line_col).alias("_line"))
+    parsed = lines.select(*keep, F.col(line_col).alias("_line"), F.inline(F.array(F.struct(doc.alias("_doc")))))
     text = J.string_or_number(F.col("_doc.text"), F.col("_line"), "$.text")
     full_text = J.string_or_number(F.col("_doc.extended_tweet.full_text"), F.col("_line"),
                                    "$.extended_tweet.full_text")

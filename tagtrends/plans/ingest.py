@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tagtrends.config import HASHTAG, TOP_K
 from tagtrends.functions import json as J
-from tagtrends.operators import counts, filters, ranking, snapshots, tokens
+from tagtrends.operators import counts, ranking, snapshots, tokens
+from tagtrends.operators.filters import Subscription
 from tagtrends.operators.posts import accepted, parse_posts as parse_lines, reject_counts as count_outcomes
 from tagtrends.session import new_work_dir
 from tagtrends.sources import sinks
@@ -33,26 +34,19 @@ FORWARDED = "forwarded"
 REJECTED = "rejected"
 
 
-def forward_predicate(text: Column) -> Column:
-    """A parsed post is forwarded when it matches the subscription (match all) and holds '#'."""
-    sub = filters.subscription_predicate(match="all", text=text)
+def forward_predicate(text: Column, subscription: Subscription = Subscription()) -> Column:
+    """A parsed post is forwarded when it matches the subscription and holds '#'."""
+    sub = subscription.predicate(text)
     marker = text.contains(HASHTAG)
     return marker if sub is None else sub & marker
 
 
-def forward(parsed: DataFrame) -> DataFrame:
-    """Forwarded rows of ``parse_posts``: ``line_id, received_at, text, value``."""
-    text = F.col("resolved_text")
-    return (accepted(parsed).where(forward_predicate(text))
-            .select("line_id", "received_at", text.alias("text"), J.encode_text_message(text).alias("value")))
-
-
-def classify(lines: DataFrame) -> DataFrame:
+def classify(lines: DataFrame, subscription: Subscription = Subscription()) -> DataFrame:
     """Each feed line's outcome in one row: forwarded message, rejected line, or dropped."""
     parsed = parse_lines(lines, keep=("line_id", "received_at", "line"))
     text = F.col("resolved_text")
     outcome = (F.when(F.col("reject_reason").isNotNull(), F.lit(REJECTED))
-               .when(forward_predicate(text), F.lit(FORWARDED)))
+               .when(forward_predicate(text, subscription), F.lit(FORWARDED)))
     return parsed.select(
         "line_id", "received_at",
         F.when(outcome == FORWARDED, text).alias("text"),
@@ -73,9 +67,9 @@ class IngestSinks:
     staging: str
 
 
-def run_ingest(lines: DataFrame, out: IngestSinks) -> DataFrame:
+def run_ingest(lines: DataFrame, out: IngestSinks, subscription: Subscription = Subscription()) -> DataFrame:
     """Ingest stored feed lines; returns the forwarded rows ``line_id, received_at, text, value``."""
-    classified = classify(lines)
+    classified = classify(lines, subscription)
     classified.write.mode("overwrite").partitionBy("outcome").parquet(out.staging)
     staged = lines.sparkSession.read.schema(classified.schema).parquet(out.staging)
     fwd = staged.where(F.col("outcome") == FORWARDED).select("line_id", "received_at", "text", "value")
@@ -120,9 +114,9 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_feed(spark: SparkSession, folder: str, subscription: Subscription = Subscription()) -> DataFrame:
     """Forward subscribed '#' posts as messages; quarantine rejects; report progress."""
-    return run_ingest(feed_lines(spark, folder), default_sinks(spark, "ingest"))
+    return run_ingest(feed_lines(spark, folder), default_sinks(spark, "ingest"), subscription)
 
 
 def write_posts(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagtrends.config import HASHTAG, MENTION, TOP_K
 from tagtrends.functions.text import resolved_text
 from tagtrends.operators import approx, filters, snapshots, tokens
+from tagtrends.operators.filters import Subscription
 from tagtrends.operators.posts import decode_posts
 from tagtrends.plans.ingest import FORWARDED, REJECTED, classify
 from tagtrends.sources import fs, sinks
@@ -201,22 +202,23 @@ class _IngestBatch:
     during it rather than counted again.
     """
 
-    def __init__(self, paths: StreamPaths, every: int, posts: Topic | None):
-        self.paths, self.every, self.posts = paths, every, posts
+    def __init__(self, paths: StreamPaths, every: int, posts: Topic | None, subscription: Subscription):
+        self.paths, self.every, self.posts, self.subscription = paths, every, posts, subscription
         self._running: dict[int, int] = {}
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
         outcomes = self.paths.out("outcomes")
         seen = Observation(f"ingest_{batch_id}")
-        classified = classify(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint")).observe(
+        classified = classify(lines, self.subscription).withColumn("batch_id", F.lit(batch_id).cast("bigint")).observe(
             seen, F.count(F.when(F.col("outcome") == FORWARDED, 1)).alias("forwarded"))
         classified.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("outcome", "batch_id").parquet(outcomes)
         n = int(seen.get.get("forwarded", 0))
         if n:
-            fwd = spark.read.parquet(outcomes).where(
-                (F.col("outcome") == FORWARDED) & (F.col("batch_id") == batch_id))
+            # Only this batch's folder is listed and read, however long the stream has run.
+            fwd = (spark.read.schema("value binary").parquet(f"{outcomes}/outcome={FORWARDED}/batch_id={batch_id}")
+                   .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             if self.posts is not None and self.posts.is_kafka:
                 sinks.write_posts(fwd, self.posts)
             elif self.posts is not None:
@@ -252,19 +254,22 @@ class _IngestBatch:
 
 def start_ingest_stream(spark: SparkSession, source: str, work_dir: str, every: int = 100,
                         posts: Topic | None = None, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                        available_now: bool = True, processing_time: str | None = None,
+                        subscription: Subscription = Subscription()) -> StreamingQuery:
     """Ingest as a stream: forward, quarantine and report progress per micro-batch, idempotently."""
     paths = StreamPaths(work_dir)
     lines = read_landed(spark, source, FEED_SCHEMA, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    writer = (lines.writeStream.foreachBatch(_IngestBatch(paths, every, posts))
+    writer = (lines.writeStream.foreachBatch(_IngestBatch(paths, every, posts, subscription))
               .option("checkpointLocation", paths.checkpoint))
     return _trigger(writer, available_now, processing_time).start()
 
 
 def run_ingest_stream(spark: SparkSession, source: str, work_dir: str, every: int = 100,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      subscription: Subscription = Subscription()) -> DataFrame:
     """Ingest landed feed files as a stream; returns the forwarded rows."""
-    _run(start_ingest_stream(spark, source, work_dir, every, max_files_per_trigger=max_files_per_trigger))
+    _run(start_ingest_stream(spark, source, work_dir, every, max_files_per_trigger=max_files_per_trigger,
+                             subscription=subscription))
     return ingest_outputs(spark, work_dir)["forwarded"]
 
 
