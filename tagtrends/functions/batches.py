@@ -24,3 +24,9 @@ def batch_id(ts: str | Column, seconds: int = BATCH_SECONDS) -> Column:
 def batch_start(batch: str | Column, seconds: int = BATCH_SECONDS) -> Column:
     """The first instant of a batch."""
     return F.timestamp_micros(col_of(batch) * F.lit(int(seconds) * 1_000_000))
+
+
+def utc_day(column: str) -> Column:
+    """The UTC date of a timestamp, whatever the session time zone."""
+    seconds = F.unix_seconds(F.col(column))
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))

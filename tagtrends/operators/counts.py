@@ -88,3 +88,15 @@ def forward_progress(per_batch: DataFrame, every: int = PROGRESS_EVERY, batch: s
     milestones = F.when(first_m <= F.col("cumulative"),
                         F.sequence(first_m, F.col("cumulative").cast("bigint"), F.lit(every).cast("bigint")))
     return cum.select(F.explode(milestones).alias("milestone"), F.col(batch).alias("batch_id"))
+
+
+def rises(daily: DataFrame, key: str = "hashtag") -> DataFrame:
+    """Counts that exceed those of the calendar day before: adds ``previous`` (0 if unused then) and ``rise``.
+
+    ``daily`` holds one ``day, key, frequency`` row per day and tag, so the window
+    of even the hottest tag has only as many rows as there are days.
+    """
+    w = Window.partitionBy(key).orderBy("day")
+    yesterday = F.lag("day").over(w) == F.date_sub("day", 1)
+    previous = F.when(yesterday, F.lag("frequency").over(w)).otherwise(F.lit(0).cast("bigint"))
+    return daily.withColumn("previous", previous).withColumn("rise", F.col("frequency") - F.col("previous")).where("rise > 0")

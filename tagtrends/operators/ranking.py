@@ -36,12 +36,12 @@ def top_k(counts: DataFrame, key: str = "hashtag", k: int = TOP_K, freq: str = "
 
 
 def top_k_per_group(counts: DataFrame, group: str, key: str = "hashtag", k: int = TOP_K,
-                    freq: str = "frequency") -> DataFrame:
-    """The k largest counts within each group: ``group, rank, key, frequency``."""
+                    freq: str = "frequency", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The k largest counts within each group: ``group, rank, key, frequency`` and the ``keep`` columns."""
     w = Window.partitionBy(group).orderBy(*_order(key, freq))
-    ranked = counts.select(group, key, freq, F.row_number().over(w).alias("rank"))
+    ranked = counts.select(group, key, freq, *keep, F.row_number().over(w).alias("rank"))
     return ranked.where(F.col("rank") <= k).select(
-        group, F.col("rank").cast("bigint").alias("rank"), key, F.col(freq).cast("bigint").alias(freq))
+        group, F.col("rank").cast("bigint").alias("rank"), key, F.col(freq).cast("bigint").alias(freq), *keep)
 
 
 def query_counts(counts: DataFrame, sql: str = TOP10_BY_FREQUENCY_SQL, view: str = "hashtags") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrends.config import HASHTAG, MENTION, TOP_K
+from tagtrends.functions.batches import utc_day
 from tagtrends.functions.text import resolved_text
 from tagtrends.operators import approx, counts, filters, history, ranking, snapshots, tokens
 from tagtrends.operators.posts import encode_posts as encode_post_messages
@@ -201,6 +202,19 @@ def batch_top_hashtags(spark: SparkSession, folder: str, k: int = TOP_K) -> Data
     return ranking.top_k_per_group(batch_counts(spark, folder), "batch_id", "hashtag", k)
 
 
+def rising_hashtags(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """For every UTC day of writing, the k hashtags whose use grew most over the day before.
+
+    The first day of the table has nothing to compare with and is left out.
+    """
+    posts = _posts(spark, folder).withColumn("day", utc_day("created_at"))
+    first_day = posts.agg(F.min("day")).first()[0]
+    tags = tokens.extract_tags(_texts(posts, "day"), HASHTAG, "hashtag", keep=("day",))
+    risen = counts.rises(tags.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("frequency")))
+    best = ranking.top_k_per_group(risen.where(F.col("day") > F.lit(first_day)), "day", "hashtag", k, "rise", ("frequency", "previous"))
+    return best.select("day", "rank", "hashtag", "frequency", "previous", "rise")
+
+
 def board_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
                 k: int = TOP_K) -> DataFrame:
     """The board over posts that arrived strictly before ``as_of``."""
@@ -348,6 +362,17 @@ ranked AS (SELECT batch_id,
   hashtag, frequency FROM bc)
 SELECT batch_id, rank, hashtag, frequency FROM ranked WHERE rank <= 10"""
 
+RISING_HASHTAGS_SQL = """WITH texts AS (
+  SELECT DATE '1970-01-01' + CAST(floor(epoch_us(created_at) / 86400000000) AS INTEGER) AS day, coalesce(full_text, text) AS t FROM flat_posts),
+pieces AS (SELECT day, unnest(string_split(t, ' ')) AS token FROM texts WHERE t IS NOT NULL),
+daily AS (SELECT day, token AS hashtag, count(*) AS frequency FROM pieces
+  WHERE starts_with(token, '#') AND length(token) > 2 GROUP BY day, token),
+rises AS (SELECT a.day, a.hashtag, a.frequency, coalesce(b.frequency, 0) AS previous, a.frequency - coalesce(b.frequency, 0) AS rise
+  FROM daily a LEFT JOIN daily b ON a.hashtag = b.hashtag AND b.day = a.day - 1),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY rise DESC, hashtag) AS rank
+  FROM rises WHERE rise > 0 AND day > (SELECT min(day) FROM texts))
+SELECT CAST(day AS DATE) AS day, rank, hashtag, frequency, previous, rise FROM ranked WHERE rank <= 10"""
+
 BOARD_AS_OF_SQL = f"""WITH {_TAGS}, totals AS (
   SELECT token AS hashtag, count(*) AS frequency FROM tags
   WHERE received_at < TIMESTAMPTZ '2026-03-09 00:00:00+00' GROUP BY token)
