@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tagtrends.config import HASHTAG, MENTION, TOP_K
 from tagtrends.functions.batches import utc_day
-from tagtrends.functions.text import resolved_text
+from tagtrends.functions.text import is_tag, resolved_text
 from tagtrends.operators import approx, counts, filters, history, ranking, snapshots, tokens
 from tagtrends.operators.posts import encode_posts as encode_post_messages
 from tagtrends.sources.tables import FLAT_POST_COLUMNS, flat_posts
@@ -215,6 +215,21 @@ def rising_hashtags(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFra
     return best.select("day", "rank", "hashtag", "frequency", "previous", "rise")
 
 
+def trending_by_location(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """The k most frequent hashtags and mentions in every square of one degree.
+
+    ``west`` and ``south`` are its lower edges, which belong to it.  Posts without
+    a finite point are left out.  Both kinds come from one scan.
+    """
+    posts = _posts(spark, folder).where("abs(lon) < double('infinity') and abs(lat) < double('infinity')")
+    square = F.struct(F.floor("lon").alias("west"), F.floor("lat").alias("south"))
+    pieces = tokens.tokenize(_texts(posts.withColumn("square", square), "square"), keep=("square",))
+    kind = F.when(is_tag("token", HASHTAG), "hashtag").when(is_tag("token", MENTION), "mention")
+    tags = pieces.select(F.struct("square.*", kind.alias("kind")).alias("place"), F.col("token").alias("tag")).where("place.kind is not null")
+    totals = tags.groupBy("place", "tag").agg(F.count(F.lit(1)).alias("frequency"))
+    return ranking.top_k_per_group(totals, "place", "tag", k).select("place.*", "rank", "tag", "frequency")
+
+
 def board_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
                 k: int = TOP_K) -> DataFrame:
     """The board over posts that arrived strictly before ``as_of``."""
@@ -373,6 +388,15 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY rise DESC, has
   FROM rises WHERE rise > 0 AND day > (SELECT min(day) FROM texts))
 SELECT CAST(day AS DATE) AS day, rank, hashtag, frequency, previous, rise FROM ranked WHERE rank <= 10"""
 
+TRENDING_BY_LOCATION_SQL = """WITH texts AS (
+  SELECT CAST(floor(lon) AS BIGINT) AS west, CAST(floor(lat) AS BIGINT) AS south, coalesce(full_text, text) AS t
+  FROM flat_posts WHERE isfinite(lon) AND isfinite(lat)),
+pieces AS (SELECT west, south, unnest(string_split(t, ' ')) AS tag FROM texts WHERE t IS NOT NULL),
+totals AS (SELECT west, south, CASE left(tag, 1) WHEN '#' THEN 'hashtag' ELSE 'mention' END AS kind, tag, count(*) AS frequency
+  FROM pieces WHERE (starts_with(tag, '#') OR starts_with(tag, '@')) AND length(tag) > 2 GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY west, south, kind ORDER BY frequency DESC, tag) AS rank FROM totals)
+SELECT west, south, kind, rank, tag, frequency FROM ranked WHERE rank <= 10"""
+
 BOARD_AS_OF_SQL = f"""WITH {_TAGS}, totals AS (
   SELECT token AS hashtag, count(*) AS frequency FROM tags
   WHERE received_at < TIMESTAMPTZ '2026-03-09 00:00:00+00' GROUP BY token)
