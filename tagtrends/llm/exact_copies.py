@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrends.llm.store import keep_rows, row_number_in_scan, stored
+from tagtrends.llm.store import keep_rows, row_in_table, stored
 
 BLOCK_BYTES = 16384
 
@@ -30,14 +30,14 @@ _MERGED = "row long, at int, n int, first_row long, first_at int, block binary"
 def exact_groups(docs: DataFrame, text: str = "text", order: str = "doc_id", carry: tuple[str, ...] = ()) -> DataFrame:
     """Group the rows of a stored table whose texts are identical.
 
-    One row per input row: ``row`` (its number in the scan), the ``order``
+    One row per input row: ``row`` (its number in the table), the ``order``
     column, the ``carry`` columns, ``group_size``, ``keep`` (the largest
     ``order`` value of the group) and ``kept`` (true for exactly one row of
     each group, one with that value).  A null text counts as empty, and null
     ``order`` values rank below all others.  An empty table gives no rows.
     """
     columns = list(dict.fromkeys((order, *carry)))
-    rows = docs.select(row_number_in_scan().alias("row"), F.struct(*[docs[f"`{c}`"] for c in columns]).alias("own"),
+    rows = docs.select(row_in_table(docs).alias("row"), F.struct(*[docs[f"`{c}`"] for c in columns]).alias("own"),
                        F.coalesce(docs[f"`{text}`"], F.lit("")).cast("binary").alias("text"))
     merged = rows.mapInArrow(_cut_and_merge, f"{_MERGED}, own {rows.schema['own'].dataType.simpleString()}")
     merged = stored(merged, "blocks")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrends.llm.near_copies import TASK_HASHES, _by_part, _gathered, _runs
-from tagtrends.llm.store import row_number_in_scan, stored
+from tagtrends.llm.store import row_in_table, row_number_in_scan, stored
 from tagtrends.llm.words import BASE, WordHasher, mixed, text_blocks
 
 # Shorter lines are never dropped; lines from the second length on may differ by a word.
@@ -40,7 +40,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     Case of A-Z and white space do not count.  Lines of fewer than ``LEAST_WORDS``
     words are left alone.  Null and empty texts have one line.
     """
-    texts = docs.select(row_number_in_scan().alias("row"), docs[f"`{key}`"].alias("key"), F.coalesce(docs[f"`{text}`"], F.lit("")).alias("text"))
+    texts = docs.select(row_in_table(docs).alias("row"), docs[f"`{key}`"].alias("key"), F.coalesce(docs[f"`{text}`"], F.lit("")).alias("text"))
     schema = "row long, at int, n int, line long, halves array<long>"
     lines = stored(texts.select("row", "text").mapInArrow(_lines, schema).withColumn("place", row_number_in_scan()), "lines")
     firsts = stored(lines.groupBy("line", "n").agg(F.min(F.struct("place", "row", "at", "halves")).alias("first"), F.count("*").alias("times"))
@@ -62,7 +62,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
 def drop_lines(docs: DataFrame, repeated: DataFrame, text: str = "text") -> DataFrame:
     """The stored table without the lines listed for its rows; all other columns unchanged, null texts stay null."""
-    packed = docs.select(row_number_in_scan().alias("row"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("kept"))
+    packed = docs.select(row_in_table(docs).alias("row"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("kept"))
     lines = F.split(F.col(f"kept.`{text}`"), "\n")
     rest = F.array_join(F.transform(F.filter(F.transform(lines, lambda line, i: F.struct(line.alias("line"), i.alias("i"))),
                                              lambda x: ~F.array_contains("repeated", x["i"])), lambda x: x["line"]), "\n")

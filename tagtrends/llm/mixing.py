@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtrends.llm.store import row_number_in_scan, stored
+from tagtrends.llm.store import row_in_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 CYCLE = (3.0, 1.0, 2.0)
@@ -65,7 +65,7 @@ def mix_plan(docs: DataFrame, weights: Callable[[list[str | None]], Mapping[str
              seed: int = SEED) -> DataFrame:
     """How often and how far the mix reads each row of a stored table.
 
-    One row per input row: ``row`` (its number in the scan), the key column,
+    One row per input row: ``row`` (its number in the table), the key column,
     ``size`` (words; 0 for null), ``source_size``, ``target`` (words asked of
     its source), ``taken`` (words the mix reads, repeats counted) and ``takes``,
     one entry per reading: ``shard, pass, words``.  ``weights`` maps the list of
@@ -74,7 +74,7 @@ def mix_plan(docs: DataFrame, weights: Callable[[list[str | None]], Mapping[str
     give the same plan.  An empty table gives no rows.
     """
     spark = docs.sparkSession
-    sizes = stored(docs.select(row_number_in_scan().alias("row"), docs[f"`{key}`"].alias("key"), docs[f"`{source}`"].cast("string").alias("source"),
+    sizes = stored(docs.select(row_in_table(docs).alias("row"), docs[f"`{key}`"].alias("key"), docs[f"`{source}`"].cast("string").alias("source"),
                                word_count(docs[f"`{text}`"]).alias("size")), "sizes")
     total = {r["source"]: r["size"] for r in sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     targets = shared_targets(total, weights(list(total)), share, most)
@@ -120,7 +120,7 @@ def mix(docs: DataFrame, plan: DataFrame, text: str = "text") -> DataFrame:
     part keeps that many of its first words, spaces as they were.
     """
     read = plan.select("row", F.explode("takes").alias("take"))
-    packed = docs.select(row_number_in_scan().alias("row"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("kept"))
+    packed = docs.select(row_in_table(docs).alias("row"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("kept"))
     words = F.regexp_extract_all(F.col(f"kept.`{text}`"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     whole = F.col("take.words") >= word_count(F.col(f"kept.`{text}`"))
     cut = F.when(whole, F.col(f"kept.`{text}`")).otherwise(F.array_join(F.slice(words, F.lit(1), F.col("take.words").cast("int")), ""))

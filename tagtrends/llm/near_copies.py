@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrends.llm.components import components
-from tagtrends.llm.store import keep_rows, row_number_in_scan, stored
+from tagtrends.llm.store import keep_rows, row_in_table, stored
 from tagtrends.llm.words import WordHasher, mixed, text_blocks
 
 # The share of hash space looked at first, in 1024ths, and hashes that one task compares.
@@ -49,7 +49,7 @@ def near_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     words, null or empty, have no shingles and no links.  Null keys count as larger
     than all others.
     """
-    texts = docs.select(row_number_in_scan().alias("row"), docs[f"`{key}`"].alias("key"), docs[f"`{text}`"].alias("text"))
+    texts = docs.select(row_in_table(docs).alias("row"), docs[f"`{key}`"].alias("key"), docs[f"`{text}`"].alias("text"))
     marks = stored(texts.mapInArrow(_marks, f"row long, key {texts.schema['key'].dataType.simpleString()}, n int, looked int, one long, two long"), "marks")
     classes = stored(marks.where("n > 0").groupBy("n", "one", "two", "looked").agg(F.min("row").alias("first")), "classes")
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tagtrends.session import new_work_dir
 
+# A file's rows are numbered in so many bits, its place among the files in the bits above.
+FILE_ROWS_BITS = 40
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and continue from the file.
@@ -20,16 +23,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_in_table(table: DataFrame) -> Column:
+    """A unique number for each row of a table stored as Parquet: rising by file path, then by place in the file.
+
+    How a scan splits the files does not change it, so that a decision can be
+    joined back to its row by a later scan, even where keys are null or repeated.
+    """
+    # Paths of rows are written without an empty host.
+    paths = sorted(path.replace(":///", ":/", 1) for path in table.inputFiles())
+    scanned = table.metadataColumn("_metadata")
+    file = F.array_position(F.split(F.lit("\0".join(paths)), "\0"), scanned["file_path"])
+    known = F.when(file > 0, file).otherwise(F.raise_error(F.concat(F.lit("not a file of the table: "), scanned["file_path"])).cast("long"))
+    return F.call_function("shiftleft", known, F.lit(FILE_ROWS_BITS)) + scanned["row_index"]
+
+
 def row_number_in_scan() -> Column:
-    """A unique number for each row of a stored table.
+    """A unique number for each row of one scan.
 
-    Repeated scans of the same files number the rows alike, so that a decision
-    can be joined back to its row even where keys are null or repeated.
+    Another scan may split the files differently and number the rows otherwise, so
+    rows are joined back by ``row_in_table`` instead.
     """
     return F.monotonically_increasing_id()
 
 
 def keep_rows(table: DataFrame, rows: DataFrame, row: str = "row") -> DataFrame:
-    """The rows of a stored table whose scan numbers are in ``rows``, all columns unchanged."""
-    packed = table.select(row_number_in_scan().alias(row), F.struct(*[table[f"`{c}`"] for c in table.columns]).alias("kept"))
+    """The rows of a stored table whose numbers are in ``rows``, all columns unchanged."""
+    packed = table.select(row_in_table(table).alias(row), F.struct(*[table[f"`{c}`"] for c in table.columns]).alias("kept"))
     return packed.join(rows.select(row), row, "left_semi").select("kept.*")

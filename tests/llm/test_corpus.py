@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtrends.llm import (byte_pairs, exact_copies, fingerprints, licences, line_copies, mixing, near_copies,
-                           token_files, toxicity, url_rules)
+                           store, token_files, toxicity, url_rules)
 
 SCHEMA = "doc_id long, text string, source string, row long, kept string"
 # Made up: words w0, w1, ... joined into texts of all sizes.
@@ -45,6 +45,24 @@ def tokenizers():
     return folder
 
 
+def test_rows_are_found_again_when_files_are_split_otherwise(spark, tmp_path):
+    # Made up: two files of many small row groups, in a folder whose name needs escapes.
+    path = str(tmp_path / "a b%20")
+    spark.range(4000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text")).repartition(2).write.option("parquet.block.size", 4096).parquet(path)
+    docs = spark.read.parquet(path)
+    numbers = exact_copies.exact_groups(docs).select("row", "doc_id").where("doc_id % 3 = 0").collect()
+    rows = spark.createDataFrame(numbers, "row long, doc_id long")
+    before, tasks = spark.conf.get("spark.sql.files.maxPartitionBytes"), docs.rdd.getNumPartitions()
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+        again = spark.read.parquet(path)
+        assert again.rdd.getNumPartitions() > tasks
+        kept = [r["doc_id"] for r in store.keep_rows(again, rows).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(kept) == list(range(0, 4000, 3))
+
+
 def test_exact_copies(docs, empty):
     got = exact_copies.exact_groups(docs, carry=("text",)).collect()
     assert len(got) == docs.count()
