@@ -6,9 +6,12 @@ by its identifier or skipped.  Licences are then ordered runs of identifiers,
 so text between two sentences of a licence does no harm, but a missing sentence
 does.
 
-Sentences end at ``.``, ``!`` or ``?`` before white space.  Lines are read in two
-ways: once every line break ends a sentence, as in a notice under a text, and
-once only an empty line does, as in a licence wrapped to a line length.
+Sentences end at ``.``, ``!`` or ``?`` before white space, but not after the ``v.`` of
+a version, and at a ``:`` before a line that starts with a capital, a number or a list
+letter.  Lines are read in two ways: once every line break ends a sentence, as in a
+notice under a text, and once only a line without letters and digits does, as in a
+licence wrapped to a line length.  Such a line may hold comment marks, so licences in
+the comments of source files are read like others.
 
 Only DataFrame functions are used, and nothing is shuffled.
 """
@@ -25,6 +28,8 @@ SENTENCES = {
     "apache-use": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "apache-copy-basis": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+    "apache-copy-at": "You may obtain a copy of the License at",
+    "apache-address": "http://www.apache.org/licenses/LICENSE-2.0",
     "apache-basis": "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
     "apache-see": "See the License for the specific language governing permissions and limitations under the License.",
     "mit-notice": "Released under the MIT License.",
@@ -48,6 +53,7 @@ SENTENCES = {
     "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc-by-sa-work": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "cc-by-nc-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "rights-reserved": "All rights reserved.",
 }
 
 # Licences and the runs of sentences that state them; any one of its rules is enough.
@@ -55,6 +61,7 @@ RULES = (
     ("Apache-2.0", ("apache-notice",)),
     ("Apache-2.0", ("apache-use", "apache-copy-basis", "apache-see")),
     ("Apache-2.0", ("apache-use", "apache-copy", "apache-basis", "apache-see")),
+    ("Apache-2.0", ("apache-use", "apache-copy-at", "apache-address", "apache-basis", "apache-see")),
     ("MIT", ("mit-notice",)),
     ("MIT", ("mit-licensed",)),
     ("MIT", ("mit-grant", "mit-condition", "mit-warranty")),
@@ -71,10 +78,15 @@ RULES = (
     ("CC-BY-4.0", ("cc-by-work",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-work",)),
+    ("All-Rights-Reserved", ("rights-reserved",)),
 )
 
 # Every known sentence holds one of these, so texts without them need no cutting.
-ANCHORS = "(?i)licen[cs]e|permission|copyright|warrant|redistribut"
+ANCHORS = "(?i)licen[cs]e|permission|copyright|warrant|redistribut|reserved"
+
+SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.)\s+|(?<=:)[^\S\n]*\n(?=[^\p{L}\p{N}]*(?:\p{Lu}|\p{N}|\p{L}[.)]))"
+LINE_END = r"\n\s*"
+PARAGRAPH_END = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
 
 
 def normalised(sentence: Column) -> Column:
@@ -99,7 +111,7 @@ def find_licences(docs: DataFrame, text: str = "text", rules: tuple = RULES, sen
 
     # A run of identifiers is searched as text: each is written as <number>.
     as_run = lambda ids: F.array_join(F.transform(ids, lambda i: F.concat(F.lit("<"), i.cast("string"), F.lit(">"))), "")
-    by_line, by_paragraph = identified(r"(?<=[.!?])\s+|\n\s*"), identified(r"(?<=[.!?])\s+|\n\s*\n\s*")
+    by_line, by_paragraph = identified(f"{SENTENCE_END}|{LINE_END}"), identified(f"{SENTENCE_END}|{PARAGRAPH_END}")
     found = docs.select(docs["*"], F.when(body.rlike(ANCHORS), F.struct(by_line.alias("a"), by_paragraph.alias("b"))).alias("_ids"))
     found = found.withColumn("_runs", F.concat(as_run(F.col("_ids.a")), F.lit(" "), as_run(F.col("_ids.b"))))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -145,6 +146,27 @@ def test_licences(spark, docs, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_every_known_sentence_is_found(spark):
+    frame = spark.createDataFrame([(name, f"Some text.\n{sentence}\nMore text.") for name, sentence in licences.SENTENCES.items()], "name string, text string")
+    got = {r["name"]: r["licence_sentences"] for r in licences.find_licences(frame).collect()}
+    assert [name for name in licences.SENTENCES if got[name] != [name]] == []
+
+
+def test_licences_in_comments(spark):
+    known = licences.SENTENCES
+    wrap = lambda name, first="": textwrap.wrap(first + known[name], 60)
+    # Made up: file headers as they are usually wrapped, commented in several ways.
+    mit = ["Copyright (c) 2020 Some One", "", *wrap("mit-grant"), "", *wrap("mit-condition"), "", *wrap("mit-warranty")]
+    bsd = ["Copyright (c) 2020, Some One", "All rights reserved.", "", *wrap("bsd-grant"), *wrap("bsd-source", "1. "), *wrap("bsd-binary", "2. ")]
+    apache = [*wrap("apache-use"), "You may obtain a copy of the License at", "", "    http://www.apache.org/licenses/LICENSE-2.0", "", *wrap("apache-basis"), *wrap("apache-see")]
+    gpl = [*wrap("gpl-share"), "", *wrap("gpl-hope")]
+    mpl = wrap("mpl-terms")
+    want = {"MIT": mit, "BSD-2-Clause,All-Rights-Reserved": bsd, "Apache-2.0": apache, "GPL-3.0-or-later": gpl, "MPL-2.0": mpl}
+    rows = [(names, "\n".join(["/*", *[(mark + line).rstrip() for line in lines], "*/", "code"])) for names, lines in want.items() for mark in ("", " * ", "# ", "// ")]
+    got = licences.find_licences(spark.createDataFrame(rows, "names string, text string")).collect()
+    assert [(r["names"], r["licences"], r["text"][:12]) for r in got if ",".join(r["licences"]) != r["names"]] == []
+
+
 def test_fingerprints(spark, docs, empty):
     frame = spark.createDataFrame([(1, "a b.\nc d\ne"), (2, "e\na b.\nc d"), (3, "a b."), (4, "c d\ne")], "id long, text string")
     marks = {r["id"]: r["lanes"] for r in frame.select("id", fingerprints.fingerprint(F.col("text")).alias("lanes")).collect()}
