@@ -6,9 +6,10 @@ paragraphs therefore does not matter, and a paragraph that is inserted or
 deleted changes the fingerprint by its own vector alone (``combine``).
 
 The first ``SEALS`` lanes hold 32-bit hashes of whole paragraphs and decide
-equality.  Each further lane packs four 8-bit counters: every clause of a
-paragraph counts in one of them.  A pair of counters is one signed coordinate,
-and their inner products estimate how many clauses two documents share.
+equality.  Each further lane is one signed 32-bit coordinate: every clause of a
+paragraph adds or takes one in one of them, which no text is long enough to
+overflow.  Inner products of the coordinates estimate how many clauses two
+documents share.
 
 Only DataFrame functions are used.
 """
@@ -16,7 +17,6 @@ Only DataFrame functions are used.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tagtrends.llm.store import row_number_in_scan
 
 SEALS = 8
-SLOTS = 64
+COORDINATES = 128
 CLAUSE_END = r"[\n.,;:!?]+"
 
 # Most ranges that ids are cut into, and rows meant for each.
@@ -32,6 +32,7 @@ MOST_RANGES = 4096
 RANGE_ROWS = 2048
 CHUNK = 64
 
+LOW, HALF = 2**32 - 1, 2**31
 LEAST, GREATEST = -2**63, 2**63 - 1
 
 
@@ -42,22 +43,22 @@ def fingerprint(text: Column) -> Column:
     nothing is shuffled.
     """
     body = F.coalesce(text, F.lit(""))
-    low, zero = F.lit(0xFFFFFFFF), F.lit(0).cast("long")
+    low, zero = F.lit(LOW), F.lit(0).cast("long")
 
     def seal(paragraphs: Column, i: int) -> Column:
         half = lambda h: F.shiftrightunsigned(h, 32) if i % 2 else h.bitwiseAND(low)
         return F.aggregate(paragraphs, zero, lambda total, p: total + half(F.xxhash64(F.lit(i // 2), p))).bitwiseAND(low)
 
-    def packed(counters: Column, slot: Column) -> Column:
-        # Fields are 16 bits apart while they are summed, so that a carry out of 8 bits is masked away.
-        own = F.filter(counters, lambda c: F.shiftright(c, 2) == slot)
-        one = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), F.lit(16) * c.bitwiseAND(F.lit(3)))
-        return F.aggregate(own, zero, lambda total, c: (total + one(c)).bitwiseAND(F.lit(0x00FF00FF00FF00FF)),
-                           lambda t: reduce(Column.bitwiseOR, (F.shiftright(t, 8 * k).bitwiseAND(F.lit(255 << 8 * k)) for k in range(4))))
+    def pair(clauses: Column, slot: Column) -> Column:
+        # Two coordinates are summed in one number: the second in the upper half, where a negative first one borrows.
+        own = F.filter(clauses, lambda c: F.shiftright(c, 2) == slot)
+        one = lambda c: F.call_function("shiftleft", F.lit(1).cast("long") - F.lit(2) * c.bitwiseAND(F.lit(1)), F.lit(16) * c.bitwiseAND(F.lit(2)))
+        return F.aggregate(own, zero, lambda total, c: total + one(c),
+                           lambda t: F.array(t.bitwiseAND(low), F.shiftright(t + F.lit(HALF), 32).bitwiseAND(low)))
 
-    counters = F.transform(F.split(body, CLAUSE_END), lambda c: F.pmod(F.xxhash64(c), F.lit(4 * SLOTS)).cast("int"))
+    clauses = F.transform(F.split(body, CLAUSE_END), lambda c: F.pmod(F.xxhash64(c), F.lit(2 * COORDINATES)).cast("int"))
     seals = _bound(F.split(body, "\n"), lambda paragraphs: F.array(*[seal(paragraphs, i) for i in range(SEALS)]))
-    return F.concat(seals, _bound(counters, lambda c: F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda slot: packed(c, slot))))
+    return F.concat(seals, _bound(clauses, lambda c: F.flatten(F.transform(F.sequence(F.lit(0), F.lit(COORDINATES // 2 - 1)), lambda slot: pair(c, slot)))))
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -76,23 +77,12 @@ def combine(a: Column, b: Column, sign: int = 1) -> Column:
     It equals the fingerprint of the joined text if ``b`` was made from whole
     paragraphs.
     """
-    def summed(i: Column) -> Column:
-        x, y = F.get(a, i), F.get(b, i)
-        fields = reduce(Column.bitwiseOR, (F.shiftleft((F.shiftright(x, 8 * k).bitwiseAND(F.lit(255)) + F.lit(sign) * F.shiftright(y, 8 * k).bitwiseAND(F.lit(255)))
-                                                       .bitwiseAND(F.lit(255)), 8 * k) for k in range(4)))
-        return F.when(i < SEALS, (x + F.lit(sign) * y).bitwiseAND(F.lit(0xFFFFFFFF))).otherwise(fields)
-
-    return F.transform(F.sequence(F.lit(0), F.lit(SEALS + SLOTS - 1)), summed)
+    return F.zip_with(a, b, lambda x, y: (x + F.lit(sign) * y).bitwiseAND(F.lit(LOW)))
 
 
 def coordinates(lanes: Column) -> Column:
-    """The signed coordinates that the counters of a fingerprint stand for."""
-    def pair(x: Column) -> Column:
-        one, two, three, four = (F.shiftright(x, 8 * k).bitwiseAND(F.lit(255)) for k in range(4))
-        centred = lambda d: (d + F.lit(128)).bitwiseAND(F.lit(255)) - F.lit(128)
-        return F.array(centred(one - two), centred(three - four))
-
-    return F.flatten(F.transform(F.slice(lanes, SEALS + 1, SLOTS), pair))
+    """The signed coordinates of a fingerprint."""
+    return F.transform(F.slice(lanes, SEALS + 1, COORDINATES), lambda x: (x + F.lit(HALF)).bitwiseAND(F.lit(LOW)) - F.lit(HALF))
 
 
 def product(a: Column, b: Column) -> Column:

@@ -179,6 +179,16 @@ def test_fingerprints(spark, docs, empty):
     assert fingerprints.compare_with_edits(empty).count() == 0
 
 
+def test_often_repeated_clauses_keep_texts_alike(spark, tmp_path):
+    # Made up: one passage many times over, each text followed by one without clauses in common.
+    passage = ". ".join(f"clause {i} of the passage" for i in range(12)) + ". "
+    texts = ["x", passage * 150, "x", passage * 300, "x", "again and again. " * 100_000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "d"))
+    got = {r["doc_id"]: r for r in fingerprints.compare_with_edits(spark.read.parquet(str(tmp_path / "d"))).collect()}
+    # Two thirds of the clauses stay: (2/3) / (1 + 4/9 - 2/3) = 6/7.
+    assert all(abs(got[i]["near_edited"] - 6 / 7) < 0.02 and got[i]["near_next"] < 0.02 for i in (1, 3, 5))
+
+
 def test_byte_pairs_round_trip(docs, empty, tokenizers):
     import tiktoken
 
