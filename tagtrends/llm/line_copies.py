@@ -24,8 +24,7 @@ from tagtrends.llm.near_copies import TASK_HASHES, _by_part, _gathered, _runs
 from tagtrends.llm.store import row_in_table, row_number_in_scan, stored
 from tagtrends.llm.words import BASE, WordHasher, mixed, text_blocks
 
-# Shorter lines are never dropped; lines from the second length on may differ by a word.
-LEAST_WORDS = 5
+# Lines of so many words and more may differ by a word; shorter ones repeat only equal lines.
 LEAST_WORDS_EDITED = 10
 
 _STEP = np.uint64(BASE)
@@ -37,8 +36,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     ``repeated`` lists the lines (from 0) for which an earlier line of the table, in
     scan order, is equal or, from ``LEAST_WORDS_EDITED`` words on, one word away.
-    Case of A-Z and white space do not count.  Lines of fewer than ``LEAST_WORDS``
-    words are left alone.  Null and empty texts have one line.
+    Case of A-Z and white space do not count.  Lines without words are left
+    alone.  Null and empty texts have one line.
     """
     texts = docs.select(row_in_table(docs).alias("row"), docs[f"`{key}`"].alias("key"), F.coalesce(docs[f"`{text}`"], F.lit("")).alias("text"))
     schema = "row long, at int, n int, line long, halves array<long>"
@@ -98,7 +97,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, lines in _line_words(batch["text"], hasher):
             for at, words in enumerate(lines):
                 n = len(words)
-                if n < LEAST_WORDS:
+                if not n:
                     continue
                 sums = _polynomial(words)
                 rows.append(numbers[row])
@@ -106,7 +105,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sizes.append(n)
                 hashes.append(int(mixed(sums[-1:]).astype(np.int64)[0]))
                 # Lines of n and n + 1 words agree on one length of a half.
-                cut = sorted({(n - 1) // 2, n // 2})
+                cut = sorted({(n - 1) // 2, n // 2}) if n >= LEAST_WORDS_EDITED - 1 else []
                 tails = [_polynomial(words[n - h:])[-1] + np.uint64(2 * h + 1) for h in cut]
                 halves.append(mixed(np.array([sums[h] + np.uint64(2 * h) for h in cut] + tails, np.uint64)).astype(np.int64))
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(ats, pa.int32()), pa.array(sizes, pa.int32()), pa.array(hashes, pa.int64()), pa.array(halves, pa.list_(pa.int64()))],

@@ -244,6 +244,6 @@ def test_repeated_lines(spark, tmp_path, empty):
     docs = spark.read.parquet(str(tmp_path / "d"))
     found = line_copies.repeated_lines(docs)
     # The fifth line is two words from the first and one from the third.
-    assert {r["doc_id"]: r["repeated"] for r in found.collect()} == {0: [1, 2, 3, 4], 1: []}
-    assert {r["doc_id"]: r["text"] for r in line_copies.drop_lines(docs, found).collect()} == {0: f"{line}\nshort line\nshort line\n", 1: None}
+    assert {r["doc_id"]: r["repeated"] for r in found.collect()} == {0: [1, 2, 3, 4, 6], 1: []}
+    assert {r["doc_id"]: r["text"] for r in line_copies.drop_lines(docs, found).collect()} == {0: f"{line}\nshort line\n", 1: None}
     assert line_copies.repeated_lines(empty).count() == 0
