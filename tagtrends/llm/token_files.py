@@ -38,7 +38,6 @@ ROWS_AT_ONCE = 256
 # A pass replaces so many different pairs at most; a pair must occur so often to be worth a rule.
 PASS_RULES = 4096
 LEAST_COUNT = 64
-MOST_PASSES = 5
 
 _SHARD = "part int, shard int, ids long, keys array<long>, ends array<int>, first_rule int, symbols binary, rules binary, lengths binary"
 
@@ -51,9 +50,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
     counts = np.diff(ends, prepend=0)
     owner = np.repeat(np.arange(len(ends)), counts)
     rules, lengths = [np.zeros((0, 2), np.uint32)], np.ones(first_rule, np.int64)
-    for _ in range(MOST_PASSES):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = (symbols[:-1] << 32) | symbols[1:]
         found, often = np.unique(pairs[~last[:-1]], return_counts=True)
         best = np.flatnonzero(often >= LEAST_COUNT)

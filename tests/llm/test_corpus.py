@@ -226,6 +226,14 @@ def test_pair_compression_round_trip():
     assert [len(p) for p in parts] == [0, 1000, 1, 1999] and (np.concatenate(parts) == ids).all()
 
 
+def test_pair_compression_ends_when_no_pair_is_frequent():
+    ids = np.tile(np.arange(256, dtype=np.uint32), 400)
+    symbols, _, rules, lengths = token_files.compress(ids, np.array([len(ids)]), 256)
+    _, often = np.unique(symbols[:-1].astype(np.int64) << 32 | symbols[1:], return_counts=True)
+    assert often.max() < token_files.LEAST_COUNT
+    assert (token_files.expand(symbols.astype(np.int64), *token_files.expansions(rules, lengths, 256)) == ids).all()
+
+
 def test_toxicity_learns_subwords(spark, docs, empty):
     # Made up: label 1 goes with a made-up insult, spelt in changing ways.
     rows = [(i, f"the day was {'snorkwit' if i % 4 == 0 else 'pleasant'}{'s' * (i % 3)} and long number{i % 7}", int(i % 4 == 0)) for i in range(400)]
