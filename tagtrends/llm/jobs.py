@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.llm import byte_pairs, exact_copies, fingerprints, licences, line_copies, mixing, near_copies, token_files, toxicity, url_rules
+from tagtrends.llm import byte_pairs, exact_copies, filter_audit, fingerprints, licences, line_copies, manifests, mixing, near_copies, token_files, toxicity, url_rules
 from tagtrends.sources.tables import read_table
 
 
@@ -76,3 +76,28 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's lines that repeat an earlier line of the corpus, at most one word apart."""
     return line_copies.repeated_lines(read_table(spark, folder, "documents")).drop("row")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle tree over all documents, and whether its proof shows a changed length.
+
+    For one document in seven the check is made with ``n_chars`` raised by one, as if someone had changed it.
+    """
+    docs = read_table(spark, folder, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+
+    def leaf(n_chars: Column) -> Column:
+        return manifests.digest_of(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    leaves = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), F.when(changed, leaf(F.col("n_chars") + 1)).alias("changed"))
+    proved = manifests.manifest(leaves, "lang", "doc_id")
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifests.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        manifests.fold(F.coalesce("changed", "leaf"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every language, what each quality filter removes in each order of the five, good and toxic documents included."""
+    failed = filter_audit.failed_filters(read_table(spark, folder, "documents"), carry=("lang",))
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = failed.join(labels, "doc_id", "left").withColumn("part", F.coalesce("lang", F.lit("")))
+    return filter_audit.audit(rows, "part", good_lost="good", toxic_lost="toxic")
