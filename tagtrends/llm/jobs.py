@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrends.llm import byte_pairs, exact_copies, filter_audit, fingerprints, licences, line_copies, manifests, mixing, near_copies, token_files, toxicity, url_rules
+from tagtrends.llm import byte_pairs, exact_copies, filter_audit, fingerprints, licences, line_copies, manifests, mixing, near_copies, page_texts, token_files, toxicity, url_rules
 from tagtrends.sources.tables import read_table
 
 
@@ -101,3 +101,11 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     rows = failed.join(labels, "doc_id", "left").withColumn("part", F.coalesce("lang", F.lit("")))
     return filter_audit.audit(rows, "part", good_lost="good", toxic_lost="toxic")
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text, found with the wrapper of its host."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    host = F.lower(F.regexp_extract("url", "://([^/?#]*)", 1))
+    texts = page_texts.page_texts(pages, host)
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
