@@ -33,6 +33,14 @@ FEED_DOC_SCHEMA = T.StructType([
         T.StructField("coordinates", T.ArrayType(T.DoubleType()))])),
 ])
 
+# The same with what a table of posts needs besides: author, time of writing, and delete notices.
+FEED_EVENT_SCHEMA = T.StructType([
+    *FEED_DOC_SCHEMA.fields,
+    T.StructField("created_at", T.StringType()),
+    T.StructField("user", T.StructType([T.StructField("id", T.LongType()), T.StructField("screen_name", T.StringType())])),
+    T.StructField("delete", T.StructType([T.StructField("status", T.StructType([T.StructField("id", T.LongType())]))])),
+])
+
 # A post message: one object whose "text" member is the post text.
 POST_MESSAGE_SCHEMA = T.StructType([T.StructField("text", T.StringType())])
 

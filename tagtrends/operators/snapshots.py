@@ -42,7 +42,8 @@ def decode_snapshots(messages: DataFrame, value: str = "value", key: str = "hash
 
     Cut-off, non-object or non-integer payloads give no rows, nor does ``{}``.
     """
-    return messages.select(*keep, F.posexplode(board_column(value)).alias("_pos", key, "frequency")) \
+    boards = messages.select(*keep, board_column(value).alias("_board"))  # parsed before the generator asks for it
+    return boards.select(*keep, F.posexplode("_board").alias("_pos", key, "frequency")) \
         .select(*keep, (F.col("_pos") + 1).cast("bigint").alias("rank"), key, "frequency")
 
 

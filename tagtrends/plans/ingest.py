@@ -26,7 +26,7 @@ from tagtrends.operators import counts, ranking, snapshots, tokens
 from tagtrends.operators.filters import Subscription
 from tagtrends.operators.posts import accepted, parse_posts as parse_lines, reject_counts as count_outcomes
 from tagtrends.session import new_work_dir
-from tagtrends.sources import sinks
+from tagtrends.sources import post_table, sinks
 from tagtrends.sources.tables import feed_lines
 from tagtrends.sources.topics import Topic, read_topic
 
@@ -148,6 +148,17 @@ def trending_end_to_end(spark: SparkSession, folder: str, k: int = TOP_K) -> Dat
     return board
 
 
+def posts_table_from_feed(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Load the feed lines into a lasting table of posts: one row per post, without replays and deleted posts.
+
+    ``table`` names the table's folder; the next load into it adds only what is new.
+    Rejected lines are kept beside it.  By default the table is a new one.
+    """
+    path = table or f"{new_work_dir(spark, 'posts')}/table"
+    post_table.load_feed(feed_lines(spark, folder), path, f"{path}-rejects")
+    return post_table.read_posts(spark, path)
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements over the same tables that state what the jobs above
@@ -161,7 +172,7 @@ _PARSED = """parsed AS (
     CASE WHEN coalesce(try(json_type(line)) = 'OBJECT', false) THEN line END AS doc
   FROM feed_lines),
 fields AS (
-  SELECT line_id, received_at, line, ok,
+  SELECT line_id, received_at, line, ok, doc,
     CAST(doc->>'$.id' AS BIGINT) AS post_id,
     doc->>'$.lang' AS lang,
     CAST(doc->>'$.coordinates.coordinates[0]' AS DOUBLE) AS lon,
@@ -207,3 +218,11 @@ SELECT CAST(row_number() OVER (ORDER BY frequency DESC, hashtag) AS BIGINT) AS r
 FROM totals ORDER BY frequency DESC, hashtag LIMIT 10"""
 
 INGEST_FEED_TEXTS_SQL = f"WITH {_FORWARDED} SELECT line_id, received_at, text FROM forwarded"
+
+POSTS_TABLE_FROM_FEED_SQL = f"""WITH {_PARSED},
+deleted AS (SELECT CAST(doc->>'$.delete.status.id' AS BIGINT) AS post_id FROM classified),
+posts AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at, line_id) AS nth FROM classified
+  WHERE reject_reason IS NULL AND post_id IS NOT NULL)
+SELECT post_id, try_strptime(doc->>'$.created_at', '%a %b %d %H:%M:%S %z %Y') AS created_at, received_at,
+  CAST(doc->>'$.user.id' AS BIGINT) AS user_id, doc->>'$.user.screen_name' AS screen_name, lang, lon, lat, text, full_text
+FROM posts WHERE nth = 1 AND post_id NOT IN (SELECT post_id FROM deleted WHERE post_id IS NOT NULL)"""

@@ -24,6 +24,12 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staging copies only)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -26,6 +26,9 @@ from tagtrends.sources.topics import Topic, kafka_write_options
 
 SNAPSHOT_BLOCK = 1440
 
+# Partitions about to be replaced are written here; readers of the folder skip it.
+_NEXT, _DONE = "_next", "_in_place"
+
 
 def write_posts(messages: DataFrame, topic: Topic) -> None:
     """Append one keyless message per row (only ``value`` travels)."""
@@ -86,6 +89,29 @@ def read_keyed(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("block")
 
 
+def replace_parts(rows: DataFrame, path: str, part: str, *order: str) -> None:
+    """Replace the stored partitions that ``rows`` touches, all or none of them.
+
+    ``rows`` may be computed from the partitions it replaces: it is written aside first.
+    A run that ends while it replaces them leaves that copy, and ``finish_replacing``
+    (call it before reading the folder for the next change) puts it in place.
+    """
+    rows.write.mode("overwrite").parquet(f"{path}/{_NEXT}")
+    finish_replacing(rows.sparkSession, path, part, *order)
+
+
+def finish_replacing(spark: SparkSession, path: str, part: str, *order: str) -> None:
+    """Put partitions in place that an earlier run had written aside; does nothing if there are none.
+
+    A partition is spread over tasks by ``order``, so its size is not bounded by one task.
+    """
+    aside = f"{path}/{_NEXT}"
+    if fs.exists(spark, f"{aside}/_SUCCESS") and not fs.exists(spark, f"{aside}/{_DONE}"):
+        (spark.read.parquet(aside).repartitionByRange(part, *order).sortWithinPartitions(part, *order)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
+        fs.mark(spark, f"{aside}/{_DONE}")
+
+
 def overwrite_batch(df: DataFrame, path: str, batch_col: str = "batch_id") -> None:
     """Write one micro-batch's rows under their batch partition, replacing only that partition.
 

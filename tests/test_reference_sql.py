@@ -44,6 +44,7 @@ CASES = {
     "parse_posts": (ingest.parse_posts, ingest.PARSE_POSTS_SQL),
     "reject_counts": (ingest.reject_counts, ingest.REJECT_COUNTS_SQL),
     "quarantine_rejects": (ingest.quarantine_rejects, ingest.QUARANTINE_REJECTS_SQL),
+    "posts_table_from_feed": (ingest.posts_table_from_feed, ingest.POSTS_TABLE_FROM_FEED_SQL),
     "top_hashtags_from_raw": (ingest.top_hashtags_from_raw, ingest.TOP_HASHTAGS_FROM_RAW_SQL),
     "trending_end_to_end": (ingest.trending_end_to_end, ingest.TRENDING_END_TO_END_SQL),
     "read_topic": (topics.read_topic, topics.READ_TOPIC_SQL),
