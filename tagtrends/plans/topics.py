@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagtrends.config import TOP_K
 from tagtrends.functions import json as J
-from tagtrends.operators import counts, history, snapshots, tokens
+from tagtrends.operators import counts, history, snapshots, stays, tokens
 from tagtrends.operators.posts import decode_posts as decode_messages
 from tagtrends.session import new_work_dir
 from tagtrends.sources import sinks
@@ -98,6 +98,11 @@ def latest_series_per_partition(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.latest_series_per_partition(read_messages(spark, results_topic(folder)))
 
 
+def board_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken stay of a hashtag on the published boards: when it entered, how long it held, how high it rose."""
+    return stays.board_stays(read_messages(spark, results_topic(folder)))
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements over the same tables that state what the jobs above

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tagtrends.config import HASHTAG, MENTION, TOP_K
 from tagtrends.functions.batches import utc_day
-from tagtrends.functions.text import is_tag, resolved_text
-from tagtrends.operators import approx, counts, filters, history, ranking, snapshots, tokens
+from tagtrends.functions.text import is_tag, resolved_text, tags_of
+from tagtrends.operators import approx, counts, filters, history, ranking, related, snapshots, tokens
 from tagtrends.operators.posts import encode_posts as encode_post_messages
 from tagtrends.sources.tables import FLAT_POST_COLUMNS, flat_posts
 
@@ -242,6 +242,22 @@ def approx_top_hashtags(spark: SparkSession, folder: str, k: int = TOP_K) -> Dat
     return approx.approx_top(_tags(_posts(spark, folder)), "hashtag", k)
 
 
+# ---------------------------------------------------------------- hashtags in relation to each other
+
+def related_hashtags(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """For every hashtag, the k hashtags that most often share a post with it."""
+    tagged = tokens.post_tags(_texts(_posts(spark, folder), "post_id"), keep=("post_id",))
+    return related.related_tags(related.shared_posts(tagged), "hashtag", k)
+
+
+def hashtag_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hashtag with its spellings merged: uses, posts, authors, first and last use."""
+    tagged = _posts(spark, folder).select("post_id", "received_at", "user_id", "created_at", tags_of(resolved_text(), HASHTAG).alias("hashtags"))
+    # Of several deliveries of a post, the earliest counts.
+    post = F.min_by(F.struct("user_id", "created_at", "hashtags"), "received_at")
+    return related.catalogue(tagged.groupBy("post_id").agg(post.alias("post")).select("post.*"))
+
+
 # ---------------------------------------------------------------- boards over time
 
 def _history(posts: DataFrame, marker: str, key: str, k: int) -> DataFrame:
@@ -402,3 +418,20 @@ BOARD_AS_OF_SQL = f"""WITH {_TAGS}, totals AS (
   WHERE received_at < TIMESTAMPTZ '2026-03-09 00:00:00+00' GROUP BY token)
 SELECT CAST(row_number() OVER (ORDER BY frequency DESC, hashtag) AS BIGINT) AS rank, hashtag, frequency
 FROM totals ORDER BY frequency DESC, hashtag LIMIT 10"""
+
+RELATED_HASHTAGS_SQL = f"""WITH {_TAGS}, held AS (SELECT DISTINCT post_id, received_at, token FROM tags),
+pairs AS (SELECT a.token AS hashtag, b.token AS related, count(DISTINCT a.post_id) AS posts
+  FROM held a JOIN held b ON a.post_id = b.post_id AND a.received_at = b.received_at AND a.token != b.token GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY hashtag ORDER BY posts DESC, related) AS rank FROM pairs)
+SELECT hashtag, rank, related, posts FROM ranked WHERE rank <= 10"""
+
+HASHTAG_CATALOGUE_SQL = r"""WITH posts AS (
+  SELECT post_id, any_value(user_id) AS user_id, any_value(created_at) AS created_at, any_value(coalesce(full_text, text)) AS t
+  FROM (SELECT *, rank() OVER (PARTITION BY post_id ORDER BY received_at) AS nth FROM flat_posts) WHERE nth = 1 GROUP BY post_id),
+pieces AS (SELECT post_id, user_id, created_at, unnest(string_split(t, ' ')) AS tag FROM posts WHERE t IS NOT NULL),
+uses AS (SELECT *, lower(regexp_replace(ltrim(tag, '#'), '[^\P{P}_]+$', '')) AS topic
+  FROM pieces WHERE starts_with(tag, '#') AND length(tag) > 2),
+spellings AS (SELECT topic, tag, row_number() OVER (PARTITION BY topic ORDER BY count(*) DESC, tag) AS nth FROM uses GROUP BY topic, tag)
+SELECT u.topic, any_value(s.tag) AS spelling, count(*) AS occurrences, count(DISTINCT post_id) AS posts, count(DISTINCT user_id) AS authors,
+  min(created_at) AS first_used, max(created_at) AS last_used
+FROM uses u JOIN spellings s ON u.topic = s.topic AND s.nth = 1 WHERE u.topic != '' GROUP BY u.topic"""

@@ -39,6 +39,8 @@ CASES = {
     "batch_top_hashtags": (trending.batch_top_hashtags, trending.BATCH_TOP_HASHTAGS_SQL),
     "rising_hashtags": (trending.rising_hashtags, trending.RISING_HASHTAGS_SQL),
     "trending_by_location": (trending.trending_by_location, trending.TRENDING_BY_LOCATION_SQL),
+    "related_hashtags": (trending.related_hashtags, trending.RELATED_HASHTAGS_SQL),
+    "hashtag_catalogue": (trending.hashtag_catalogue, trending.HASHTAG_CATALOGUE_SQL),
     "board_as_of": (trending.board_as_of, trending.BOARD_AS_OF_SQL),
     "read_raw_posts": (ingest.read_raw_posts, ingest.READ_RAW_POSTS_SQL),
     "parse_posts": (ingest.parse_posts, ingest.PARSE_POSTS_SQL),
