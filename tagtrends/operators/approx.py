@@ -1,47 +1,30 @@
 """Bounded-memory sketches: distinct-tag estimate and heavy-hitter top-k.
 
-Distinct tags use Spark's HyperLogLog++ (``approx_count_distinct``).
-
-The approximate top-k uses Misra-Gries summaries, which are mergeable
-(Agarwal et al., "Mergeable Summaries", PODS 2012).  A summary keeps at most
-``capacity`` counters; when it overflows, the (capacity+1)-th largest counter
-value is subtracted from every counter and added to the summary's
-``decrement``.  A tag's counter undercounts its true total by at most the
-summed decrement D, and D <= N / (capacity + 1) for N occurrences.  Reporting
-``counter + D`` therefore gives f <= estimate <= f + N / (capacity + 1); with
-capacity >= 1/epsilon every tag whose total exceeds the 10th true total by
-more than epsilon*N is reported.
-
-Each Spark task builds the summary of its own partition over Arrow batches
-(``mapInPandas``), so no task holds more than ``capacity`` counters plus one
-batch; summaries are merged with an ordinary grouped sum.
+Distinct tags use Spark's HyperLogLog++ (``approx_count_distinct``).  The approximate
+top-k uses Spark's frequent-items sketches (``approx_top_k``), which tasks build over
+their own rows and which merge into one.  A sketch with room for m counters overstates
+a total by at most 3.5 / m of all occurrences and never understates it.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tagtrends.config import TOP_K
 from tagtrends.operators.ranking import top_k
 
-# The pandas functions of this module run in Python workers; sending them by
-# value means the workers need pandas and numpy but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DEFAULT_EPSILON = 0.001
 
 
-def capacity_for(epsilon: float) -> int:
-    """Counters needed so that the error stays below epsilon * N (twice the minimum)."""
-    return 2 * math.ceil(1.0 / epsilon)
+def items_for(epsilon: float) -> int:
+    """Tags a sketch has to track so that no total is overstated by more than epsilon of all occurrences.
+
+    Spark gives a sketch at least 4/3 as many counters as items, rounded up to a power of two.
+    """
+    return math.ceil(0.75 * 3.5 / epsilon)
 
 
 def approx_distinct(tags: DataFrame, key: str = "hashtag", rsd: float = 0.01) -> DataFrame:
@@ -49,70 +32,23 @@ def approx_distinct(tags: DataFrame, key: str = "hashtag", rsd: float = 0.01) ->
     return tags.agg(F.approx_count_distinct(key, rsd).cast("double").alias("estimate"))
 
 
-def _summary_schema(key: str) -> T.StructType:
-    return T.StructType([T.StructField(key, T.StringType()), T.StructField("counter", T.LongType()),
-                         T.StructField("decrement", T.LongType())])
-
-
-def shrink(counters: pd.Series, capacity: int) -> tuple[pd.Series, int]:
-    """Cut a counter series to at most ``capacity`` entries; returns (counters, decrement)."""
-    if len(counters) <= capacity:
-        return counters, 0
-    v = int(counters.nlargest(capacity + 1).iloc[-1])
-    kept = counters[counters > v] - v
-    return kept, v
-
+def sketch_of(key: str, epsilon: float = DEFAULT_EPSILON) -> Column:
+    """Aggregate: a mergeable sketch of the most frequent values of ``key``."""
+    return F.expr(f"approx_top_k_accumulate(`{key}`, {items_for(epsilon)})")
 
-def _partition_summaries(key: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        decrement = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf[key].value_counts(dropna=True).astype("int64")
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            counters, v = shrink(counters, capacity)
-            decrement += v
-        out = pd.DataFrame({key: counters.index.astype(object), "counter": counters.values.astype("int64"),
-                            "decrement": 0})
-        # One extra row carries the partition's decrement.
-        out = pd.concat([out, pd.DataFrame({key: [None], "counter": [0], "decrement": [decrement]})],
-                        ignore_index=True)
-        yield out.astype({"counter": "int64", "decrement": "int64"})
-    return run
 
+def merged_sketch(sketch: str, epsilon: float = DEFAULT_EPSILON) -> Column:
+    """Aggregate: one sketch for all that the column holds."""
+    return F.expr(f"approx_top_k_combine(`{sketch}`, {items_for(epsilon)})")
 
-def misra_gries(tags: DataFrame, key: str = "hashtag", capacity: int = capacity_for(DEFAULT_EPSILON)) -> DataFrame:
-    """Per-partition summaries: rows ``key, counter, decrement`` (decrement rows have null key)."""
-    return tags.select(key).mapInPandas(_partition_summaries(key, capacity), _summary_schema(key))
 
-
-def merge_summaries(summaries: DataFrame, key: str = "hashtag") -> DataFrame:
-    """Merged counters ``key, c`` plus one row with null key whose ``d`` is the total decrement."""
-    return summaries.groupBy(key).agg(F.sum("counter").alias("c"), F.sum("decrement").alias("d"))
+def top_of_sketch(sketches: DataFrame, sketch: str, key: str = "hashtag", k: int = TOP_K) -> DataFrame:
+    """The k most frequent values of a sketch: ``rank, key, frequency``."""
+    best = sketches.select(F.expr(f"inline(approx_top_k_estimate(`{sketch}`, {k}))").alias(key, "frequency"))
+    return top_k(best, key, k)
 
 
 def approx_top(tags: DataFrame, key: str = "hashtag", k: int = TOP_K,
                epsilon: float = DEFAULT_EPSILON) -> DataFrame:
     """Top k by estimated frequency: ``rank, key, frequency`` with f <= e <= f + epsilon*N."""
-    merged = merge_summaries(misra_gries(tags, key, capacity_for(epsilon)), key)
-    return top_from_merged(merged, key, k)
-
-
-def top_from_merged(merged: DataFrame, key: str = "hashtag", k: int = TOP_K) -> DataFrame:
-    """Rank merged counters; every estimate is its counter plus the total decrement.
-
-    The decrement is the same for every tag, so the order by counter is the
-    order by estimate: the top k counters are taken first (a distributed
-    ``TakeOrderedAndProject``), then the single decrement row is added and the
-    offset is applied in a window over at most k + 1 rows.
-    """
-    best = (merged.where(F.col(key).isNotNull())
-            .orderBy(F.col("c").desc(), F.col(key).asc()).limit(k)
-            .select(key, "c", F.lit(0).cast("bigint").alias("d")))
-    dec = merged.where(F.col(key).isNull()).select(key, F.lit(0).cast("bigint").alias("c"), "d")
-    both = best.unionByName(dec)
-    est = both.select(key, (F.col("c") + F.sum("d").over(Window.partitionBy())).cast("bigint")
-                      .alias("frequency")).where(F.col(key).isNotNull())
-    return top_k(est, key, k)
+    return top_of_sketch(tags.agg(sketch_of(key, epsilon).alias("sketch")), "sketch", key, k)

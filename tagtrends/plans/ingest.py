@@ -41,14 +41,15 @@ def forward_predicate(text: Column, subscription: Subscription = Subscription())
     return marker if sub is None else sub & marker
 
 
-def classify(lines: DataFrame, subscription: Subscription = Subscription()) -> DataFrame:
-    """Each feed line's outcome in one row: forwarded message, rejected line, or dropped."""
-    parsed = parse_lines(lines, keep=("line_id", "received_at", "line"))
+def classify(lines: DataFrame, subscription: Subscription = Subscription(),
+             keep: tuple[str, ...] = ("line_id", "received_at")) -> DataFrame:
+    """Each feed line's outcome in one row with the ``keep`` columns: forwarded message, rejected line, or dropped."""
+    parsed = parse_lines(lines, keep=(*keep, "line"))
     text = F.col("resolved_text")
     outcome = (F.when(F.col("reject_reason").isNotNull(), F.lit(REJECTED))
                .when(forward_predicate(text, subscription), F.lit(FORWARDED)))
     return parsed.select(
-        "line_id", "received_at",
+        *keep,
         F.when(outcome == FORWARDED, text).alias("text"),
         F.when(outcome == FORWARDED, J.encode_text_message(text)).alias("value"),
         F.when(outcome == REJECTED, F.col("line")).alias("line"),

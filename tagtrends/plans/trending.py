@@ -238,7 +238,7 @@ def board_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_A
 
 
 def approx_top_hashtags(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
-    """Top hashtags from mergeable Misra-Gries summaries (error <= 0.001 x occurrences)."""
+    """Top hashtags from a mergeable sketch of bounded size (error <= 0.001 x occurrences)."""
     return approx.approx_top(_tags(_posts(spark, folder)), "hashtag", k)
 
 

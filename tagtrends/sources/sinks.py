@@ -67,19 +67,19 @@ def write_keyed(rows: DataFrame, path: str, batch_col: str = "batch_id") -> None
 def write_snapshots(snapshots: DataFrame, topic: Topic, batch_col: str = "batch_id") -> None:
     """Publish ``batch_id, value`` snapshots, replacing earlier ones of the same batch."""
     if topic.is_kafka:
-        (for_partition_zero(snapshots, batch_col)
+        (in_batch_order(snapshots, topic.partition, batch_col)
          .write.format("kafka").options(**kafka_write_options(topic)).save())
     else:
         write_keyed(snapshots.select(batch_col, "value"), topic.path, batch_col)
 
 
-def for_partition_zero(snapshots: DataFrame, batch_col: str = "batch_id") -> DataFrame:
-    """Snapshots as messages of partition 0 in batch order, where readers look for the latest board.
+def in_batch_order(snapshots: DataFrame, partition: int = 0, batch_col: str = "batch_id") -> DataFrame:
+    """Snapshots as messages of one partition in batch order, where readers look for the latest board.
 
     A snapshot is a board of k entries, so one task can send them in order.
     """
     return (snapshots.repartition(1).sortWithinPartitions(batch_col)
-            .select(F.lit(0).alias("partition"), F.col("value").cast("binary").alias("value")))
+            .select(F.lit(partition).alias("partition"), F.col("value").cast("binary").alias("value")))
 
 
 def read_keyed(spark, path: str) -> DataFrame:
@@ -112,14 +112,14 @@ def finish_replacing(spark: SparkSession, path: str, part: str, *order: str) ->
         fs.mark(spark, f"{aside}/{_DONE}")
 
 
-def overwrite_batch(df: DataFrame, path: str, batch_col: str = "batch_id") -> None:
-    """Write one micro-batch's rows under their batch partition, replacing only that partition.
+def overwrite_batch(df: DataFrame, path: str, *parts: str) -> None:
+    """Write one micro-batch's rows under their partition (``batch_id`` by default), replacing only that partition.
 
     Streaming outputs write once per micro-batch; a retried micro-batch
     replaces what its earlier attempt wrote.
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch_col).parquet(path))
+     .partitionBy(*(parts or ("batch_id",))).parquet(path))
 
 
 def append_rows(df: DataFrame, path: str) -> None:

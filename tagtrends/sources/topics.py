@@ -12,7 +12,7 @@ A feed folder holds landed feed lines (``line_id, received_at, line``).
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,17 +34,25 @@ FEED_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class Topic:
-    """Where a topic lives: a Parquet folder (``path``) or Kafka (``servers`` + ``topic``)."""
+    """Where a topic lives: a Parquet folder (``path``) or Kafka (``servers`` + ``topic``).
+
+    ``partition`` is the Kafka partition that boards are written to.
+    """
 
     path: str | None = None
     servers: str | None = None
     topic: str | None = None
     options: dict[str, str] = field(default_factory=dict)
+    partition: int = 0
 
     @property
     def is_kafka(self) -> bool:
         return self.servers is not None
 
+    def for_board(self, name: str, place: int) -> Topic:
+        """Where one of several boards goes: a Kafka partition or a folder of its own."""
+        return replace(self, partition=place) if self.is_kafka else replace(self, path=f"{self.path}/{name}")
+
 
 def kafka_read_options(topic: Topic, partitions: list[int] | None = None,
                        starting: str = "earliest") -> dict[str, str]:

@@ -12,11 +12,12 @@ job's result as a batch DataFrame read back from its output.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtrends.config import HASHTAG, MENTION, TOP_K
 from tagtrends.functions.text import resolved_text
@@ -26,8 +27,8 @@ from tagtrends.operators.posts import decode_posts
 from tagtrends.plans.ingest import FORWARDED, REJECTED, classify
 from tagtrends.sources import fs, sinks
 from tagtrends.sources.tables import FLAT_POST_COLUMNS
-from tagtrends.sources.topics import FEED_SCHEMA, Topic, read_landed, read_topic
-from tagtrends.streaming.boards import BoardPublisher, final_board, snapshot_of, with_checkpoint
+from tagtrends.sources.topics import FEED_SCHEMA, Topic, read_feed_text, read_landed, read_topic
+from tagtrends.streaming.boards import BoardPublisher, final_board, latest_before, snapshot_of, with_checkpoint
 
 # Tag kinds a trending stream can follow: marker and output column.
 KINDS = {"hashtag": HASHTAG, "mention": MENTION}
@@ -47,7 +48,8 @@ class StreamPaths:
         return f"{self.work_dir}/{name}"
 
 
-def _trigger(writer, available_now: bool, processing_time: str | None):
+def set_trigger(writer: DataStreamWriter, available_now: bool, processing_time: str | None) -> DataStreamWriter:
+    """Process what is there and end, or start a micro-batch every ``processing_time`` until stopped."""
     if available_now:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=processing_time or "0 seconds")
@@ -84,7 +86,7 @@ def start_board_stream(tags: DataFrame, paths: StreamPaths, key: str = "hashtag"
     totals = tags.groupBy(key).agg(F.count(F.lit(1)).alias("frequency"))
     publisher = BoardPublisher(paths.out("boards"), key, k, results, on_error)
     writer = with_checkpoint(totals.writeStream.outputMode("update").foreachBatch(publisher), paths.checkpoint)
-    return _trigger(writer, available_now, processing_time).start()
+    return set_trigger(writer, available_now, processing_time).start()
 
 
 def run_trending_stream(spark: SparkSession, source: Topic, work_dir: str, kind: str = "hashtag",
@@ -127,8 +129,8 @@ def run_running_counts(spark: SparkSession, source: Topic, work_dir: str, kind:
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running totals per tag, emitted after each micro-batch; returns the final totals.
 
-    Each micro-batch writes its changed totals under its batch id; totals only
-    grow, so a tag's current total is its largest emitted value.
+    Each micro-batch writes its changed totals under its batch id.  The final totals come
+    from the stream's state, so none of the totals written earlier are read again.
     """
     paths = StreamPaths(work_dir)
     tags = stream_tags(message_texts(spark, source, max_files_per_trigger), kind)
@@ -136,13 +138,15 @@ def run_running_counts(spark: SparkSession, source: Topic, work_dir: str, kind:
     q = (totals.writeStream.outputMode("update").foreachBatch(_AppendChanged(paths.out("totals")))
          .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     _run(q)
-    return current_totals(spark, paths.out("totals"), kind)
+    return current_totals(spark, paths, kind)
 
 
-def current_totals(spark: SparkSession, path: str, key: str = "hashtag") -> DataFrame:
-    if not fs.has_data(spark, path):
+def current_totals(spark: SparkSession, paths: StreamPaths, key: str = "hashtag") -> DataFrame:
+    """The running totals in a stream's state: ``key, frequency``; nothing before its first micro-batch."""
+    if not fs.has_data(spark, f"{paths.checkpoint}/commits"):
         return spark.createDataFrame([], f"{key} string, frequency bigint")
-    return spark.read.parquet(path).groupBy(key).agg(F.max("frequency").cast("bigint").alias("frequency"))
+    state = spark.read.format("statestore").load(paths.checkpoint)
+    return state.select(F.col(f"key.{key}").alias(key), F.col("value.count").cast("bigint").alias("frequency"))
 
 
 class _BatchCounts:
@@ -202,15 +206,18 @@ class _IngestBatch:
     during it rather than counted again.
     """
 
-    def __init__(self, paths: StreamPaths, every: int, posts: Topic | None, subscription: Subscription):
-        self.paths, self.every, self.posts, self.subscription = paths, every, posts, subscription
+    def __init__(self, paths: StreamPaths, every: int, posts: Topic | None, subscription: Subscription,
+                 keep: tuple[str, ...] = ("line_id", "received_at")):
+        self.paths, self.every, self.subscription, self.keep = paths, every, subscription, keep
+        self.posts = posts or Topic(path=paths.out("posts"))
+        self._id: str | None = None
         self._running: dict[int, int] = {}
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
         outcomes = self.paths.out("outcomes")
         seen = Observation(f"ingest_{batch_id}")
-        classified = classify(lines, self.subscription).withColumn("batch_id", F.lit(batch_id).cast("bigint")).observe(
+        classified = classify(lines, self.subscription, self.keep).withColumn("batch_id", F.lit(batch_id).cast("bigint")).observe(
             seen, F.count(F.when(F.col("outcome") == FORWARDED, 1)).alias("forwarded"))
         classified.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("outcome", "batch_id").parquet(outcomes)
@@ -219,14 +226,20 @@ class _IngestBatch:
             # Only this batch's folder is listed and read, however long the stream has run.
             fwd = (spark.read.schema("value binary").parquet(f"{outcomes}/outcome={FORWARDED}/batch_id={batch_id}")
                    .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-            if self.posts is not None and self.posts.is_kafka:
+            if self.posts.is_kafka:
                 sinks.write_posts(fwd, self.posts)
-            elif self.posts is not None:
-                sinks.overwrite_batch(fwd.select("value", "batch_id"), self.posts.path)
             else:
-                sinks.overwrite_batch(fwd.select("value", "batch_id"), self.paths.out("posts"))
+                # Several jobs can append to one folder; a retry replaces only what this job wrote for the batch.
+                own = fwd.select("value", F.lit(self._job(spark)).alias("job"), "batch_id")
+                sinks.overwrite_batch(own, self.posts.path, "job", "batch_id")
         self._progress(spark, n, batch_id)
 
+    def _job(self, spark: SparkSession) -> str:
+        """The id that Spark gave the stream when its checkpoint was new."""
+        if self._id is None:
+            self._id = json.loads(spark.read.text(f"{self.paths.checkpoint}/metadata").first()[0])["id"]
+        return self._id
+
     def _progress(self, spark: SparkSession, n: int, batch_id: int) -> None:
         counts_path, marks_path = self.paths.out("forward_counts"), self.paths.out("progress")
         before = self._count_before(spark, counts_path, batch_id)
@@ -261,7 +274,22 @@ def start_ingest_stream(spark: SparkSession, source: str, work_dir: str, every:
     lines = read_landed(spark, source, FEED_SCHEMA, streaming=True, max_files_per_trigger=max_files_per_trigger)
     writer = (lines.writeStream.foreachBatch(_IngestBatch(paths, every, posts, subscription))
               .option("checkpointLocation", paths.checkpoint))
-    return _trigger(writer, available_now, processing_time).start()
+    return set_trigger(writer, available_now, processing_time).start()
+
+
+def start_text_ingest(spark: SparkSession, source: str, work_dir: str, subscription: Subscription, every: int = 100,
+                      posts: Topic | None = None, max_files_per_trigger: int | None = None,
+                      available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Ingest landed text files of JSON lines; unless ``available_now``, it runs until its query is stopped.
+
+    Lines carry nothing but their text: every line that matches the subscription and
+    holds '#' becomes a message, repeated lines each time.  Outputs are as those of
+    ``start_ingest_stream``.
+    """
+    paths = StreamPaths(work_dir)
+    lines = read_feed_text(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger).select(F.col("value").alias("line"))
+    writer = with_checkpoint(lines.writeStream.foreachBatch(_IngestBatch(paths, every, posts, subscription, keep=())), paths.checkpoint)
+    return set_trigger(writer, available_now, processing_time).start()
 
 
 def run_ingest_stream(spark: SparkSession, source: str, work_dir: str, every: int = 100,
@@ -274,7 +302,10 @@ def run_ingest_stream(spark: SparkSession, source: str, work_dir: str, every: in
 
 
 def ingest_outputs(spark: SparkSession, work_dir: str) -> dict[str, DataFrame]:
-    """What an ingest stream wrote so far: forwarded rows, posts, quarantine, progress."""
+    """What an ingest stream wrote so far: forwarded rows, posts, quarantine, progress.
+
+    Text files have no ``line_id`` and ``received_at``.
+    """
     paths = StreamPaths(work_dir)
     schemas = {
         "forwarded": "line_id bigint, received_at timestamp, text string, value binary",
@@ -292,10 +323,10 @@ def ingest_outputs(spark: SparkSession, work_dir: str) -> dict[str, DataFrame]:
         df = spark.read.parquet(path) if fs.has_data(spark, path) else None
         if df is not None and outcome is not None:
             df = df.where(F.col("outcome") == outcome) if "outcome" in df.columns else None
-        if df is None or not set(cols) <= set(df.columns):
+        if df is None:
             out[name] = spark.createDataFrame([], schema)
         else:
-            out[name] = df.select(*cols)
+            out[name] = df.select(*(c for c in cols if c in df.columns))
     return out
 
 
@@ -348,72 +379,35 @@ def run_latest_series_stream(spark: SparkSession, source: Topic, work_dir: str,
 # ---------------------------------------------------------------- bounded-state approximate board
 
 class _SketchBatch:
-    """Merge a micro-batch into a Misra-Gries summary of bounded size and publish its top k.
+    """Merge a micro-batch into a sketch of bounded size and publish its top k.
 
-    The summary holds at most ``capacity`` counters plus the total decrement.
-    The latest summaries are kept on the driver (bounded by ``capacity``) and
-    stored under their batch id, so a restart resumes from the stored one and a
-    retried batch starts again from the summary of the batch before it.
+    The sketch after each micro-batch is stored under its batch id, so a restart resumes
+    from the stored one and a retried batch starts again from the sketch before it.
     """
 
-    def __init__(self, paths: StreamPaths, key: str, k: int, capacity: int):
-        self.paths, self.key, self.k, self.capacity = paths, key, k, capacity
-        self._recent: dict[int, tuple[list[tuple[str, int]], int]] = {}
-
-    def _previous(self, spark: SparkSession, batch_id: int) -> tuple[list[tuple[str, int]], int] | None:
-        earlier = [b for b in self._recent if b < batch_id]
-        if earlier:
-            return self._recent[max(earlier)]
-        path = self.paths.out("summary")
-        if not fs.has_data(spark, path):
-            return None
-        stored = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-        last = stored.agg(F.max("batch_id").alias("b")).first()["b"]
-        if last is None:
-            return None
-        rows = stored.where(F.col("batch_id") == last).collect()
-        counters = [(r[self.key], int(r["counter"])) for r in rows if r[self.key] is not None]
-        return counters, sum(int(r["decrement"]) for r in rows)
+    def __init__(self, paths: StreamPaths, key: str, k: int, epsilon: float):
+        self.paths, self.key, self.k, self.epsilon = paths, key, k, epsilon
 
     def __call__(self, tags: DataFrame, batch_id: int) -> None:
-        spark = tags.sparkSession
-        schema = f"{self.key} string, counter bigint, decrement bigint"
-        parts = approx.misra_gries(tags, self.key, self.capacity)
-        prev = self._previous(spark, batch_id)
-        if prev is not None:
-            counters, dec = prev
-            parts = parts.unionByName(spark.createDataFrame(
-                [(t, c, 0) for t, c in counters] + [(None, 0, dec)], schema))
-        merged = approx.merge_summaries(parts, self.key)
-        # The decrement row and the capacity+1 largest counters: a bounded collect.
-        top = merged.orderBy(F.col(self.key).isNull().desc(), F.col("c").desc(), F.col(self.key).asc()) \
-            .limit(self.capacity + 2).collect()
-        dec = sum(int(r["d"] or 0) for r in top if r[self.key] is None)
-        counters = [(r[self.key], int(r["c"])) for r in top if r[self.key] is not None]
-        cut = counters[self.capacity][1] if len(counters) > self.capacity else 0
-        kept = [(t, c - cut) for t, c in counters if c > cut]
-        total_dec = dec + cut
-        self._recent = {b: v for b, v in self._recent.items() if b < batch_id}
-        self._recent[batch_id] = (kept, total_dec)
-        while len(self._recent) > 2:
-            self._recent.pop(min(self._recent))
-        state = spark.createDataFrame([(t, c, 0) for t, c in kept] + [(None, 0, total_dec)], schema)
-        sinks.overwrite_batch(state.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                              self.paths.out("summary"))
-        best = sorted(kept, key=lambda tc: (-tc[1], tc[0]))[:self.k]
-        if not best:
-            return
-        snap = snapshot_of(spark, batch_id, [(t, c + total_dec) for t, c in best])
-        sinks.overwrite_batch(snap, self.paths.out("boards"))
+        spark, path = tags.sparkSession, self.paths.out("sketches")
+        sketches = tags.agg(approx.sketch_of(self.key, self.epsilon).alias("sketch"))
+        before = latest_before(spark, path, batch_id)
+        if before is not None:
+            sketches = sketches.unionByName(before.select("sketch"))
+        merged = sketches.agg(approx.merged_sketch("sketch", self.epsilon).alias("sketch"))
+        sinks.overwrite_batch(merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path)
+        best = approx.top_of_sketch(spark.read.parquet(f"{path}/batch_id={batch_id}"), "sketch", self.key, self.k).orderBy("rank").collect()
+        if best:
+            sinks.overwrite_batch(snapshot_of(spark, batch_id, [(r[self.key], r["frequency"]) for r in best]), self.paths.out("boards"))
 
 
 def run_approx_trending_stream(spark: SparkSession, source: Topic, work_dir: str, k: int = TOP_K,
                                epsilon: float = approx.DEFAULT_EPSILON,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running top k with state bounded by 2/epsilon counters; final board."""
+    """Running top k with a sketch of bounded size as its only state; final board."""
     paths = StreamPaths(work_dir)
     tags = stream_tags(message_texts(spark, source, max_files_per_trigger), "hashtag")
-    q = (tags.writeStream.foreachBatch(_SketchBatch(paths, "hashtag", k, approx.capacity_for(epsilon)))
+    q = (tags.writeStream.foreachBatch(_SketchBatch(paths, "hashtag", k, epsilon))
          .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
     _run(q)
     return final_board(spark, paths.out("boards"), "hashtag")

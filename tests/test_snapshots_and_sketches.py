@@ -61,11 +61,13 @@ def test_approx_top_meets_its_error_bound(spark):
     assert freqs == sorted(freqs, key=lambda x: (-x[0], x[1]))
 
 
-def test_misra_gries_summaries_stay_bounded(spark):
-    df = spark.createDataFrame([(f"#u{i}",) for i in range(5000)], "hashtag string").repartition(2)
-    summaries = approx.misra_gries(df, "hashtag", capacity=50)
-    per_part = summaries.where(F.col("hashtag").isNotNull()).groupBy(F.spark_partition_id()).count().collect()
-    assert all(r["count"] <= 50 for r in per_part)
+def test_sketches_stay_bounded_and_merge(spark):
+    df = spark.createDataFrame([(f"#u{i}",) for i in range(40000)] + [("#often",)] * 4000, "hashtag string").repartition(2)
+    parts = [df.where(F.col("hashtag").endswith("1") == odd).agg(approx.sketch_of("hashtag", 0.1).alias("s")) for odd in (True, False)]
+    merged = parts[0].unionByName(parts[1]).agg(approx.merged_sketch("s", 0.1).alias("s"))
+    assert merged.select(F.length("s.sketch")).first()[0] < 5000
+    (best,) = approx.top_of_sketch(merged, "s", k=1).collect()
+    assert best.hashtag == "#often" and 4000 <= best.frequency <= 4000 + 0.1 * 44000
 
 
 def test_approx_distinct_within_five_percent(spark):

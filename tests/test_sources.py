@@ -82,7 +82,7 @@ def test_kafka_starting_offsets():
 
 def test_snapshots_go_to_partition_zero_in_batch_order(spark):
     rows = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "batch_id bigint, value string")
-    assert [(r["partition"], bytes(r["value"])) for r in sinks.for_partition_zero(rows).collect()] == [(0, b"a"), (0, b"b"), (0, b"c")]
+    assert [(r["partition"], bytes(r["value"])) for r in sinks.in_batch_order(rows).collect()] == [(0, b"a"), (0, b"b"), (0, b"c")]
 
 
 def test_a_folder_without_snapshots_reads_as_empty(spark, tmp_path):
