@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtrends.llm.store import keep_rows, row_in_table, stored
+from tagtrends.llm.store import drop_rows, row_in_table, stored
 
 BLOCK_BYTES = 16384
 
@@ -67,7 +67,7 @@ def exact_groups(docs: DataFrame, text: str = "text", order: str = "doc_id", car
 
 def drop_exact_copies(docs: DataFrame, text: str = "text", order: str = "doc_id") -> DataFrame:
     """The table with one row of each group of identical texts: the one with the largest ``order``."""
-    return keep_rows(docs, exact_groups(docs, text, order).where("kept"))
+    return drop_rows(docs, stored(exact_groups(docs, text, order).where("not kept").select("row"), "dropped"))
 
 
 def _names(merged: DataFrame) -> DataFrame:

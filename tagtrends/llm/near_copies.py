@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrends.llm.components import components
-from tagtrends.llm.store import keep_rows, row_in_table, stored
+from tagtrends.llm.store import drop_rows, maybe_among, row_in_table, stored
 from tagtrends.llm.words import WordHasher, mixed, text_blocks
 
 # The share of hash space looked at first, in 1024ths, and hashes that one task compares.
@@ -59,7 +59,9 @@ def near_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     far = sent.where("part >= 0").repartition(parts, "part").mapInArrow(_count_shared, "id long, shared int")
     shared = near.unionByName(far).groupBy("id").agg(F.sum("shared").alias("shared"))
     likely = classes.join(shared, classes["one"] == shared["id"], "left").where("looked - coalesce(shared, 0) <= n div 5").select(F.col("first").alias("row"))
-    sets = stored(texts.select("row", "text").join(stored(likely, "likely"), "row").mapInArrow(_sets, "id long, n int, hashes binary"), "sets")
+    likely = stored(likely, "likely")
+    read = maybe_among(texts.select("row", "text"), likely).where("maybe").select("row", "text")
+    sets = stored(read.join(likely, "row").mapInArrow(_sets, "id long, n int, hashes binary"), "sets")
 
     parts = max(1, (sets.agg(F.sum("n")).first()[0] or 0) // TASK_HASHES + 1)
     columns = (sets.mapInArrow(lambda b: _scatter(b, parts), "part int, hashes binary, ids binary, sizes binary").repartition(parts, "part")
@@ -85,10 +87,9 @@ def near_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
 
 def drop_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The table with one row of each component, one with its smallest key; rows without words all stay."""
-    groups = near_groups(docs, text, key)
-    alone = groups.where("n_shingles = 0").select("row")
-    first = groups.where("n_shingles > 0").groupBy("component").agg(F.min(F.struct(F.col(key).isNull(), F.col(key), "row"))["row"].alias("row")).select("row")
-    return keep_rows(docs, alone.unionByName(first))
+    groups = stored(near_groups(docs, text, key).where("n_shingles > 0"), "groups")
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col(key).isNull(), F.col(key), "row"))["row"].alias("row")).select("row")
+    return drop_rows(docs, stored(groups.join(first, "row", "left_anti").select("row"), "dropped"))
 
 
 def _multiply(clusters: DataFrame, hubs: DataFrame, sets: DataFrame) -> DataFrame:
