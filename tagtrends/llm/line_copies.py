@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrends.llm.near_copies import TASK_HASHES, _by_part, _gathered, _runs
-from tagtrends.llm.store import row_in_table, row_number_in_scan, stored
+from tagtrends.llm.store import maybe_among, row_in_table, stored
 from tagtrends.llm.words import BASE, WordHasher, mixed, text_blocks
 
 # Lines of so many words and more may differ by a word; shorter ones repeat only equal lines.
 LEAST_WORDS_EDITED = 10
 
+# A line's place in the table.
+PLACE = "struct<row: bigint, at: int>"
+
 _STEP = np.uint64(BASE)
 _BACK = np.uint64(pow(BASE, -1, 2**64))
 
@@ -34,24 +37,25 @@ _BACK = np.uint64(pow(BASE, -1, 2**64))
 def repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``row, key, n_lines, repeated`` for every row of a stored table.
 
-    ``repeated`` lists the lines (from 0) for which an earlier line of the table, in
-    scan order, is equal or, from ``LEAST_WORDS_EDITED`` words on, one word away.
+    ``repeated`` lists the lines (from 0) for which an earlier line of the table, by
+    file path and place in the file, is equal or, from ``LEAST_WORDS_EDITED`` words on, one word away.
     Case of A-Z and white space do not count.  Lines without words are left
     alone.  Null and empty texts have one line.
     """
     texts = docs.select(row_in_table(docs).alias("row"), docs[f"`{key}`"].alias("key"), F.coalesce(docs[f"`{text}`"], F.lit("")).alias("text"))
     schema = "row long, at int, n int, line long, halves array<long>"
-    lines = stored(texts.select("row", "text").mapInArrow(_lines, schema).withColumn("place", row_number_in_scan()), "lines")
-    firsts = stored(lines.groupBy("line", "n").agg(F.min(F.struct("place", "row", "at", "halves")).alias("first"), F.count("*").alias("times"))
+    lines = stored(texts.select("row", "text").mapInArrow(_lines, schema).withColumn("place", F.struct("row", "at")), "lines")
+    firsts = stored(lines.groupBy("line", "n").agg(F.min(F.struct("place", "halves")).alias("first"), F.count("*").alias("times"))
                     .select("line", "n", "times", "first.*"), "firsts")
-    halves = firsts.where(f"n >= {LEAST_WORDS_EDITED - 1}").select("place", "row", "at", F.explode("halves").alias("half"))
+    halves = firsts.where(f"n >= {LEAST_WORDS_EDITED - 1}").select("place", F.explode("halves").alias("half"))
     common = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    likely = halves.join(common, "half").select("row", "at", "place").distinct().groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "place"))).alias("chosen"))
+    likely = halves.join(common, "half").select("place.row", "place.at").distinct().groupBy("row").agg(F.sort_array(F.collect_list("at")).alias("chosen"))
     likely = stored(likely, "likely")
     words = likely.agg(F.sum(F.size("chosen"))).first()[0] or 0
     parts = words * 64 // TASK_HASHES + 1
-    near = (texts.select("row", "text").join(likely, "row").mapInArrow(lambda b: _variants(b, parts), "part int, variants binary, places binary, left_out binary")
-            .repartition(parts, "part").mapInArrow(_earliest, "place long, earlier long").groupBy("place").agg(F.min("earlier").alias("earlier")))
+    read = maybe_among(texts.select("row", "text"), likely).where("maybe").select("row", "text")
+    near = (read.join(likely, "row").mapInArrow(lambda b: _variants(b, parts), "part int, variants binary, rows binary, ats binary, left_out binary")
+            .repartition(parts, "part").mapInArrow(_earliest, f"place {PLACE}, earlier {PLACE}").groupBy("place").agg(F.min("earlier").alias("earlier")))
     known = stored(firsts.join(near, "place", "left").where("times > 1 or earlier is not null")
                    .select("line", "n", F.least("place", "earlier").alias("earliest")), "known")
     repeated = lines.join(known, ["line", "n"]).where("place > earliest").groupBy("row").agg(F.sort_array(F.collect_list("at")).alias("repeated"))
@@ -116,24 +120,32 @@ def _variants(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Reco
     """The line itself (left out: -1) and the line without each of its words."""
     hasher = WordHasher()
     for batch in batches:
-        variants, places, left_out = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-        chosen = batch["chosen"].to_pylist()
+        variants, rows, ats, left_out = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        numbers, chosen = batch["row"].to_pylist(), batch["chosen"].to_pylist()
         for row, lines in _line_words(batch["text"], hasher):
-            for one in chosen[row]:
-                words = lines[one["at"]]
+            for at in chosen[row]:
+                words = lines[at]
                 sums, n = _polynomial(words), len(words)
                 without = sums[:-1] + (sums[-1] - sums[1:]) * _BACK
                 if n < LEAST_WORDS_EDITED:
                     without = without[:0]
                 variants.append(mixed(np.append(without, sums[-1])))
-                places.append(np.full(len(without) + 1, one["place"], np.int64))
+                rows.append(np.full(len(without) + 1, numbers[row], np.int64))
+                ats.append(np.full(len(without) + 1, at, np.int32))
                 left_out.append(np.append(np.arange(len(without)), -1).astype(np.int32))
-        yield from _by_part(np.concatenate(variants), parts, ["variants", "places", "left_out"], np.concatenate(places), np.concatenate(left_out))
+        yield from _by_part(np.concatenate(variants), parts, ["variants", "rows", "ats", "left_out"], np.concatenate(rows), np.concatenate(ats), np.concatenate(left_out))
 
 
 def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each line the earliest line within one word of it that shares a variant."""
-    variants, places, left_out = _gathered(batches, variants=np.uint64, places=np.int64, left_out=np.int32)
+    variants, rows, ats, left_out = _gathered(batches, variants=np.uint64, rows=np.int64, ats=np.int32, left_out=np.int32)
+    # Within this task a line's place is a number: its rank among the lines here.
+    ranked = np.lexsort((ats, rows))
+    rows, ats = rows[ranked], ats[ranked]
+    new = np.concatenate(([True], (rows[1:] != rows[:-1]) | (ats[1:] != ats[:-1]))) if len(rows) else np.zeros(0, bool)
+    places = np.empty(len(rows), np.int64)
+    places[ranked] = np.cumsum(new) - 1
+    rows, ats = rows[new], ats[new]
     order = np.lexsort((places, left_out, variants))
     variants, places, left_out = variants[order], places[order], left_out[order]
     found = np.zeros((0, 2), np.int64)
@@ -147,4 +159,5 @@ def _earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier = np.where(left_out == -1, np.repeat(any_line, lengths), np.minimum(np.repeat(whole, lengths), alike))
         kept = earlier < places
         found = np.unique(np.stack((places[kept], earlier[kept]), axis=1), axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["place", "earlier"])
+    place = lambda ranks: pa.StructArray.from_arrays([pa.array(rows[ranks]), pa.array(ats[ranks])], names=["row", "at"])
+    yield pa.RecordBatch.from_arrays([place(found[:, 0]), place(found[:, 1])], names=["place", "earlier"])
