@@ -24,8 +24,10 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix of all sources by weight takes."""
-    return mixing.mix_plan(read_table(spark, folder, "documents"))
+    """Mix all sources by weight, and count how many words of every document are in the mixture."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    plan = mixing.mix_plan(docs)
+    return mixing.taken_words(docs, plan, mixing.mix(docs, plan, row="row"))
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:

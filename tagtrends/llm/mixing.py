@@ -1,9 +1,11 @@
-"""Mixing sources to target weights in exact word counts.
+"""Mixing sources to target weights.
 
 The documents of a source are dealt by hash into blocks.  A source's target
 says how often it is read: whole passes over its blocks first, then as many
-blocks of one more pass as the rest needs; the last document is cut, so that
-the words taken meet the target exactly.
+blocks of one more pass as the rest needs.  Of the last block, those documents
+are read that together come nearest to the rest, the largest first.  Documents
+are never cut, so a source misses its target by less than the smallest document
+left out of that block.
 
 A multivariate-hypergeometric splitting tree then divides these block quotas
 among the output shards.  Each node splits its quotas between its two halves
@@ -16,6 +18,7 @@ disjoint and cover everything.  Rows are shuffled within their shard only.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,8 @@ BLOCK_WORDS = 1 << 16
 # Bounds the rows that a window over one source's blocks sorts; above it, blocks grow instead.
 MOST_BLOCKS = 1 << 16
 SHARD_BLOCKS = 64
+# Blocks whose readings are sent to all tasks; with more, documents are shuffled to them.
+BROADCAST_BLOCKS = 1 << 19
 SEED = 7
 
 
@@ -60,72 +65,98 @@ def shared_targets(sizes: Mapping[str | None, int], weights: Mapping[str | None,
     return targets
 
 
+@dataclass(frozen=True)
+class MixPlan:
+    """Which blocks of a table a mix reads: its size follows the blocks, not the documents.
+
+    ``sources`` has one row per source: ``id, name, source_size, target, blocks``.
+    ``readings`` has one row per block that is read: ``id, block, takes``, with one entry
+    per reading: ``pass, shard`` and, where it reads only some documents, their ``rows``.
+    """
+
+    sources: DataFrame
+    readings: DataFrame
+    key: str
+    source: str
+    seed: int
+
+    def documents(self, docs: DataFrame, *columns: Column) -> DataFrame:
+        """``row, place, block`` of every row of the table, with its source's columns and further ones."""
+        rows = docs.select(row_in_table(docs).alias("row"), docs[f"`{self.source}`"].cast("string").alias("own_source"),
+                           F.xxhash64(F.lit(self.seed), docs[f"`{self.key}`"].cast("string")).alias("place"), *columns)
+        return rows.join(self.sources, F.col("own_source").eqNullSafe(F.col("name"))).drop("own_source", "name").withColumn("block", F.expr("cast(pmod(place, blocks) as int)"))
+
+
 def mix_plan(docs: DataFrame, weights: Callable[[list[str | None]], Mapping[str | None, float]] = cyclic_weights,
              share: float = 1.5, most: float = 2.0, text: str = "text", source: str = "source", key: str = "doc_id",
-             seed: int = SEED) -> DataFrame:
-    """How often and how far the mix reads each row of a stored table.
-
-    One row per input row: ``row`` (its number in the table), the key column,
-    ``size`` (words; 0 for null), ``source_size``, ``target`` (words asked of
-    its source), ``taken`` (words the mix reads, repeats counted) and ``takes``,
-    one entry per reading: ``shard, pass, words``.  ``weights`` maps the list of
-    source names, null included, to weights; its result lives on the driver, one
-    number per source.  No row is read more than ``ceil(most)`` times.  Reruns
-    give the same plan.  An empty table gives no rows.
+             seed: int = SEED) -> MixPlan:
+    """Plan a mix of a stored table whose sources have ``share`` times all words by weight.
+
+    ``weights`` maps the list of source names, null included, to weights; its result
+    lives on the driver, one number per source.  A null text has no words.  No row is read
+    more than ``ceil(most)`` times.  Reruns give the same plan.  An empty table has none.
     """
     spark = docs.sparkSession
-    sizes = stored(docs.select(row_in_table(docs).alias("row"), docs[f"`{key}`"].alias("key"), docs[f"`{source}`"].cast("string").alias("source"),
-                               word_count(docs[f"`{text}`"]).alias("size")), "sizes")
-    total = {r["source"]: r["size"] for r in sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    size = word_count(docs[f"`{text}`"]).alias("size")
+    total = {r["source"]: r["size"] for r in docs.groupBy(docs[f"`{source}`"].cast("string").alias("source")).agg(F.sum(size).alias("size")).collect()}
     targets = shared_targets(total, weights(list(total)), share, most)
     ranked = sorted(total, key=lambda s: (s is None, s or ""))
-    table = [(i, s, total[s], targets[s], round(targets[s]), int(min(MOST_BLOCKS, max(1, -(-total[s] // BLOCK_WORDS))))) for i, s in enumerate(ranked)]
-    sources = spark.createDataFrame(table, "id int, source string, source_size long, target double, quota long, blocks int")
-    placed = (sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["source"])).drop("source")
-              .withColumn("place", F.xxhash64(F.lit(seed), F.col("key").cast("string")))
-              .withColumn("block", F.expr("cast(pmod(place, blocks) as int)")))
+    table = [(i, s, total[s], targets[s], int(min(MOST_BLOCKS, max(1, -(-total[s] // BLOCK_WORDS))))) for i, s in enumerate(ranked)]
+    sources = spark.createDataFrame(table, "id int, name string, source_size long, target double, blocks int")
+    plan = MixPlan(sources, spark.createDataFrame([], "id int"), key, source, seed)
+    placed = stored(plan.documents(docs, size), "sizes").withColumn("quota", F.round("target").cast("long"))
 
-    # The blocks each pass reads, in that pass's order, with the words it takes of each.
+    # The blocks each pass reads, in that pass's order, with the words wanted of each.
     order = Window.partitionBy("id", "pass").orderBy("turn", "block")
     reads = (placed.where("source_size > 0").groupBy("id", "block", "source_size", "quota").agg(F.sum("size").alias("words"))
              .withColumn("pass", F.explode(F.expr("sequence(0, cast(quota div source_size as int))")))
              .withColumn("turn", F.xxhash64(F.lit(seed), "block", "pass"))
              .withColumn("before", F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words"))
-             .withColumn("words", F.least("words", F.expr("quota - pass * source_size - before")))
-             .where("words > 0")
+             .withColumn("wanted", F.expr("quota - pass * source_size - before")).where("wanted > 0 and words > 0")
              .withColumn("position", F.row_number().over(Window.partitionBy("id").orderBy("pass", "turn", "block")) - 1)
-             .select("id", "block", "pass", "position", "words"))
+             .select("id", "block", "pass", "position", "words", "wanted"))
     reads = stored(reads, "reads")
+    partly = placed.join(reads.where("wanted < words").select("id", "block", "pass", "wanted"), ["id", "block"])
+    chosen = partly.select("id", "block", "pass", "wanted", "row", "place", "size").groupBy("id").applyInPandas(_choose, "id int, block int, pass int, rows array<long>")
+
     counts = {r["id"]: r["count"] for r in reads.groupBy("id").count().collect()}
     quotas = np.array([counts.get(i, 0) for i in range(len(table))], np.int64)
     shards = split_quotas(spark, quotas, max(1, -(-int(quotas.sum()) // SHARD_BLOCKS)), seed)
     owned = shards.withColumn("position", F.explode(F.expr("sequence(first, first + blocks - 1)"))).select("id", "position", "shard")
-    takes = reads.join(owned, ["id", "position"]).groupBy("id", "block").agg(
-        F.sort_array(F.collect_list(F.struct("pass", "shard", "words"))).alias("takes"))
+    readings = reads.join(owned, ["id", "position"]).join(chosen, ["id", "block", "pass"], "left").groupBy("id", "block").agg(
+        F.sort_array(F.collect_list(F.struct("pass", "shard", "rows"))).alias("takes"))
+    readings = stored(readings, "readings")
+    return MixPlan(sources, F.broadcast(readings) if quotas.sum() <= BROADCAST_BLOCKS else readings, key, source, seed)
+
 
-    # Within a block documents come in the order of their hashes; a partly read block ends within one of them.
-    inside = Window.partitionBy("id", "block").orderBy("place", "row").rowsBetween(Window.unboundedPreceding, 0)
-    return (placed.join(takes, ["id", "block"], "left")
-            .withColumn("before", F.sum("size").over(inside) - F.col("size"))
-            .withColumn("takes", F.expr("""filter(transform(coalesce(takes, array()),
-                t -> struct(t.shard as shard, t.pass as pass, greatest(0L, least(size, t.words - before)) as words)), t -> t.words > 0)"""))
-            .select("row", F.col("key").alias(key), "size", "source_size", "target",
-                    F.expr("aggregate(takes, 0L, (sum, t) -> sum + t.words)").alias("taken"), "takes"))
+def _choose(block: pd.DataFrame) -> pd.DataFrame:
+    """The documents to read of a source's partly read block: the largest that still fit, in turn."""
+    left, rows = int(block["wanted"].iloc[0]), []
+    for row, size in block.sort_values(["size", "place", "row"], ascending=[False, True, True])[["row", "size"]].itertuples(index=False):
+        if size <= left:
+            rows.append(row)
+            left -= size
+    return pd.DataFrame({"id": block["id"].iloc[:1], "block": block["block"].iloc[:1], "pass": block["pass"].iloc[:1], "rows": [rows]})
 
 
-def mix(docs: DataFrame, plan: DataFrame, text: str = "text") -> DataFrame:
-    """The mixed rows of the plan's table: its columns, repeated as often as read.
+def mix(docs: DataFrame, plan: MixPlan, row: str | None = None) -> DataFrame:
+    """The mixed rows of the plan's table: its columns, whole and repeated as often as read.
 
-    Rows of a shard lie together, in random order.  A row that the plan reads in
-    part keeps that many of its first words, spaces as they were.
+    Rows of a shard lie together, in random order; each is moved once, to its shard.
+    ``row`` names a further column for a row's number in the table.
     """
-    read = plan.select("row", F.explode("takes").alias("take"))
-    packed = docs.select(row_in_table(docs).alias("row"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("kept"))
-    words = F.regexp_extract_all(F.col(f"kept.`{text}`"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
-    whole = F.col("take.words") >= word_count(F.col(f"kept.`{text}`"))
-    cut = F.when(whole, F.col(f"kept.`{text}`")).otherwise(F.array_join(F.slice(words, F.lit(1), F.col("take.words").cast("int")), ""))
-    return (packed.join(read, "row").withColumn("kept", F.col("kept").withField(f"`{text}`", cut))
-            .repartition("take.shard").sortWithinPartitions("take.shard", F.xxhash64("row", "take.pass")).select("kept.*"))
+    packed = plan.documents(docs, F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("kept")).select("id", "block", "row", "kept")
+    read = packed.join(plan.readings, ["id", "block"]).select("row", "kept", F.explode("takes").alias("take"))
+    read = read.where("take.rows is null or array_contains(take.rows, row)").select("row", "kept", "take.shard", "take.pass")
+    dealt = read.repartition("shard").sortWithinPartitions("shard", F.xxhash64("row", "pass"))
+    return dealt.select("kept.*", *([F.col("row").alias(row)] if row else []))
+
+
+def taken_words(docs: DataFrame, plan: MixPlan, mixed: DataFrame, text: str = "text", row: str = "row") -> DataFrame:
+    """For every row of the table its key, ``size, source_size, target`` and ``taken``: its words in the mixed rows."""
+    taken = mixed.groupBy(row).agg(F.sum(word_count(mixed[f"`{text}`"])).alias("taken")).withColumnRenamed(row, "row")
+    own = plan.documents(docs, docs[f"`{plan.key}`"].alias("key"), word_count(docs[f"`{text}`"]).alias("size"))
+    return own.join(taken, "row", "left").select(F.col("key").alias(plan.key), "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
 
 
 def split_quotas(spark, quotas: np.ndarray, shards: int, seed: int = SEED) -> DataFrame:
