@@ -56,7 +56,8 @@ def fingerprint(text: Column) -> Column:
         return F.aggregate(own, zero, lambda total, c: total + one(c),
                            lambda t: F.array(t.bitwiseAND(low), F.shiftright(t + F.lit(HALF), 32).bitwiseAND(low)))
 
-    clauses = F.transform(F.split(body, CLAUSE_END), lambda c: F.pmod(F.xxhash64(c), F.lit(2 * COORDINATES)).cast("int"))
+    # An empty clause only tells where a paragraph stands: before the end of a line or of the text.
+    clauses = F.transform(F.filter(F.split(body, CLAUSE_END), lambda c: c != ""), lambda c: F.pmod(F.xxhash64(c), F.lit(2 * COORDINATES)).cast("int"))
     seals = _bound(F.split(body, "\n"), lambda paragraphs: F.array(*[seal(paragraphs, i) for i in range(SEALS)]))
     return F.concat(seals, _bound(clauses, lambda c: F.flatten(F.transform(F.sequence(F.lit(0), F.lit(COORDINATES // 2 - 1)), lambda slot: pair(c, slot)))))
 

@@ -53,9 +53,23 @@ SENTENCES = {
     "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "cc-by-sa-work": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "cc-by-nc-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "lgpl-share": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-hope": "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    "agpl-share": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "epl-terms": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "unlicense-domain": "This is free and unencumbered software released into the public domain.",
+    "cc0-dedicated": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide.",
+    "zlib-warranty": "This software is provided 'as-is', without any express or implied warranty.",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0.",
     "rights-reserved": "All rights reserved.",
 }
 
+# Licences that source files name by a tag with their SPDX identifier.
+TAGGED = """Apache-2.0 MIT ISC BSD-2-Clause BSD-3-Clause GPL-2.0-only GPL-2.0-or-later GPL-3.0-only GPL-3.0-or-later LGPL-2.1-only LGPL-2.1-or-later
+LGPL-3.0-only LGPL-3.0-or-later AGPL-3.0-only AGPL-3.0-or-later MPL-2.0 EPL-2.0 Unlicense CC0-1.0 Zlib BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC-BY-NC-4.0""".split()
+SENTENCES |= {f"spdx-{name}": f"SPDX-License-Identifier: {name}" for name in TAGGED}
+
 # Licences and the runs of sentences that state them; any one of its rules is enough.
 RULES = (
     ("Apache-2.0", ("apache-notice",)),
@@ -78,11 +92,19 @@ RULES = (
     ("CC-BY-4.0", ("cc-by-work",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-work",)),
+    ("LGPL-2.1-or-later", ("lgpl-share", "lgpl-hope")),
+    ("AGPL-3.0-or-later", ("agpl-share", "gpl-hope")),
+    ("EPL-2.0", ("epl-terms",)),
+    ("Unlicense", ("unlicense-domain",)),
+    ("CC0-1.0", ("cc0-dedicated",)),
+    ("Zlib", ("zlib-warranty", "zlib-grant")),
+    ("BSL-1.0", ("boost-notice",)),
+    *((name, (f"spdx-{name}",)) for name in TAGGED),
     ("All-Rights-Reserved", ("rights-reserved",)),
 )
 
 # Every known sentence holds one of these, so texts without them need no cutting.
-ANCHORS = "(?i)licen[cs]e|permission|copyright|warrant|redistribut|reserved"
+ANCHORS = "(?i)licen[cs]e|permission|copyright|warrant|redistribut|reserved|public domain"
 
 SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.)\s+|(?<=:)[^\S\n]*\n(?=[^\p{L}\p{N}]*(?:\p{Lu}|\p{N}|\p{L}[.)]))"
 LINE_END = r"\n\s*"
@@ -112,7 +134,8 @@ def find_licences(docs: DataFrame, text: str = "text", rules: tuple = RULES, sen
     # A run of identifiers is searched as text: each is written as <number>.
     as_run = lambda ids: F.array_join(F.transform(ids, lambda i: F.concat(F.lit("<"), i.cast("string"), F.lit(">"))), "")
     by_line, by_paragraph = identified(f"{SENTENCE_END}|{LINE_END}"), identified(f"{SENTENCE_END}|{PARAGRAPH_END}")
-    found = docs.select(docs["*"], F.when(body.rlike(ANCHORS), F.struct(by_line.alias("a"), by_paragraph.alias("b"))).alias("_ids"))
+    kept = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c not in ("licences", "licence_sentences")]).alias("kept")
+    found = docs.select(kept, F.when(body.rlike(ANCHORS), F.struct(by_line.alias("a"), by_paragraph.alias("b"))).alias("_ids"))
     found = found.withColumn("_runs", F.concat(as_run(F.col("_ids.a")), F.lit(" "), as_run(F.col("_ids.b"))))
 
     def stated(name: str, run: tuple[str, ...]) -> Column:
@@ -127,4 +150,4 @@ def find_licences(docs: DataFrame, text: str = "text", rules: tuple = RULES, sen
     ids = F.array_distinct(F.concat("_ids.a", "_ids.b"))
     labels = F.transform(ids, lambda i: F.element_at(F.array(*[F.lit(n) for n in names]), i))
     none = F.array().cast("array<string>")
-    return found.withColumns({"licences": F.coalesce(F.when(F.col("_runs") != " ", licences), none), "licence_sentences": F.coalesce(labels, none)}).drop("_ids", "_runs")
+    return found.select("kept.*", F.coalesce(F.when(F.col("_runs") != " ", licences), none).alias("licences"), F.coalesce(labels, none).alias("licence_sentences"))

@@ -105,20 +105,38 @@ def test_large_near_group_is_linked_by_blocks(spark, tmp_path):
     assert [r[0] for r in got] == [0]
 
 
-def test_mix_meets_targets(docs, empty):
+@pytest.mark.parametrize("block_words", [1 << 16, 20])
+def test_mix_meets_targets(spark, docs, empty, monkeypatch, block_words):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", block_words)
     plan = mixing.mix_plan(docs)
-    rows = plan.collect()
-    assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_plan(docs).collect()))
-    by_source = {}
-    for r in rows:
-        assert 0 <= r["taken"] <= 2 * r["size"]
-        by_source.setdefault((r["source_size"], r["target"]), []).append(r["taken"])
-    for (_, target), taken in by_source.items():
-        assert abs(sum(taken) - target) <= 1
     mixed = mixing.mix(docs, plan)
-    assert mixed.columns == docs.columns
-    assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(r["taken"] for r in rows)
-    assert mixing.mix_plan(empty).count() == 0
+    texts = [(str(r["doc_id"]), r["source"], r["text"]) for r in docs.collect()]
+    found = [(str(r["doc_id"]), r["source"], r["text"]) for r in mixed.collect()]
+    assert mixed.columns == docs.columns and set(found) <= set(texts)  # whole documents only
+    size = lambda text: len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+    sizes = {source: sum(size(t) for _, s, t in texts if s == source) for source in ("a", "b", None)}
+    targets = mixing.shared_targets(sizes, mixing.cyclic_weights(list(sizes)))
+    for source, target in targets.items():
+        taken = sum(size(t) for _, s, t in found if s == source)
+        longest = max(size(t) for _, s, t in texts if s == source)
+        assert target - longest < taken <= round(target)
+    report = mixing.taken_words(docs, plan, mixing.mix(docs, plan, row="n"), row="n")
+    rows = report.collect()
+    assert report.columns == ["doc_id", "size", "source_size", "target", "taken"] and len(rows) == len(texts)
+    assert all(r["taken"] in (0, r["size"], 2 * r["size"]) and r["source_size"] in sizes.values() for r in rows)
+    assert sum(r["taken"] for r in rows) == sum(size(t) for _, _, t in found)
+    assert sorted(map(str, mixing.mix(docs, mixing.mix_plan(docs)).collect())) == sorted(map(str, mixed.collect()))
+    nothing = mixing.mix_plan(empty)
+    assert mixing.mix(empty, nothing).count() == mixing.taken_words(empty, nothing, mixing.mix(empty, nothing, row="n"), row="n").count() == 0
+
+
+def test_the_partly_read_block_comes_near_its_target(spark, tmp_path):
+    # Made up: one source of few documents, the first far too long for what is left to read.
+    rows = [(i, "s", "w " * n) for i, n in enumerate([500, 300, 90, 40, 30, 20, 10, 5, 3, 2])]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "d"))
+    docs = spark.read.parquet(str(tmp_path / "d"))
+    plan = mixing.mix_plan(docs, share=0.4)
+    assert mixing.mix(docs, plan).agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == 400
 
 
 def test_targets_share_the_excess():
@@ -146,6 +164,17 @@ def test_licences(spark, docs, empty):
     assert licences.find_licences(empty).count() == 0
 
 
+def test_tags_short_notices_and_clashing_columns(spark):
+    known = licences.SENTENCES
+    want = {"// SPDX-License-Identifier: MIT": ["MIT"], f"x\n{known['unlicense-domain']}\n\nAnyone is free": ["Unlicense"],
+            f"{known['lgpl-share']}\n\n{known['lgpl-hope']}": ["LGPL-2.1-or-later"], f"{known['agpl-share']}\n{known['gpl-hope']}": ["AGPL-3.0-or-later"],
+            f"{known['zlib-warranty']} In no event.\n\n{known['zlib-grant']}\n\n1. The": ["Zlib"], "SPDX-License-Identifier: unknown": []}
+    frame = spark.createDataFrame([(text, 1, "own", ["old"]) for text in want], "text string, _ids int, _runs string, licences array<string>")
+    got = licences.find_licences(frame)
+    assert got.columns == ["text", "_ids", "_runs", "licences", "licence_sentences"]
+    assert {r["text"]: r["licences"] for r in got.collect()} == want and got.where("_ids = 1 and _runs = 'own'").count() == len(want)
+
+
 def test_every_known_sentence_is_found(spark):
     frame = spark.createDataFrame([(name, f"Some text.\n{sentence}\nMore text.") for name, sentence in licences.SENTENCES.items()], "name string, text string")
     got = {r["name"]: r["licence_sentences"] for r in licences.find_licences(frame).collect()}
@@ -168,12 +197,12 @@ def test_licences_in_comments(spark):
 
 
 def test_fingerprints(spark, docs, empty):
-    frame = spark.createDataFrame([(1, "a b.\nc d\ne"), (2, "e\na b.\nc d"), (3, "a b."), (4, "c d\ne")], "id long, text string")
+    frame = spark.createDataFrame([(1, "a b.\nc d\ne"), (2, "e\na b.\nc d"), (3, "a b."), (4, "c d\ne"), (5, "c d\ne\na b.")], "id long, text string")
     marks = {r["id"]: r["lanes"] for r in frame.select("id", fingerprints.fingerprint(F.col("text")).alias("lanes")).collect()}
-    assert marks[1] == marks[2] != marks[3]
+    assert marks[1] == marks[2] == marks[5] != marks[3]
     both = spark.createDataFrame([(marks[3], marks[4], marks[1])], "a array<long>, b array<long>, c array<long>").select(
         fingerprints.combine(F.col("a"), F.col("b")).alias("sum"), fingerprints.combine(F.col("c"), F.col("b"), -1).alias("rest")).first()
-    assert both["sum"][:fingerprints.SEALS] == marks[1][:fingerprints.SEALS] and both["rest"][:fingerprints.SEALS] == marks[3][:fingerprints.SEALS]
+    assert both["sum"] == marks[1] and both["rest"] == marks[3]
     got = fingerprints.compare_with_edits(docs).collect()
     assert len(got) == docs.count() and all(0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1 for r in got)
     assert fingerprints.compare_with_edits(empty).count() == 0
@@ -255,3 +284,25 @@ def test_repeated_lines(spark, tmp_path, empty):
     assert {r["doc_id"]: r["repeated"] for r in found.collect()} == {0: [1, 2, 3, 4, 6], 1: []}
     assert {r["doc_id"]: r["text"] for r in line_copies.drop_lines(docs, found).collect()} == {0: f"{line}\nshort line\n", 1: None}
     assert line_copies.repeated_lines(empty).count() == 0
+
+
+def test_the_earliest_line_by_file_and_place_stays(spark, tmp_path):
+    # Made up: the later file is larger, so it is scanned first.
+    line = "one two three four five six seven eight nine ten eleven"
+    for name, doc, text in (("a", 1, f"x\n{line}"), ("b", 2, "\n".join([line.replace("two", "2"), "x", *(f"only here {i}" for i in range(9999))]))):
+        spark.createDataFrame([(doc, text)], "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "d" / f"part={name}"))
+    found = line_copies.repeated_lines(spark.read.parquet(str(tmp_path / "d")))
+    assert {r["doc_id"]: r["repeated"] for r in found.collect()} == {1: [], 2: [0, 1]}
+
+
+def test_rows_are_kept_or_dropped_whatever_the_bitmap_holds(spark, tmp_path, monkeypatch):
+    spark.range(200_000).repartition(7).write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    for most, every in ((16384, 50), (1, 3)):
+        monkeypatch.setattr(store, "MOST_BITMAPS", most)
+        rows = store.stored(table.select(store.row_in_table(table).alias("row"), "id").where(f"id % {every} = 0").select("row"), "rows")
+        kept, dropped = store.keep_rows(table, rows), store.drop_rows(table, rows)
+        assert (kept.count(), kept.where(f"id % {every} != 0").count()) == (rows.count(), 0)
+        assert (dropped.count(), dropped.where(f"id % {every} = 0").count()) == (200_000 - rows.count(), 0)
+    marked = store.maybe_among(spark.range(200_000).withColumnRenamed("id", "row"), spark.range(1000).withColumnRenamed("id", "row"))
+    assert marked.where("maybe and row < 1000").count() == 1000 and marked.where("maybe").count() < 20_000 + 1000
