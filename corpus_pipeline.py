@@ -34,9 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sources repeated, or taken in part, to meet their target weights; ``n_chars`` follows where a text is cut."""
-    mixed = mixing.mix(docs, stored(mixing.mix_plan(docs), "plan"))
-    return mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Sources repeated, or taken in part, to come near their target weights; every document stays whole."""
+    return mixing.mix(docs, mixing.mix_plan(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
