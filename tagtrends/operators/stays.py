@@ -1,4 +1,4 @@
-"""Unbroken stays of tags on the published boards.
+"""What the published boards tell over time: unbroken stays of tags, and totals across restarts.
 
 Boards are numbered in the order of their offsets, so a stay is a run of consecutive
 numbers.  The offsets of a results partition are cut into blocks, which are numbered and
@@ -51,3 +51,26 @@ def board_stays(messages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> Data
     return runs.where("not open").drop("open").unionByName(joined.drop("stay")).select(
         *_STAY, F.col("first.msg_offset").alias("first_offset"), F.col("last.msg_offset").alias("last_offset"),
         F.col("first.msg_ts").alias("entered_at"), F.col("last.msg_ts").alias("last_seen_at"), "boards", "best_rank", "peak")
+
+
+def totals_across_restarts(messages: DataFrame, block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
+    """Lasting totals per results partition and hashtag: ``runs`` that list it, and ``frequency`` over all of them.
+
+    Totals only grow while an analysis job runs, so a board whose highest count is lower
+    than that of the board before it begins a new run.  A run counts a hashtag as often as
+    its boards show at most.  Messages that are no boards, and empty boards, are skipped.
+    """
+    boards = messages.select("topic_partition", "msg_offset", board_column("value").alias("board")).where("size(board) > 0")
+    boards = cut_lineage(boards.withColumns({"highest": F.array_max(F.map_values("board")), "block": F.expr(f"msg_offset div {block_offsets}")}))
+    own, inside = ["topic_partition", "block"], Window.partitionBy("topic_partition", "block").orderBy("msg_offset")
+    blocks = Window.partitionBy("topic_partition").orderBy("block")
+    ends = boards.groupBy(*own).agg(F.max_by("highest", "msg_offset").alias("last"))
+    ends = ends.select(*own, F.lag("last").over(blocks).alias("earlier"))
+    before = F.coalesce(F.lag("highest").over(inside), F.col("earlier"))
+    marked = boards.join(ends, own).withColumn("begins", F.coalesce(F.col("highest") < before, F.lit(False)).cast("int"))
+    begun = marked.groupBy(*own).agg(F.sum("begins").alias("n"))
+    begun = begun.select(*own, (F.sum("n").over(blocks) - F.col("n")).alias("begun"))
+    runs = marked.withColumn("run", F.sum("begins").over(inside)).join(begun, own).withColumn("run", F.col("run") + F.col("begun"))
+    shown = runs.select("topic_partition", "run", F.explode("board").alias("hashtag", "frequency"))
+    highest = shown.groupBy("topic_partition", "run", "hashtag").agg(F.max("frequency").alias("frequency"))
+    return highest.groupBy("topic_partition", "hashtag").agg(F.count("*").alias("runs"), F.sum("frequency").alias("frequency"))

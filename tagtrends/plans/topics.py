@@ -103,6 +103,11 @@ def board_stays(spark: SparkSession, folder: str) -> DataFrame:
     return stays.board_stays(read_messages(spark, results_topic(folder)))
 
 
+def totals_across_restarts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lasting hashtag totals from the published boards, although every restart began again at zero."""
+    return stays.totals_across_restarts(read_messages(spark, results_topic(folder)))
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements over the same tables that state what the jobs above

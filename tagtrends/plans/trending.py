@@ -250,12 +250,23 @@ def related_hashtags(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFr
     return related.related_tags(related.shared_posts(tagged), "hashtag", k)
 
 
+def _posts_once(posts: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and ``hashtags`` of every post; of several deliveries, the earliest counts."""
+    tagged = posts.select("post_id", "received_at", *columns, tags_of(resolved_text(), HASHTAG).alias("hashtags"))
+    return tagged.groupBy("post_id").agg(F.min_by(F.struct(*columns, "hashtags"), "received_at").alias("post")).select("post.*")
+
+
 def hashtag_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Every hashtag with its spellings merged: uses, posts, authors, first and last use."""
-    tagged = _posts(spark, folder).select("post_id", "received_at", "user_id", "created_at", tags_of(resolved_text(), HASHTAG).alias("hashtags"))
-    # Of several deliveries of a post, the earliest counts.
-    post = F.min_by(F.struct("user_id", "created_at", "hashtags"), "received_at")
-    return related.catalogue(tagged.groupBy("post_id").agg(post.alias("post")).select("post.*"))
+    return related.catalogue(_posts_once(_posts(spark, folder), "user_id", "created_at"))
+
+
+def local_hashtags(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """In every square of one degree, the k hashtags used more there than elsewhere, by likelihood ratio."""
+    posts = _posts_once(_posts(spark, folder), "lon", "lat")
+    located = posts.where("abs(lon) < double('infinity') and abs(lat) < double('infinity')")
+    squares = located.select(F.floor("lon").cast("bigint").alias("west"), F.floor("lat").cast("bigint").alias("south"), "hashtags")
+    return related.typical_tags(squares, ("west", "south"), k)
 
 
 # ---------------------------------------------------------------- boards over time
@@ -435,3 +446,22 @@ spellings AS (SELECT topic, tag, row_number() OVER (PARTITION BY topic ORDER BY
 SELECT u.topic, any_value(s.tag) AS spelling, count(*) AS occurrences, count(DISTINCT post_id) AS posts, count(DISTINCT user_id) AS authors,
   min(created_at) AS first_used, max(created_at) AS last_used
 FROM uses u JOIN spellings s ON u.topic = s.topic AND s.nth = 1 WHERE u.topic != '' GROUP BY u.topic"""
+
+LOCAL_HASHTAGS_SQL = """WITH posts AS (
+  SELECT post_id, any_value(lon) AS lon, any_value(lat) AS lat, any_value(coalesce(full_text, text)) AS t
+  FROM (SELECT *, rank() OVER (PARTITION BY post_id ORDER BY received_at) AS nth FROM flat_posts) WHERE nth = 1 GROUP BY post_id),
+located AS (SELECT post_id, CAST(floor(lon) AS BIGINT) AS west, CAST(floor(lat) AS BIGINT) AS south, t FROM posts WHERE isfinite(lon) AND isfinite(lat)),
+held AS (SELECT DISTINCT post_id, west, south, tag FROM (SELECT post_id, west, south, unnest(string_split(t, ' ')) AS tag FROM located WHERE t IS NOT NULL)
+  WHERE starts_with(tag, '#') AND length(tag) > 2),
+cells AS (SELECT west, south, tag, count(*)::DOUBLE AS n,
+    (SELECT count(*) FROM located l WHERE l.west = held.west AND l.south = held.south)::DOUBLE AS here,
+    (SELECT count(*) FROM held h WHERE h.tag = held.tag)::DOUBLE AS uses, (SELECT count(*) FROM located)::DOUBLE AS everywhere
+  FROM held GROUP BY west, south, tag),
+scored AS (SELECT *, 2 * (n * ln(n * everywhere / (here * uses))
+    + CASE WHEN here > n THEN (here - n) * ln((here - n) * everywhere / (here * (everywhere - uses))) ELSE 0 END
+    + CASE WHEN uses > n THEN (uses - n) * ln((uses - n) * everywhere / ((everywhere - here) * uses)) ELSE 0 END
+    + CASE WHEN everywhere - here - uses + n > 0 THEN (everywhere - here - uses + n)
+        * ln((everywhere - here - uses + n) * everywhere / ((everywhere - here) * (everywhere - uses))) ELSE 0 END) AS score
+  FROM cells WHERE n / here > uses / everywhere)
+SELECT west, south, row_number() OVER (PARTITION BY west, south ORDER BY round(score, 9) DESC, tag) AS rank, tag AS hashtag, CAST(n AS BIGINT) AS posts, score
+FROM scored QUALIFY rank <= 10"""

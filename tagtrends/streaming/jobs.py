@@ -100,10 +100,13 @@ def run_trending_stream(spark: SparkSession, source: Topic, work_dir: str, kind:
 
 
 def run_flat_post_leaderboard(spark: SparkSession, source: str, schema, work_dir: str, k: int = TOP_K,
-                              max_files_per_trigger: int | None = None, on_error: str = "raise") -> DataFrame:
-    """The trending board over a stream of flat posts (resolved text); final board."""
+                              max_files_per_trigger: int | None = None, on_error: str = "raise",
+                              subscription: Subscription | None = None) -> DataFrame:
+    """The trending board over a stream of flat posts (resolved text), all or those of a subscription; final board."""
     paths = StreamPaths(work_dir)
     posts = flat_post_stream(spark, source, schema, max_files_per_trigger)
+    chosen = subscription and subscription.predicate()
+    posts = posts if chosen is None else posts.where(chosen)
     tags = stream_tags(posts.select(resolved_text("text", "full_text").alias("text")), "hashtag", prefilter=True)
     _run(start_board_stream(tags, paths, "hashtag", k, on_error=on_error))
     return final_board(spark, paths.out("boards"), "hashtag")

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtrends.operators import related, stays
-from tagtrends.plans import topics
+from tagtrends.plans import topics, trending
+from tests.frames import duck
 
 T0 = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -72,3 +73,44 @@ def test_stays_of_a_whole_table(spark, sf001):
     messages = [(r.topic_partition, r.msg_offset, r.ts, bytes(r.value)) for r in topics.read_messages(spark, topics.results_topic(sf001)).withColumn("ts", F.unix_micros("msg_ts")).collect()]
     found = topics.board_stays(spark, sf001).withColumns({c: F.unix_micros(c) for c in ("entered_at", "last_seen_at")})
     assert plain(found.collect()) == plain_stays(messages)
+
+
+def plain_totals(messages):
+    """(partition, tag): runs and summed counts, board after board."""
+    runs, before = {}, {}
+    for partition, _, _, value in sorted(messages, key=lambda m: m[:2]):
+        try:
+            board = json.loads(value)
+            assert isinstance(board, dict) and board and all(type(count) is int for count in board.values())
+        except (ValueError, AssertionError):
+            continue
+        run, highest = before.get(partition, (0, 0))
+        before[partition] = run, _ = run + (max(board.values()) < highest), max(board.values())
+        for tag, count in board.items():
+            own = runs.setdefault((partition, tag), {})
+            own[run] = max(own.get(run, 0), count)
+    return {(*key, len(own), sum(own.values())) for key, own in runs.items()}
+
+
+@pytest.mark.parametrize("block", [1, 5, 10080])
+def test_totals_go_on_after_restarts(spark, block):
+    draw = random.Random(5)
+    messages = [(partition, offset, T0, draw.choice([b"{}", b"{cut", *[json.dumps({f"#t{t}": offset % 17 * 9 + t for t in draw.sample(range(6), 3)}).encode()] * 5]))
+                for partition in (0, 1) for offset in range(80)]
+    table = spark.createDataFrame(messages, "topic_partition int, msg_offset long, msg_ts timestamp, value binary").repartition(3)
+    assert set(map(tuple, stays.totals_across_restarts(table, block).collect())) == plain_totals(messages)
+
+
+def test_totals_of_a_whole_table(spark, sf001):
+    messages = [(r.topic_partition, r.msg_offset, None, bytes(r.value)) for r in topics.read_messages(spark, topics.results_topic(sf001)).collect()]
+    assert set(map(tuple, topics.totals_across_restarts(spark, sf001).collect())) == plain_totals(messages)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_local_hashtags_match_reference_sql(spark, data_dir, name):
+    if not (data_dir / name).exists():
+        pytest.skip(f"{name} is absent")
+    def digits(rows):
+        return sorted((*r[:-1], round(r[-1], 6)) for r in rows)
+    found = digits(trending.local_hashtags(spark, str(data_dir / name)).collect())
+    assert found and found == digits(duck(data_dir / name).sql(trending.LOCAL_HASHTAGS_SQL).fetchall())
