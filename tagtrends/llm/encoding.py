@@ -15,8 +15,10 @@ import numpy as np
 # White space as Unicode has it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-# Words remembered in each of two generations; when the younger is full, the older is forgotten.
+# Words remembered in each of two generations, and their characters (without spaces, a word may be a
+# whole passage); when the younger is full, the older is forgotten.
 MOST_WORDS = 1 << 18
+MOST_CHARACTERS = 1 << 25
 
 # Words encoded together.
 TOGETHER = 1024
@@ -39,14 +41,16 @@ class WordEncoder:
         self.space = re.compile(f"[{SPACE}]").match
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.characters = 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
         words = [self.cut(text or "") for text in texts]
         needed = set().union(*words)
-        if len(self.known) > MOST_WORDS:
-            self.known, self.older = {}, self.known
+        if len(self.known) > MOST_WORDS or self.characters > MOST_CHARACTERS:
+            self.known, self.older, self.characters = {}, self.known, 0
         needed.difference_update(self.known)
+        self.characters += sum(map(len, needed))
         self.known.update((word, self.older[word]) for word in needed if word in self.older)
         new = list(needed.difference(self.known))
         for start in range(0, len(new), TOGETHER):
