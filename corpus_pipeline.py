@@ -4,6 +4,9 @@ Each stage takes (spark, docs, folder) and returns a DataFrame, which ``run``
 stores as Parquet before the next stage reads it.  All stages but the last keep
 the columns of ``documents``.  The last needs a folder of vocabulary files, which
 ``TOKENIZER_DIR`` names.
+
+Null texts count as empty, null sources are one source, and an empty table passes through
+all stages.  Empty texts are copies of each other, but not near copies.
 """
 
 from __future__ import annotations
