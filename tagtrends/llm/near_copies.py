@@ -35,6 +35,8 @@ from tagtrends.llm.words import WordHasher, mixed, text_blocks
 # The share of hash space looked at first, in 1024ths, and hashes that one task compares.
 SHARE = 307
 TASK_HASHES = 1 << 20
+# Documents whose whole sets a task holds at once.
+SET_ROWS = 1024
 # Columns of more documents than this are frequent; documents in a block of the product; columns multiplied at once.
 FREQUENT = 32
 BLOCK_ROWS = 512
@@ -130,7 +132,7 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
-    for batch in batches:
+    for batch in (whole.slice(start, SET_ROWS) for whole in batches for start in range(0, whole.num_rows, SET_ROWS)):
         sets = list(_doc_sets(batch["text"], hasher))
         yield pa.RecordBatch.from_arrays([batch["row"], pa.array([len(s) for s in sets], pa.int32()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["id", "n", "hashes"])
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 SHINGLE_WORDS = 5
 
 # Bytes of text handled at once; the working arrays take about 40 times as much.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 BASE = 0x9E3779B97F4A7C17 | 3  # odd, and 3 modulo 4, so that swapped bytes stay apart
 _SEED = 20260302
