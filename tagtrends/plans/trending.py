@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tagtrends.config import HASHTAG, MENTION, TOP_K
 from tagtrends.functions.batches import utc_day
 from tagtrends.functions.text import is_tag, resolved_text, tags_of
-from tagtrends.operators import approx, counts, filters, history, ranking, related, snapshots, tokens
+from tagtrends.operators import approx, counts, filters, history, influence, ranking, related, snapshots, tokens
 from tagtrends.operators.posts import encode_posts as encode_post_messages
+from tagtrends.session import cut_lineage
 from tagtrends.sources.tables import FLAT_POST_COLUMNS, flat_posts
 
 # The moment board_as_of reports by default.
@@ -269,6 +270,19 @@ def local_hashtags(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFram
     return related.typical_tags(squares, ("west", "south"), k)
 
 
+# ---------------------------------------------------------------- accounts
+
+def influential_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's weight in the conversation: mentions by much-mentioned accounts count for more."""
+    posts = _posts(spark, folder).select("post_id", "received_at", "screen_name", F.coalesce(tags_of(resolved_text(), MENTION), F.array()).alias("mentions"))
+    once = posts.groupBy("post_id").agg(F.min_by(F.struct("screen_name", "mentions"), "received_at").alias("post")).select("post.*")
+    handles = F.transform("mentions", lambda m: F.lower(F.regexp_extract(m, "^@([A-Za-z0-9_]*)", 1)))
+    named = once.where("screen_name is not null").select(F.lower("screen_name").alias("author"), F.filter(handles, lambda h: h != "").alias("named"))
+    named = cut_lineage(named)
+    accounts = named.select(F.explode(F.array_append("named", F.col("author"))).alias("account")).distinct()
+    return influence.influence(accounts, influence.account_links(named))
+
+
 # ---------------------------------------------------------------- boards over time
 
 def _history(posts: DataFrame, marker: str, key: str, k: int) -> DataFrame:
