@@ -3,7 +3,9 @@
 White space always ends a match of the usual split patterns, and a match starts
 with white space or with none of the text before it.  So a text can be cut
 before every white space that follows another character, and the parts encoded
-on their own.  Texts repeat their words, so each worker keeps the ids it has seen.
+on their own.  So can a letter and the full stop or comma after it, which makes
+one word of "end" and "end.".  Texts repeat their words, so each worker keeps the
+ids it has seen.
 """
 
 from __future__ import annotations
@@ -15,6 +17,9 @@ import numpy as np
 # White space as Unicode has it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+# Marks that never share a match with a letter before them.
+STOPS = ".,;:!?"
+
 # Words remembered in each of two generations, and their characters (without spaces, a word may be a
 # whole passage); when the younger is full, the older is forgotten.
 MOST_WORDS = 1 << 18
@@ -37,7 +42,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.ids = self.tokenizer.get_vocab_size()
         self.spaces = spaces
-        self.cut = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+" if spaces else f"[^{SPACE}]+").findall
+        word = f"(?:[^{SPACE}{STOPS}]*[A-Za-z](?=[{STOPS}])|[^{SPACE}]+)"
+        self.cut = re.compile(f"[{SPACE}]*{word}|[{SPACE}]+" if spaces else word).findall
         self.space = re.compile(f"[{SPACE}]").match
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}

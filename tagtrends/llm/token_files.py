@@ -39,9 +39,35 @@ ROWS_AT_ONCE = 256
 PASS_RULES = 4096
 LEAST_COUNT = 64
 
+# Pairs are hashed to so many bits by an odd factor near 2**64 / golden ratio, as a signed number.
+HASH_BITS = 18
+HASH_FACTOR = np.int64(0x9E3779B97F4A7C15 - (1 << 64))
+
 _SHARD = "part int, shard int, ids long, keys array<long>, ends array<int>, first_rule int, symbols binary, rules binary, lengths binary"
 
 
+def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that occur ``LEAST_COUNT`` times or more, sorted, and how often.
+
+    Pairs are counted by a hash first: where few share it, none is frequent and none needs sorting.
+    """
+    slot = (pairs * HASH_FACTOR) >> (64 - HASH_BITS) & ((1 << HASH_BITS) - 1)
+    found, often = np.unique(pairs[np.bincount(slot, minlength=1 << HASH_BITS)[slot] >= LEAST_COUNT], return_counts=True)
+    return found[often >= LEAST_COUNT], often[often >= LEAST_COUNT]
+
+
+def _occurrences(symbols: np.ndarray, pairs: np.ndarray, last: np.ndarray, wanted: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sorted ``wanted`` pairs stand within documents, and which one stands there."""
+    if not len(wanted):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    left, right = np.zeros((2, n_symbols), bool)
+    left[wanted >> 32], right[wanted & 0xFFFFFFFF] = True, True
+    spots = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]] & ~last[:-1])
+    which = np.minimum(np.searchsorted(wanted, pairs[spots]), len(wanted) - 1)
+    hit = wanted[which] == pairs[spots]
+    return spots[hit], which[hit]
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: the symbols, the documents' ends in them, the rules and their expansion lengths."""
     symbols = ids.astype(np.int64)
@@ -50,23 +76,25 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
     counts = np.diff(ends, prepend=0)
     owner = np.repeat(np.arange(len(ends)), counts)
     rules, lengths = [np.zeros((0, 2), np.uint32)], np.ones(first_rule, np.int64)
+    # Counts of known pairs only fall, so after the first pass only pairs with a new symbol can become frequent.
+    newest, frequent = 0, np.zeros(0, np.int64)
     while len(symbols) > 1:
         pairs = (symbols[:-1] << 32) | symbols[1:]
-        found, often = np.unique(pairs[~last[:-1]], return_counts=True)
-        best = np.flatnonzero(often >= LEAST_COUNT)
-        if not len(best):
+        new = symbols >= newest
+        found, often = _frequent(pairs[(new[:-1] | new[1:]) & ~last[:-1]])
+        _, still = _occurrences(symbols, pairs, last, frequent, len(lengths))
+        still = np.bincount(still, minlength=len(frequent))
+        found, often = np.concatenate((frequent, found)), np.concatenate((still, often))
+        found, often = found[often >= LEAST_COUNT], often[often >= LEAST_COUNT]
+        if not len(found):
             break
-        if len(best) > PASS_RULES:
-            best = best[np.argsort(-often[best], kind="stable")[:PASS_RULES]]
-        chosen = np.sort(found[best])
+        newest, frequent = len(lengths), np.sort(found)
+        chosen = frequent
+        if len(found) > PASS_RULES:
+            chosen = np.sort(found[np.lexsort((found, -often))[:PASS_RULES]])
         pair = np.stack((chosen >> 32, chosen & 0xFFFFFFFF), axis=1).astype(np.uint32)
-        left, right = np.zeros((2, len(lengths)), bool)
-        left[pair[:, 0]], right[pair[:, 1]] = True, True
-        spots = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]] & ~last[:-1])
-        rule = np.minimum(np.searchsorted(chosen, pairs[spots]), len(chosen) - 1)
-        hit = chosen[rule] == pairs[spots]
+        spots, rule = _occurrences(symbols, pairs, last, chosen, len(lengths))
         # In a run of overlapping hits every other one is replaced, from the left.
-        spots, rule = spots[hit], rule[hit]
         starts = np.concatenate(([True], np.diff(spots) > 1))
         even = (spots - spots[starts][np.cumsum(starts) - 1]) % 2 == 0
         spots, rule = spots[even], rule[even]
