@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtrends.llm.memory import gives_back
 from tagtrends.llm.store import drop_rows, row_in_table, stored
 
 BLOCK_BYTES = 16384
@@ -91,6 +92,7 @@ def _merged_batch(rows: list, ats: list, sizes: list, blocks: list) -> list[pa.A
 _MERGED_NAMES = ["row", "at", "n", "first_row", "first_at", "block"]
 
 
+@gives_back
 def _cut_and_merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, ats, sizes, blocks, source = [], [], [], [], []
@@ -108,6 +110,7 @@ def _cut_and_merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 [*_merged_batch(rows, ats, sizes, blocks), batch["own"].take(pa.array(source, pa.int64()))], names=[*_MERGED_NAMES, "own"])
 
 
+@gives_back
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
@@ -115,6 +118,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 _merged_batch(*(batch[c].to_pylist() for c in ("row", "at", "n", "block"))), names=_MERGED_NAMES)
 
 
+@gives_back
 def _number_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the distinct blocks of a sorted partition; the partition is the upper half of a name."""
     last, name = None, 0

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrends.llm.components import components
+from tagtrends.llm.memory import gives_back
 from tagtrends.llm.store import drop_rows, maybe_among, row_in_table, stored
 from tagtrends.llm.words import WordHasher, mixed, text_blocks
 
@@ -121,6 +122,7 @@ def _identity(own: np.ndarray) -> int:
     return int(mixed(own + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64))
 
 
+@gives_back
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
@@ -130,6 +132,7 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["row", "key", "n", "looked", "one", "two"])
 
 
+@gives_back
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in (whole.slice(start, SET_ROWS) for whole in batches for start in range(0, whole.num_rows, SET_ROWS)):
@@ -163,6 +166,7 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(values)))
 
 
+@gives_back
 def _scatter_looked(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Send hashes to their parts; what several sets of a batch share is counted here and sent once, with id 0."""
     hasher = WordHasher()
@@ -183,12 +187,14 @@ def _shared_rows(ids: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts, pa.int32())], names=["id", "shared"])
 
 
+@gives_back
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for counts, ids in zip(batch["hashes"].to_pylist(), batch["ids"].to_pylist()):
             yield _shared_rows(np.frombuffer(ids, np.int64), np.frombuffer(counts, np.int64))
 
 
+@gives_back
 def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes, ids = _gathered(batches, hashes=np.uint64, ids=np.int64)
     order = np.lexsort((ids, hashes))
@@ -201,6 +207,7 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield _shared_rows(*np.unique(shared[shared != 0], return_counts=True))
 
 
+@gives_back
 def _scatter(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = batch["n"].to_numpy()
@@ -208,6 +215,7 @@ def _scatter(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
         yield from _by_part(hashes, parts, ["hashes", "ids", "sizes"], np.repeat(batch["id"].to_numpy(), sizes), np.repeat(sizes, sizes))
 
 
+@gives_back
 def _repeated(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Shingles of several sets with their frequency, sent on by set."""
     hashes, ids, sizes = _gathered(batches, hashes=np.uint64, ids=np.int64, sizes=np.int32)
@@ -219,6 +227,7 @@ def _repeated(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Reco
         yield batch.select(["part", "hashes", "ids", "sizes", "often"])
 
 
+@gives_back
 def _rarest(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Keep the columns that every link of a set must touch: its rarest shingles, unshared ones counted first."""
     hashes, ids, sizes, often = _gathered(batches, hashes=np.uint64, ids=np.int64, sizes=np.int32, often=np.int32)
@@ -230,6 +239,7 @@ def _rarest(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
     yield from _by_part(hashes[kept], parts, ["hashes", "ids", "sizes"], ids[kept], sizes[kept])
 
 
+@gives_back
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of sets that share a rare column; members of frequent columns only with the column's smallest."""
     hashes, ids, sizes = _gathered(batches, hashes=np.uint64, ids=np.int64, sizes=np.int32)
@@ -255,6 +265,7 @@ def _is_link(both: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 100 * both >= 80 * (a + b - both)
 
 
+@gives_back
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept = []

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtrends.llm.memory import gives_back
 from tagtrends.llm.words import WordHasher, text_blocks
 
 BUCKETS = 1 << 18
@@ -159,6 +160,7 @@ def score(docs: DataFrame, model: np.ndarray, text: str = "text", threshold: flo
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added]).alias("kept"), docs[f"`{text}`"].alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @gives_back
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
