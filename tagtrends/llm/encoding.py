@@ -3,30 +3,46 @@
 White space always ends a match of the usual split patterns, and a match starts
 with white space or with none of the text before it.  So a text can be cut
 before every white space that follows another character, and the parts encoded
-on their own.  So can a letter and the full stop or comma after it, which makes
-one word of "end" and "end.".  Texts repeat their words, so each worker keeps the
-ids it has seen.
+on their own.  Texts repeat their words, so each worker keeps the ids it has seen.
+
+Most new words are Latin letters, perhaps with marks after them.  A tokenizer
+usually takes such letters as one piece, spelt letter by letter; where it does,
+its BPE model gets that piece at once.  All other words go through the whole tokenizer.
 """
 
 from __future__ import annotations
 
 import re
-
-import numpy as np
+import struct
+from collections.abc import Callable
+from operator import attrgetter
 
 # White space as Unicode has it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-# Marks that never share a match with a letter before them.
-STOPS = ".,;:!?"
+# Python's split() also drops these characters.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
+# The letters of ASCII and Latin-1, without the ordinal and micro signs.
+LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
 
 # Words remembered in each of two generations, and their characters (without spaces, a word may be a
 # whole passage); when the younger is full, the older is forgotten.
 MOST_WORDS = 1 << 18
 MOST_CHARACTERS = 1 << 25
 
-# Words encoded together.
-TOGETHER = 1024
+_id = attrgetter("id")
+
+
+class KnownWords(dict):
+    """The ids of words, found by ``learn`` when a word is first asked for."""
+
+    def __init__(self, learn: Callable[[str], bytes]) -> None:
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.learn(word)
+        return ids
 
 
 class WordEncoder:
@@ -40,48 +56,59 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.ids = self.tokenizer.get_vocab_size()
         self.spaces = spaces
-        word = f"(?:[^{SPACE}{STOPS}]*[A-Za-z](?=[{STOPS}])|[^{SPACE}]+)"
-        self.cut = re.compile(f"[{SPACE}]*{word}|[{SPACE}]+" if spaces else word).findall
-        self.space = re.compile(f"[{SPACE}]").match
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.characters = 0
+        self.cut = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+" if spaces else f"[^{SPACE}]+").findall
+        self.spelling = self._spelling()
+        self.letters = re.compile(f"{' ?' if spaces else ''}[{LETTERS}]+" if self.spelling else "(?!)").match
+        self.known, self.older, self.characters = KnownWords(self._learn), {}, 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
-        words = [self.cut(text or "") for text in texts]
-        needed = set().union(*words)
-        if len(self.known) > MOST_WORDS or self.characters > MOST_CHARACTERS:
-            self.known, self.older, self.characters = {}, self.known, 0
-        needed.difference_update(self.known)
-        self.characters += sum(map(len, needed))
-        self.known.update((word, self.older[word]) for word in needed if word in self.older)
-        new = list(needed.difference(self.known))
-        for start in range(0, len(new), TOGETHER):
-            self._learn(new[start:start + TOGETHER])
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words as one text; each token goes to the word in which it starts."""
-        parts, starts, at, alone = [], [], 0, []
-        for word in words:
-            if self.spaces and self.space(word[-1]):
-                alone.append(word)  # white space at the end of a text would join the next word
-                continue
-            gap = "" if self.spaces and self.space(word) else "\n"
-            parts += (gap, word)
-            starts += (at, at + len(gap))
-            at += len(gap) + len(word)
-        coded = self.tokenizer.encode_batch(["".join(parts), *alone], add_special_tokens=False)
-        ids = np.array(coded[0].ids, "<u4").tobytes()
-        first = np.array(coded[0].offsets, np.int64).reshape(-1, 2)[:, 0]
-        bounds = np.searchsorted(first, [*starts, at]) * 4
-        for word, begin, end in zip(parts[1::2], bounds[1::2].tolist(), bounds[2::2].tolist()):
-            self.known[word] = ids[begin:end]
-        for word, own in zip(alone, coded[1:]):
-            self.known[word] = np.array(own.ids, "<u4").tobytes()
+        coded = []
+        for text in texts:
+            if len(self.known) > MOST_WORDS or self.characters > MOST_CHARACTERS:
+                self.known, self.older, self.characters = KnownWords(self._learn), self.known, 0
+            coded.append(b"".join(map(self.known.__getitem__, self._words(text or ""))))
+        return coded
+
+    def _words(self, text: str) -> list[str]:
+        if self.spaces or any(c in text for c in SEPARATORS):
+            return self.cut(text)
+        return text.split()
+
+    def _learn(self, word: str) -> bytes:
+        """The ids of a new word: letters by the model, all else by the whole tokenizer."""
+        self.characters += len(word)
+        ids = self.older.get(word)
+        if ids is not None:
+            return ids
+        letters = self.letters(word)
+        end = letters.end() if letters else 0
+        if end == len(word):
+            tokens = list(map(_id, self.model.tokenize(word.translate(self.spelling))))
+        elif end and word[end] < "\x80":  # other characters may combine with the letter before them
+            return self.known[word[:end]] + self.known[word[end:]]
+        else:
+            tokens = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(tokens)}I", *tokens)
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model for a text."""
+        if self.tokenizer.normalizer is not None:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        if self.tokenizer.pre_tokenizer is None:
+            return [text]
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _spelling(self) -> dict[int, str]:
+        """How each letter is spelt in pieces; empty if letters side by side are not one piece of their spellings."""
+        letters = re.findall(f"[{LETTERS}]", "".join(map(chr, range(0x100))))
+        spelt = {c: "".join(self._pieces(c)) for c in letters}
+        if self.spaces:
+            spelt = {" ": "".join(self._pieces(" a")).removesuffix(spelt["a"])} | spelt
+        return {ord(c): s for c, s in spelt.items()} if self._pieces("".join(spelt)) == ["".join(spelt.values())] else {}
 
 
 def shared_encoder(state: dict, spaces: bool) -> WordEncoder:
