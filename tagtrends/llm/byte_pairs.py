@@ -75,30 +75,49 @@ def token_starts(ids: np.ndarray, text: bytes, lengths: np.ndarray) -> np.ndarra
     return np.cumsum(lead)[at] - 1 if len(ids) else at
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], shared: dict) -> Iterator[pa.RecordBatch]:
+    """``kept, ids, starts`` for batches of ``kept, text``."""
+    encoder, lengths = shared_encoder(shared, spaces=True), shared["lengths"]
+    for batch in batches:
+        for start in range(0, batch.num_rows, CHUNK_ROWS):
+            part = batch.slice(start, CHUNK_ROWS)
+            texts = part["text"].to_pylist()
+            ids = [np.frombuffer(coded, "<u4").astype(np.int32) for coded in encoder.encode(texts)]
+            starts = [token_starts(own, (t or "").encode(), lengths).astype(np.int32) for own, t in zip(ids, texts)]
+            yield pa.RecordBatch.from_arrays([part["kept"], pa.array(ids, pa.list_(pa.int32())), pa.array(starts, pa.list_(pa.int32()))],
+                                             names=["kept", "ids", "starts"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokens: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """``kept, ids, decoded`` for batches of ``kept, ids``."""
+    for batch in batches:
+        texts = [b"".join(map(tokens.__getitem__, own.tolist())) for own in _rows_of_ids(batch["ids"])]
+        yield pa.RecordBatch.from_arrays([batch["kept"], batch["ids"], pa.array(texts, pa.binary())], names=["kept", "ids", "decoded"])
+
+
+def _rows_of_ids(column: pa.Array) -> list[np.ndarray]:
+    """The ids of each row; none where they are null."""
+    ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    return np.split(column.flatten().to_numpy(zero_copy_only=False), ends[:-1]) if len(column) else []
+
+
+def _shared(ranks: dict[bytes, int], split: str) -> dict:
+    """What workers need to encode."""
+    return {"tokenizer": tokenizer_json(ranks, split), "lengths": np.array([len(t) for t in token_bytes(ranks)], np.int64)}
+
+
 def encode(docs: DataFrame, rank_file: str, text: str = "text", split: str = SPLIT) -> DataFrame:
     """Add ``ids`` and ``starts`` (the code point where each token starts) to every row.
 
     Columns of these names are replaced.  Null and empty texts have no ids.  The
     rank file is read once, on the driver.
     """
-    ranks = read_ranks(rank_file)
     columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("ids", "starts")]
     packed = docs.select(F.struct(*columns).alias("kept"), docs[f"`{text}`"].alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(
-        {"tokenizer": tokenizer_json(ranks, split), "lengths": np.array([len(t) for t in token_bytes(ranks)], np.int64)})
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, lengths = shared_encoder(shared.value, spaces=True), shared.value["lengths"]
-        for batch in batches:
-            for start in range(0, batch.num_rows, CHUNK_ROWS):
-                part = batch.slice(start, CHUNK_ROWS)
-                texts = part["text"].to_pylist()
-                ids = [np.frombuffer(coded, "<u4").astype(np.int32) for coded in encoder.encode(texts)]
-                starts = [token_starts(own, (t or "").encode(), lengths).astype(np.int32) for own, t in zip(ids, texts)]
-                yield pa.RecordBatch.from_arrays([part["kept"], pa.array(ids, pa.list_(pa.int32())), pa.array(starts, pa.list_(pa.int32()))],
-                                                 names=["kept", "ids", "starts"])
-
-    return packed.mapInArrow(run, f"kept {packed.schema['kept'].dataType.simpleString()}, ids array<int>, starts array<int>").select("kept.*", "ids", "starts")
+    shared = docs.sparkSession.sparkContext.broadcast(_shared(read_ranks(rank_file), split))
+    coded = packed.mapInArrow(lambda batches: _encoded(batches, shared.value),
+                              f"kept {packed.schema['kept'].dataType.simpleString()}, ids array<int>, starts array<int>")
+    return coded.select("kept.*", "ids", "starts")
 
 
 def decode(coded: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
@@ -107,41 +126,31 @@ def decode(coded: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
     A column of this name is replaced.  Ids cut within a character give bytes that are no valid
     UTF-8 on their own, so the result is binary.
     """
-    tokens = token_bytes(read_ranks(rank_file))
-    packed = coded.select(F.struct(*[F.col(f"`{c}`") for c in coded.columns if c != "decoded"]).alias("kept"), coded[f"`{ids}`"].alias("ids"))
-    shared = coded.sparkSession.sparkContext.broadcast(tokens)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
-        for batch in batches:
-            texts = [b"".join([table[i] for i in own.as_py() or ()]) for own in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["kept"], pa.array(texts, pa.binary())], names=["kept", "decoded"])
-
-    return packed.mapInArrow(run, f"kept {packed.schema['kept'].dataType.simpleString()}, decoded binary").select("kept.*", "decoded")
+    packed = coded.select(F.struct(*[F.col(f"`{c}`") for c in coded.columns if c != "decoded"]).alias("kept"), coded[f"`{ids}`"].cast("array<int>").alias("ids"))
+    shared = coded.sparkSession.sparkContext.broadcast(token_bytes(read_ranks(rank_file)))
+    texts = packed.mapInArrow(lambda batches: (batch.select(["kept", "decoded"]) for batch in _decoded(batches, shared.value)),
+                              f"kept {packed.schema['kept'].dataType.simpleString()}, decoded binary")
+    return texts.select("kept.*", "decoded")
 
 
 def round_trip(docs: DataFrame, rank_file: str, text: str = "text", key: str = "doc_id", split: str = SPLIT) -> DataFrame:
-    """Encode every text, decode its ids again and return digests of both.
+    """Encode every text as ``encode`` does, decode its ids as ``decode`` does, and return digests of both.
 
     ``key, n_tokens, ids_sha256`` (of the ids as little-endian unsigned 32-bit
     integers) and ``decoded_sha256``, which equals the hash of the text's UTF-8
     bytes.  Null counts as empty.  Ids and decoded texts never leave the task.
     """
     ranks = read_ranks(rank_file)
-    pairs = docs.select(docs[f"`{key}`"].alias("key"), docs[f"`{text}`"].alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer_json(ranks, split), "tokens": token_bytes(ranks)})
+    pairs = docs.select(docs[f"`{key}`"].alias("kept"), docs[f"`{text}`"].alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(_shared(ranks, split) | {"tokens": token_bytes(ranks)})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, table = shared_encoder(shared.value, spaces=True), shared.value["tokens"]
-        for batch in batches:
-            counts, hashes, decoded = [], [], []
-            for start in range(0, batch.num_rows, CHUNK_ROWS):
-                for coded in encoder.encode(batch["text"].slice(start, CHUNK_ROWS).to_pylist()):
-                    counts.append(len(coded) // 4)
-                    hashes.append(hashlib.sha256(coded).hexdigest())
-                    decoded.append(hashlib.sha256(b"".join(map(table.__getitem__, memoryview(coded).cast("I")))).hexdigest())
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(counts, pa.int64()), pa.array(hashes, pa.string()), pa.array(decoded, pa.string())],
+        for batch in _decoded(_encoded(batches, shared.value), shared.value["tokens"]):
+            ids = _rows_of_ids(batch["ids"])
+            hashes = [hashlib.sha256(own.astype("<u4").tobytes()).hexdigest() for own in ids]
+            texts = [hashlib.sha256(decoded.as_buffer() or b"").hexdigest() for decoded in batch["decoded"]]
+            yield pa.RecordBatch.from_arrays([batch["kept"], pa.array(list(map(len, ids)), pa.int64()), pa.array(hashes, pa.string()), pa.array(texts, pa.string())],
                                              names=["key", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    schema = f"key {pairs.schema['key'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    schema = f"key {pairs.schema['kept'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return pairs.mapInArrow(run, schema).withColumnRenamed("key", key)

@@ -206,3 +206,34 @@ def checksums(shards: DataFrame, key: str = "doc_id") -> DataFrame:
                                                  names=["key", "start", "n_tokens", "ids_crc32"])
 
     return shards.mapInArrow(run, "key long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("key", key)
+
+
+def unfold(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
+    """The ids that a few symbols stand for, replacing rules by their pairs until none is left."""
+    while (ruled := symbols >= first_rule).any():
+        at = np.flatnonzero(ruled) + np.arange(np.count_nonzero(ruled))
+        pairs = rules[symbols[ruled] - first_rule]
+        symbols = np.repeat(symbols, 1 + ruled)
+        symbols[at], symbols[at + 1] = pairs[:, 0], pairs[:, 1]
+    return symbols
+
+
+def read_ids(shards: DataFrame, start: int, stop: int) -> DataFrame:
+    """The corpus's ids from place ``start`` up to ``stop``, as rows of ``start, ids``, one for each shard that holds some.
+
+    Places are those of ``checksums``.  Only shards in the range are read, and only symbols that reach into it are expanded.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one in batch.to_pylist():
+                symbols, first_rule = np.frombuffer(one["symbols"], "<u4").astype(np.int64), one["first_rule"]
+                sizes = np.concatenate((np.ones(first_rule, np.int64), np.frombuffer(one["lengths"], "<u4")))[symbols]
+                ends = np.cumsum(sizes)
+                low, high = max(start - one["start"], 0), min(stop - one["start"], one["ids"])
+                first, last = np.searchsorted(ends, (low, high - 1), side="right")
+                ids = unfold(symbols[first:last + 1], np.frombuffer(one["rules"], "<u4").reshape(-1, 2).astype(np.int64), first_rule)
+                skipped = low - int(ends[first] - sizes[first])
+                yield pa.RecordBatch.from_arrays([pa.array([one["start"] + low], pa.int64()), pa.array([ids[skipped:skipped + high - low]], pa.list_(pa.int64()))], names=["start", "ids"])
+
+    wanted = shards.where((F.col("start") < stop) & (F.col("start") + F.col("ids") > start) & F.lit(start < stop))
+    return wanted.select("start", "ids", "first_rule", "symbols", "rules", "lengths").mapInArrow(run, "start long, ids array<long>")

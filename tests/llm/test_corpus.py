@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
+import random
 import re
 import textwrap
 import zlib
@@ -12,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tagtrends.llm import (byte_pairs, exact_copies, fingerprints, licences, line_copies, mixing, near_copies,
+from tagtrends.llm import (byte_pairs, encoding, exact_copies, fingerprints, licences, line_copies, mixing, near_copies,
                            store, token_files, toxicity, url_rules)
 
 SCHEMA = "doc_id long, text string, source string, row long, kept string"
@@ -227,7 +229,31 @@ def test_byte_pairs_round_trip(docs, empty, tokenizers):
     for r in coded.collect():
         assert r["ids"] == known.encode_ordinary(r["text"] or "") and bytes(r["decoded"]) == (r["text"] or "").encode()
         assert len(r["starts"]) == len(r["ids"]) and (not r["ids"] or r["starts"][0] == 0)
+    digests = {(r["ids_sha256"], r["decoded_sha256"], r["n_tokens"]) for r in byte_pairs.round_trip(docs, path).collect()}
+    texts = [(r["text"] or "", known.encode_ordinary(r["text"] or "")) for r in docs.collect()]
+    assert digests == {(hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(text.encode()).hexdigest(), len(ids)) for text, ids in texts}
     assert byte_pairs.round_trip(empty, path).count() == 0
+    cut = docs.sparkSession.createDataFrame([(None,), ([],), (known.encode_ordinary("\U0001f9ff")[:1],)], "ids array<int>")
+    assert [bytes(r["decoded"]) for r in byte_pairs.decode(cut, path).collect()][:2] == [b"", b""]
+
+
+@pytest.mark.parametrize("spaces", [True, False])
+def test_words_are_encoded_as_whole_texts_are(tokenizers, spaces):
+    from tokenizers import Tokenizer
+
+    # Made up: letters, marks, digits, combining characters and all kinds of white space in random order.
+    signs = [*"aabcdest EA\xc0\xff\xdf\xd7\xb5\xaa  \n\t.,;'!?12$#_\x00\x1c\x1f\x7f\x85\xa0\u0301\u200d\u0130\u0131\u0663\u2019\u3000\u4e2d", "'s", "'ll", " the", "ing"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 14))) for _ in range(5000)]
+    if spaces:
+        made = byte_pairs.tokenizer_json(byte_pairs.read_ranks(os.path.join(tokenizers, byte_pairs.RANK_FILE)))
+    else:
+        with open(os.path.join(tokenizers, token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+            made = file.read()
+    encoder, whole = encoding.WordEncoder(made, spaces), Tokenizer.from_str(made)
+    assert encoder.spelling
+    coded = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+    assert coded == [ids.ids for ids in whole.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_token_files(spark, docs, empty, tokenizers):
@@ -245,6 +271,22 @@ def test_token_files(spark, docs, empty, tokenizers):
     assert token_files.checksums(token_files.read(spark, token_files.write(empty, path))).count() == 0
 
 
+def test_any_range_of_ids_can_be_read(spark, tmp_path, tokenizers):
+    from tokenizers import Tokenizer
+
+    # Made up: repetitive texts, so that most symbols stand for several ids.
+    texts = [" ".join(f"word{k % 7} again" for k in range(n * 40)) for n in range(30)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "d"))
+    path = os.path.join(tokenizers, token_files.TOKENIZER_FILE)
+    shards = token_files.read(spark, token_files.write(spark.read.parquet(str(tmp_path / "d")), path))
+    known = Tokenizer.from_file(path)
+    want = [i for text in texts for i in [*known.encode(text, add_special_tokens=False).ids, token_files.END]]
+    assert shards.count() > 1
+    for start, stop in ((0, len(want)), (0, 1), (777, 778), (1234, 40_000), (len(want) - 3, len(want) + 9), (5, 5), (len(want), len(want) + 1)):
+        rows = token_files.read_ids(shards, start, stop).orderBy("start").collect()
+        assert [i for r in rows for i in r["ids"]] == want[start:stop] and (not rows or rows[0]["start"] == start)
+
+
 def test_pair_compression_round_trip():
     ids = np.tile(np.array([5, 5, 5, 7, 8, 9], np.uint32), 500)
     ends = np.array([0, 1000, 1001, 3000])
