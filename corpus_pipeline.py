@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of every text, with its document and source."""
-    coded = byte_pairs.encode(docs.select("doc_id", "source", "text"), tokenizer_file(byte_pairs.RANK_FILE))
+    coded = byte_pairs.encode(docs, tokenizer_file(byte_pairs.RANK_FILE), carry=("doc_id", "source"))
     return coded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"))
 
 

@@ -106,13 +106,14 @@ def _shared(ranks: dict[bytes, int], split: str) -> dict:
     return {"tokenizer": tokenizer_json(ranks, split), "lengths": np.array([len(t) for t in token_bytes(ranks)], np.int64)}
 
 
-def encode(docs: DataFrame, rank_file: str, text: str = "text", split: str = SPLIT) -> DataFrame:
+def encode(docs: DataFrame, rank_file: str, text: str = "text", split: str = SPLIT, carry: tuple[str, ...] | None = None) -> DataFrame:
     """Add ``ids`` and ``starts`` (the code point where each token starts) to every row.
 
     Columns of these names are replaced.  Null and empty texts have no ids.  The
-    rank file is read once, on the driver.
+    rank file is read once, on the driver.  ``carry`` names the columns to keep, by
+    default all; without the text, tasks hold it only once.
     """
-    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("ids", "starts")]
+    columns = [F.col(f"`{c}`") for c in (docs.columns if carry is None else carry) if c not in ("ids", "starts")]
     packed = docs.select(F.struct(*columns).alias("kept"), docs[f"`{text}`"].alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(_shared(read_ranks(rank_file), split))
     coded = packed.mapInArrow(lambda batches: _encoded(batches, shared.value),

@@ -225,6 +225,7 @@ def test_byte_pairs_round_trip(docs, empty, tokenizers):
 
     path = os.path.join(tokenizers, byte_pairs.RANK_FILE)
     known = tiktoken.Encoding("ranks", pat_str=byte_pairs.SPLIT, mergeable_ranks=byte_pairs.read_ranks(path), special_tokens={})
+    assert byte_pairs.encode(docs, path, carry=("doc_id",)).columns == ["doc_id", "ids", "starts"]
     coded = byte_pairs.decode(byte_pairs.encode(docs, path), path)
     for r in coded.collect():
         assert r["ids"] == known.encode_ordinary(r["text"] or "") and bytes(r["decoded"]) == (r["text"] or "").encode()
