@@ -27,18 +27,19 @@ def influence(accounts: DataFrame, links: DataFrame, tolerance: float = TOLERANC
     links to, by the number of posts, or to all equally if it has no links; what is left
     is shared by all.  Each round is one join and one sum over the links and is stored, so a
     lost executor repeats one round at most.  The error shrinks by 0.85 a round or faster.
+    The joins sort both sides: a broadcast would send the scores through the driver every round.
     """
     spark = accounts.sparkSession
     given = links.groupBy("source").agg(F.sum("posts").alias("given"))
-    shares = cut_lineage(links.join(given, "source").select(F.col("source").alias("account"), "target", (F.col("posts") / F.col("given")).alias("share")))
+    shares = cut_lineage(links.join(given.hint("merge"), "source").select(F.col("source").alias("account"), "target", (F.col("posts") / F.col("given")).alias("share")))
     mentioned = shares.groupBy(F.col("target").alias("account")).agg(F.count("*").alias("mentioned_by"))
-    state = cut_lineage(accounts.select("account").join(mentioned, "account", "left").select(
+    state = cut_lineage(accounts.select("account").join(mentioned.hint("merge"), "account", "left").select(
         "account", F.coalesce("mentioned_by", F.lit(0)).cast("bigint").alias("mentioned_by"), F.lit(0.0).alias("received")))
     n, total, work = state.count(), 0.0, new_work_dir(spark, "influence")
     moved, turn = n > 0, 0
     while moved:
         scored = state.withColumn("score", _score(total, n))
-        handed = scored.join(shares, "account").select(F.col("target").alias("account"), (F.col("score") * F.col("share")).alias("received"))
+        handed = scored.join(shares.hint("merge"), "account").select(F.col("target").alias("account"), (F.col("score") * F.col("share")).alias("received"))
         held = scored.select("account", F.lit(0.0).alias("received"), "mentioned_by", "score")
         summed = handed.unionByName(held, allowMissingColumns=True).groupBy("account").agg(
             F.sum("received").alias("received"), F.max("mentioned_by").alias("mentioned_by"), F.max("score").alias("before"))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagtrends.operators import influence
 from tagtrends.plans import trending
 from tagtrends.sources.tables import flat_posts
 
@@ -65,3 +66,14 @@ def test_scores_solve_the_equations(spark, tmp_path, texts):
 def test_whole_table(spark, sf001):
     posts = flat_posts(spark, sf001).select("post_id", F.unix_micros("received_at"), "screen_name", "text", "full_text").collect()
     check(trending.influential_accounts(spark, sf001), [tuple(p) for p in posts])
+
+
+def test_scores_do_not_pass_through_the_driver(spark):
+    accounts = spark.createDataFrame([("a",), ("b",), ("c",)], "account string")
+    links = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1)], "source string, target string, posts long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # a broadcast fails
+    try:
+        scores = {r.account: r.score for r in influence.influence(accounts, links).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert scores == pytest.approx(dict.fromkeys("abc", 1 / 3))
