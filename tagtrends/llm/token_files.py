@@ -51,38 +51,52 @@ def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Pairs are counted by a hash first: where few share it, none is frequent and none needs sorting.
     """
-    slot = (pairs * HASH_FACTOR) >> (64 - HASH_BITS) & ((1 << HASH_BITS) - 1)
+    slot = pairs * HASH_FACTOR
+    slot >>= 64 - HASH_BITS
+    slot &= (1 << HASH_BITS) - 1
     found, often = np.unique(pairs[np.bincount(slot, minlength=1 << HASH_BITS)[slot] >= LEAST_COUNT], return_counts=True)
     return found[often >= LEAST_COUNT], often[often >= LEAST_COUNT]
 
 
-def _occurrences(symbols: np.ndarray, pairs: np.ndarray, last: np.ndarray, wanted: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the sorted ``wanted`` pairs stand within documents, and which one stands there."""
+def _pairs(symbols: np.ndarray, spots: np.ndarray) -> np.ndarray:
+    """The symbols at each spot and after it, as one number."""
+    pairs = symbols[spots].astype(np.int64)
+    pairs <<= 32
+    pairs |= symbols[1:][spots]
+    return pairs
+
+
+def _occurrences(symbols: np.ndarray, inside: np.ndarray, wanted: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the sorted ``wanted`` pairs stand among the spots marked in ``inside``, and which one stands there."""
     if not len(wanted):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     left, right = np.zeros((2, n_symbols), bool)
     left[wanted >> 32], right[wanted & 0xFFFFFFFF] = True, True
-    spots = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]] & ~last[:-1])
-    which = np.minimum(np.searchsorted(wanted, pairs[spots]), len(wanted) - 1)
-    hit = wanted[which] == pairs[spots]
+    spots = np.flatnonzero(inside)
+    spots = spots[left[symbols[spots]]]
+    spots = spots[right[symbols[1:][spots]]]
+    pairs = _pairs(symbols, spots)
+    which = np.minimum(np.searchsorted(wanted, pairs), len(wanted) - 1)
+    hit = wanted[which] == pairs
     return spots[hit], which[hit]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair: the symbols, the documents' ends in them, the rules and their expansion lengths."""
-    symbols = ids.astype(np.int64)
+    symbols = ids.astype(np.int32)
     last = np.zeros(len(symbols), bool)
-    last[ends[np.diff(ends, prepend=0) > 0] - 1] = True
-    counts = np.diff(ends, prepend=0)
-    owner = np.repeat(np.arange(len(ends)), counts)
+    filled = np.diff(ends, prepend=0) > 0
+    last[ends[filled] - 1] = True
     rules, lengths = [np.zeros((0, 2), np.uint32)], np.ones(first_rule, np.int64)
     # Counts of known pairs only fall, so after the first pass only pairs with a new symbol can become frequent.
     newest, frequent = 0, np.zeros(0, np.int64)
     while len(symbols) > 1:
-        pairs = (symbols[:-1] << 32) | symbols[1:]
         new = symbols >= newest
-        found, often = _frequent(pairs[(new[:-1] | new[1:]) & ~last[:-1]])
-        _, still = _occurrences(symbols, pairs, last, frequent, len(lengths))
+        new = new[:-1] | new[1:]
+        inside = new & ~last[:-1]
+        found, often = _frequent(_pairs(symbols, np.flatnonzero(inside)))
+        known, still = _occurrences(symbols, ~(new | last[:-1]), frequent, len(lengths))
+        inside[known] = True
         still = np.bincount(still, minlength=len(frequent))
         found, often = np.concatenate((frequent, found)), np.concatenate((still, often))
         found, often = found[often >= LEAST_COUNT], often[often >= LEAST_COUNT]
@@ -93,7 +107,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
         if len(found) > PASS_RULES:
             chosen = np.sort(found[np.lexsort((found, -often))[:PASS_RULES]])
         pair = np.stack((chosen >> 32, chosen & 0xFFFFFFFF), axis=1).astype(np.uint32)
-        spots, rule = _occurrences(symbols, pairs, last, chosen, len(lengths))
+        spots, rule = _occurrences(symbols, inside, chosen, len(lengths))
         # In a run of overlapping hits every other one is replaced, from the left.
         starts = np.concatenate(([True], np.diff(spots) > 1))
         even = (spots - spots[starts][np.cumsum(starts) - 1]) % 2 == 0
@@ -102,10 +116,12 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
         kept = np.ones(len(symbols), bool)
         kept[spots + 1] = False
         last[spots] = last[spots + 1]
-        symbols, last, owner = symbols[kept], last[kept], owner[kept]
+        symbols, last = symbols[kept], last[kept]
         rules.append(pair)
         lengths = np.concatenate((lengths, lengths[pair].sum(axis=1)))
-    return symbols.astype("<u4"), np.cumsum(np.bincount(owner, minlength=len(ends))), np.concatenate(rules), lengths[first_rule:]
+    # An empty document ends where the one before it does.
+    ends = np.concatenate(([0], np.flatnonzero(last) + 1))[np.cumsum(filled)]
+    return symbols.astype("<u4"), ends, np.concatenate(rules), lengths[first_rule:]
 
 
 def expansions(rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
