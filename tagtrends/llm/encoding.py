@@ -17,6 +17,8 @@ import struct
 from collections.abc import Callable
 from operator import attrgetter
 
+from tagtrends.llm.memory import give_back
+
 # White space as Unicode has it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -115,4 +117,5 @@ def shared_encoder(state: dict, spaces: bool) -> WordEncoder:
     """The encoder of a broadcast ``{"tokenizer": json}``, made once in each worker and kept there for its next tasks."""
     if "encoder" not in state:
         state["encoder"] = WordEncoder(state["tokenizer"], spaces)
+        give_back()  # reading the vocabulary takes much more than the encoder keeps
     return state["encoder"]

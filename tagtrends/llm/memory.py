@@ -18,8 +18,13 @@ def gives_back(function: Callable[..., Iterator]) -> Callable[..., Iterator]:
     @wraps(function)
     def run(*args):
         yield from function(*args)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
-        if trim is not None:
-            trim(0)
+        give_back()
     return run
+
+
+def give_back() -> None:
+    """Return this process's free memory to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)

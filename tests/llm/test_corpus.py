@@ -7,6 +7,9 @@ import itertools
 import os
 import random
 import re
+import subprocess
+import sys
+import tempfile
 import textwrap
 import zlib
 
@@ -349,3 +352,22 @@ def test_rows_are_kept_or_dropped_whatever_the_bitmap_holds(spark, tmp_path, mon
         assert (dropped.count(), dropped.where(f"id % {every} = 0").count()) == (200_000 - rows.count(), 0)
     marked = store.maybe_among(spark.range(200_000).withColumnRenamed("id", "row"), spark.range(1000).withColumnRenamed("id", "row"))
     assert marked.where("maybe and row < 1000").count() == 1000 and marked.where("maybe").count() < 20_000 + 1000
+
+
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR") or not os.path.exists("/proc/self/statm"), reason="needs vocabulary files and Linux")
+def test_a_worker_keeps_little_more_than_its_encoder():
+    code = """
+        import os, tokenizers
+        from tagtrends.llm import byte_pairs, encoding
+        resident = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+        vocabulary = {"tokenizer": open(os.environ["MADE_TOKENIZER"]).read()}
+        before = resident()
+        encoding.shared_encoder(vocabulary, spaces=True)
+        print(resident() - before)
+    """
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
+    with tempfile.NamedTemporaryFile("w", suffix=".json", encoding="utf-8") as file:
+        file.write(byte_pairs.tokenizer_json(ranks))
+        file.flush()
+        grown = subprocess.run([sys.executable, "-c", textwrap.dedent(code)], env=os.environ | {"MADE_TOKENIZER": file.name}, capture_output=True, text=True, check=True)
+    assert float(grown.stdout) < 45  # MB
