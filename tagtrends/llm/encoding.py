@@ -83,7 +83,7 @@ class WordEncoder:
     def _learn(self, word: str) -> bytes:
         """The ids of a new word: letters by the model, all else by the whole tokenizer."""
         self.characters += len(word)
-        ids = self.older.get(word)
+        ids = self.older.pop(word, None)
         if ids is not None:
             return ids
         letters = self.letters(word)
@@ -117,5 +117,6 @@ def shared_encoder(state: dict, spaces: bool) -> WordEncoder:
     """The encoder of a broadcast ``{"tokenizer": json}``, made once in each worker and kept there for its next tasks."""
     if "encoder" not in state:
         state["encoder"] = WordEncoder(state["tokenizer"], spaces)
+        del state["tokenizer"]
         give_back()  # reading the vocabulary takes much more than the encoder keeps
     return state["encoder"]

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ SHARD_BLOCKS = 64
 BROADCAST_BLOCKS = 1 << 19
 SEED = 7
 
+SOURCE_COLUMNS = pa.schema({"id": pa.int32(), "name": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "blocks": pa.int32()})
+
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -101,9 +104,10 @@ def mix_plan(docs: DataFrame, weights: Callable[[list[str | None]], Mapping[str
     total = {r["source"]: r["size"] for r in docs.groupBy(docs[f"`{source}`"].cast("string").alias("source")).agg(F.sum(size).alias("size")).collect()}
     targets = shared_targets(total, weights(list(total)), share, most)
     ranked = sorted(total, key=lambda s: (s is None, s or ""))
-    table = [(i, s, total[s], targets[s], int(min(MOST_BLOCKS, max(1, -(-total[s] // BLOCK_WORDS))))) for i, s in enumerate(ranked)]
-    sources = spark.createDataFrame(table, "id int, name string, source_size long, target double, blocks int")
-    plan = MixPlan(sources, spark.createDataFrame([], "id int"), key, source, seed)
+    table = [{"id": i, "name": s, "source_size": total[s], "target": targets[s], "blocks": min(MOST_BLOCKS, max(1, -(-total[s] // BLOCK_WORDS)))} for i, s in enumerate(ranked)]
+    # An Arrow table reaches Spark as it is; a list of rows would take Python workers of another kind, which stay for a minute.
+    sources = spark.createDataFrame(pa.Table.from_pylist(table, SOURCE_COLUMNS))
+    plan = MixPlan(sources, spark.range(0), key, source, seed)
     placed = stored(plan.documents(docs, size), "sizes").withColumn("quota", F.round("target").cast("long"))
 
     # The blocks each pass reads, in that pass's order, with the words wanted of each.

@@ -371,3 +371,19 @@ def test_a_worker_keeps_little_more_than_its_encoder():
         file.flush()
         grown = subprocess.run([sys.executable, "-c", textwrap.dedent(code)], env=os.environ | {"MADE_TOKENIZER": file.name}, capture_output=True, text=True, check=True)
     assert float(grown.stdout) < 45  # MB
+
+
+def test_a_worker_does_not_keep_the_vocabulary_as_text_beside_its_encoder():
+    from tokenizers import Tokenizer, models
+
+    state = {"tokenizer": Tokenizer(models.BPE({"a": 0, "b": 1, "ab": 2}, [("a", "b")])).to_str()}
+    encoder = encoding.shared_encoder(state, spaces=False)
+    assert "tokenizer" not in state and encoding.shared_encoder(state, spaces=False) is encoder
+    assert encoder.encode(["ab b"]) == [bytes([2, 0, 0, 0, 1, 0, 0, 0])]
+
+
+def test_a_mix_starts_no_second_kind_of_python_worker_for_its_sources(spark, tmp_path):
+    spark.createDataFrame([(1, "x", "a b c"), (2, None, "d e")], "doc_id long, source string, text string").write.parquet(str(tmp_path / "docs"))
+    sources = mixing.mix_plan(spark.read.parquet(str(tmp_path / "docs"))).sources
+    assert "ExistingRDD" not in sources._jdf.queryExecution().toString()
+    assert [(r.id, r.name, r.source_size, r.blocks) for r in sources.orderBy("id").collect()] == [(0, "x", 3, 1), (1, None, 2, 1)]
