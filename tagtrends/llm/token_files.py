@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagtrends.llm.encoding import shared_encoder
+from tagtrends.llm.encoding import expand, shared_encoder
 from tagtrends.llm.store import row_number_in_scan
 from tagtrends.session import new_work_dir
 
@@ -33,7 +33,6 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END = 2
 
 SHARD_IDS = 1 << 20
-ROWS_AT_ONCE = 256
 
 # A pass replaces so many different pairs at most; a pair must occur so often to be worth a rule.
 PASS_RULES = 4096
@@ -137,13 +136,6 @@ def expansions(rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> tuple
     return table, np.append(begin, len(table))
 
 
-def expand(symbols: np.ndarray, table: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    """The ids that a run of symbols stands for."""
-    size = begin[symbols + 1] - begin[symbols]
-    ends = np.cumsum(size)
-    return table[np.repeat(begin[symbols] - (ends - size), size) + np.arange(int(ends[-1]) if len(ends) else 0)]
-
-
 def write(docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "doc_id", path: str | None = None, end: int = END) -> str:
     """Encode every text, append the id ``end``, and write token files in ascending key order; returns their folder.
 
@@ -172,16 +164,15 @@ def write(docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "
                                               names=["part", "shard", "ids", "keys", "ends", "first_rule", "symbols", "rules", "lengths"])
 
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                some = batch.slice(start, ROWS_AT_ONCE)
-                part = some["part"][0].as_py()
-                for k, ids in zip(some["key"].to_pylist(), encoder.encode(some["text"].to_pylist())):
-                    keys.append(k)
-                    coded.append(ids + closing)
-                    held += len(ids) // 4 + 1
-                    if held >= SHARD_IDS:
-                        yield row()
-                        shard, keys, coded, held = shard + 1, [], [], 0
+            if batch.num_rows:
+                part = batch["part"][0].as_py()
+            for k, ids in zip(batch["key"].to_pylist(), encoder.encode_column(batch["text"])):
+                keys.append(k)
+                coded.append(ids + closing)
+                held += len(ids) // 4 + 1
+                if held >= SHARD_IDS:
+                    yield row()
+                    shard, keys, coded, held = shard + 1, [], [], 0
         if keys:
             yield row()
 

@@ -260,6 +260,26 @@ def test_words_are_encoded_as_whole_texts_are(tokenizers, spaces):
     assert coded == [ids.ids for ids in whole.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_letters_of_many_words_are_encoded_together(tokenizers, monkeypatch):
+    from tokenizers import Tokenizer
+
+    # Made up: random words with some marks, in texts of all lengths.
+    draw = random.Random(7)
+    words = ["".join(draw.choices("aeinrstE\xe9\xdf", k=draw.randint(1, 12))) + draw.choice(["", "", ".", "'s", "\u0301"]) for _ in range(3000)]
+    texts = [None, "", " ", *(" ".join(draw.choices(words, k=draw.randint(0, 60))) for _ in range(400)), "\n"]
+    path = os.path.join(tokenizers, token_files.TOKENIZER_FILE)
+    with open(path, encoding="utf-8") as file:
+        encoder = encoding.WordEncoder(file.read(), spaces=False)
+    want = [ids.ids for ids in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    for block, rows, pieces in ((encoding.BLOCK_BYTES, encoding.TEXTS_AT_ONCE, encoding.PIECES_AT_ONCE), (999, 3, 5)):
+        monkeypatch.setattr(encoding, "BLOCK_BYTES", block)
+        monkeypatch.setattr(encoding, "TEXTS_AT_ONCE", rows)
+        monkeypatch.setattr(encoding, "PIECES_AT_ONCE", pieces)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+    # Only what follows letters, and words with combining characters, went through the tokenizer one by one.
+    assert all(not w or not w.isalpha() for w in encoder.known) and len(encoder.known) < 1000
+
+
 def test_token_files(spark, docs, empty, tokenizers):
     from tokenizers import Tokenizer
 
