@@ -132,7 +132,7 @@ class WordEncoder:
         words = words.to_numpy(zero_copy_only=False).tolist()
         heads = [self.head(word)[0] for word in words]
         tails = pa.array([word[len(head):] for word, head in zip(words, heads)], pa.string()).dictionary_encode()
-        heads = pa.array(" ".join(heads).translate(self.spelling).split(" "), pa.string()).dictionary_encode() if words else tails
+        heads = pa.array([head.translate(self.spelling) for head in heads], pa.string()).dictionary_encode()
         self._forget()
         known = [self.known[tail] for tail in tails.dictionary.to_pylist()]
         ids, sizes = self._piece_ids(heads.dictionary)

@@ -202,13 +202,14 @@ def checksums(shards: DataFrame, key: str = "doc_id") -> DataFrame:
         for batch in batches:
             for one in batch.to_pylist():
                 table, begin = expansions(np.frombuffer(one["rules"], "<u4").reshape(-1, 2), np.frombuffer(one["lengths"], "<u4").astype(np.int64), one["first_rule"])
-                symbols, counts, sums, low = np.frombuffer(one["symbols"], "<u4").astype(np.int64), [], [], 0
-                for high in one["ends"]:
-                    ids = expand(symbols[low:high], table, begin)
-                    counts.append(len(ids))
-                    sums.append(zlib.crc32(ids.astype("<u4").tobytes()))
-                    low = high
-                starts = one["start"] + np.cumsum(counts) - counts
+                if max(len(table), one["ids"]) < 1 << 31:
+                    begin = begin.astype(np.int32)  # half as wide, so expanding takes half the time
+                symbols = np.frombuffer(one["symbols"], "<u4").astype(np.int64)
+                ids = memoryview(expand(symbols, table, begin).astype("<u4", copy=False))
+                ends = np.concatenate(([0], np.cumsum(begin[symbols + 1] - begin[symbols], dtype=np.int64)))[one["ends"]]
+                counts = np.diff(ends, prepend=0)
+                sums = [zlib.crc32(ids[low:high]) for low, high in zip((ends - counts).tolist(), ends.tolist())]
+                starts = one["start"] + ends - counts
                 yield pa.RecordBatch.from_arrays([pa.array(one["keys"], pa.int64()), pa.array(starts, pa.int64()), pa.array(counts, pa.int64()), pa.array(sums, pa.int64())],
                                                  names=["key", "start", "n_tokens", "ids_crc32"])
 
