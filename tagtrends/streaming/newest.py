@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagtrends.config import HASHTAG, TOP_K
-from tagtrends.functions.text import resolved_text, tags_of
+from tagtrends.functions.text import contains_marker, resolved_text, tags_of
 from tagtrends.streaming.boards import with_checkpoint
 from tagtrends.streaming.jobs import StreamPaths, set_trigger
 from tagtrends.streaming.kept import KeptRows
@@ -22,35 +22,30 @@ _VERSION = ("post_id", "created_at", "received_at")
 _LISTS = "hashtag string, rank bigint, post_id bigint, created_at timestamp, received_at timestamp, screen_name string, text string"
 
 
-def _ranked(rows: DataFrame, k: int) -> DataFrame:
-    newest = Window.partitionBy("hashtag").orderBy(F.desc("created_at"), F.desc("post_id"))
-    return rows.withColumn("rank", F.row_number().over(newest).cast("bigint")).where(F.col("rank") <= k)
-
-
 def newest_of(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k newest posts of every hashtag, each in the version that counts."""
     version = Window.partitionBy("hashtag", "post_id").orderBy(F.desc("created_at"), "received_at", "text", "screen_name")
-    return _ranked(rows.withColumn("_version", F.row_number().over(version)).where("_version = 1").drop("_version"), k)
+    newest = Window.partitionBy("hashtag").orderBy(F.desc("created_at"), F.desc("post_id"))
+    posts = rows.withColumn("_version", F.row_number().over(version)).where("_version = 1").drop("_version")
+    return posts.withColumn("rank", F.row_number().over(newest).cast("bigint")).where(F.col("rank") <= k)
 
 
 class NewestPosts:
     """``foreachBatch`` function: merge a micro-batch of flat posts into the lists.
 
-    Texts stay where they are until the lists of the micro-batch are known by ids alone.
+    Posts without an id, a time of writing or a time of arrival are not listed.
     """
 
     def __init__(self, path: str, k: int = TOP_K):
-        self.k = k
         self.lists = KeptRows(path, "hashtag", _LISTS, lambda rows: newest_of(rows, k))
 
     def __call__(self, posts: DataFrame, _: int) -> None:
         posts = posts.select(*_VERSION, "screen_name", resolved_text("text", "full_text").alias("text"))
+        posts = posts.dropna(subset=_VERSION).where(contains_marker("text", HASHTAG))
+        # A post's versions meet before its text is repeated for every hashtag, so the text is moved once.
+        # After that only the newest posts of each task are moved.
         tags = F.explode(F.array_distinct(tags_of("text", HASHTAG))).alias("hashtag")
-        seen = posts.select(*_VERSION, tags).groupBy("hashtag", "post_id").agg(
-            F.max("created_at").alias("created_at"), F.min_by("received_at", F.struct(-F.unix_micros("created_at"), "received_at")).alias("received_at"))
-        chosen = _ranked(seen, self.k)
-        # Copies of a version that do not hold the hashtag fall out here.
-        self.lists.merge(posts.join(chosen, list(_VERSION)).where(F.array_contains(tags_of("text", HASHTAG), F.col("hashtag"))))
+        self.lists.merge(posts.repartition("post_id").select(tags, *posts.columns))
 
 
 def start_newest_posts(posts: DataFrame, paths: StreamPaths, k: int = TOP_K, available_now: bool = True,

@@ -46,6 +46,28 @@ def test_newest_posts_do_not_depend_on_arrival(spark, tmp_path, seed):
     assert {(r.hashtag, r.rank, r.post_id, r.text) for r in newest.newest_posts(spark, paths).collect()} == want
 
 
+def test_newest_posts_of_odd_rows(spark, tmp_path):
+    """Texts, names and times may be missing, and a post may come again with another text."""
+    def post(post_id, minute, received, text, full_text=None, name="ann"):
+        created = None if minute is None else T0 + timedelta(minutes=minute)
+        return (post_id, created, T0 + timedelta(hours=1, seconds=received), name, None, None, None, text, full_text)
+    rows = [post(1, 0, 0, "#aa #aa #bb"), post(1, 0, 0, "#aa #aa #bb"), post(1, 0, 5, "#aa again"), post(1, 3, 9, "#bb newer"),
+            post(2, 1, 1, None), post(3, 1, 2, ""), post(4, 2, 3, "#aa", "#bb #c", None), post(5, None, 4, "#aa"), post(None, 5, 4, "#aa")]
+    spark.createDataFrame(rows, POSTS).write.parquet(str(tmp_path / "posts"))
+    paths = jobs.StreamPaths(str(tmp_path / "work"))
+    jobs._run(newest.start_newest_posts(jobs.flat_post_stream(spark, str(tmp_path / "posts"), POSTS, 100), paths))
+    assert {(r.hashtag, r.rank, r.post_id, r.screen_name, r.text) for r in newest.newest_posts(spark, paths).collect()} == {
+        ("#aa", 1, 1, "ann", "#aa #aa #bb"), ("#bb", 1, 1, "ann", "#bb newer"), ("#bb", 2, 4, None, "#bb #c")}
+
+
+def test_newest_posts_read_a_micro_batch_once(spark, tmp_path, monkeypatch):
+    land(spark, str(tmp_path / "posts"), [(1, T0, T0, None, None, None, None, "#aa #bb", None)])
+    keep, merged = newest.NewestPosts(str(tmp_path / "lists")), []
+    monkeypatch.setattr(keep.lists, "merge", merged.append)
+    keep(spark.read.parquet(str(tmp_path / "posts")), 0)
+    assert merged[0]._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_archive_is_added_once(spark, tmp_path):
     src, paths = tmp_path / "posts", jobs.StreamPaths(str(tmp_path / "work"))
     stored = spark.createDataFrame([("#old", 3), ("#aa", 2), ("#low", 1)], "hashtag string, frequency long")
