@@ -40,7 +40,9 @@ class KeptRows:
         if new.isEmpty():
             return
         touched = self._stored(spark).join(new.select("part").distinct(), "part", "left_semi").select(*new.columns)
-        sinks.replace_parts(self._in_parts(self.best(touched.unionByName(new))), self.path, "part", self.key)
+        # Both hold only the best rows of a key, so those fit in one task, and picking among them moves nothing more.
+        both = touched.unionByName(new).repartition(self.key)
+        sinks.replace_parts(self._in_parts(self.best(both)), self.path, "part", self.key)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._stored(spark).drop("part")

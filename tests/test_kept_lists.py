@@ -8,6 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from tagtrends.sources import sinks
 from tagtrends.sources.topics import Topic
 from tagtrends.streaming import archive, jobs, newest, subscriptions
 from tagtrends.streaming.boards import final_board
@@ -68,6 +69,15 @@ def test_newest_posts_read_a_micro_batch_once(spark, tmp_path, monkeypatch):
     assert merged[0]._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
 
 
+def test_stored_lists_are_moved_once_to_merge_them(spark, tmp_path, monkeypatch):
+    land(spark, str(tmp_path / "posts"), [(1, T0, T0, None, None, None, None, "#aa #bb", None)])
+    keep, posts, written = newest.NewestPosts(str(tmp_path / "lists")), spark.read.parquet(str(tmp_path / "posts")), []
+    keep(posts, 0)
+    monkeypatch.setattr(sinks, "replace_parts", lambda rows, *_: written.append(rows))
+    keep(posts, 1)
+    assert written[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(hashtag") == 1
+
+
 def test_archive_is_added_once(spark, tmp_path):
     src, paths = tmp_path / "posts", jobs.StreamPaths(str(tmp_path / "work"))
     stored = spark.createDataFrame([("#old", 3), ("#aa", 2), ("#low", 1)], "hashtag string, frequency long")
