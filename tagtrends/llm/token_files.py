op10_token_files: shards are no longer shuffled to find their places

Symptom: Reading token files back shuffled every shard, token ids included, only to add the number of ids before it.
Evidence: op10_token_files shuffled 1,146 MB for 0.51 GB of documents; 582 MB of that were shards going into the join with their places. Their files are too large for Spark to send the small side by itself.
Fix: Each shard is written with the number of ids before it in its part (new column "before"), so the join needs one row for each part, which all tasks get. Row groups hold 16 shards and readers take shards one at a time, so no task holds more than before. Token files written earlier lack the column and must be written anew; reading them says so.
Effect: at 0.6 GB of input CPU 565 -> 550 s, shuffle 1.35 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.86 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3043 -> 3124 s, shuffle 13.40 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 18.44 -> 18.43 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 288 -> 294 s, shuffle 0.40 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.56 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,7 +9,8 @@ is a run of whole documents; each shard is one row of a Parquet file:
 * ``ends``: where each document ends in ``symbols``;
 * ``rules``: pairs of symbols.  Symbol ``first_rule + i`` stands for pair ``i``;
 * ``lengths``: how many ids each rule expands to, so a reader can skip to an id
-  without expanding what lies before it.
+  without expanding what lies before it;
+* ``before``: how many ids the earlier shards of the part hold.
 
 Re-Pair replaces the most frequent pairs of neighbouring symbols by new ones,
 again and again, until no pair is frequent.  A pair never spans two documents.
@@ -33,6 +34,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END = 2
 
 SHARD_IDS = 1 << 20
+# A reader holds one row group at a time, so it has few shards.
+GROUP_SHARDS = 16
 
 # A pass replaces so many different pairs at most; a pair must occur so often to be worth a rule.
 PASS_RULES = 4096
@@ -42,7 +45,7 @@ LEAST_COUNT = 64
 HASH_BITS = 18
 HASH_FACTOR = np.int64(0x9E3779B97F4A7C15 - (1 << 64))
 
-_SHARD = "part int, shard int, ids long, keys array<long>, ends array<int>, first_rule int, symbols binary, rules binary, lengths binary"
+_SHARD = "part int, shard int, ids long, keys array<long>, ends array<int>, first_rule int, symbols binary, rules binary, lengths binary, before long"
 
 
 def _frequent(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,16 +155,16 @@ def write(docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "
         encoder = shared_encoder(shared.value, spaces=False)
         first_rule = encoder.ids
         closing = np.array([end], "<u4").tobytes()
-        shard, keys, coded, held = 0, [], [], 0
+        shard, before, keys, coded, held = 0, 0, [], [], 0
         part = None
 
         def row() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(coded), "<u4")
             symbols, ends, rules, lengths = compress(ids, np.cumsum([len(c) // 4 for c in coded]), first_rule)
-            values = [part, shard, len(ids), keys, ends.tolist(), first_rule, symbols.tobytes(), rules.astype("<u4").tobytes(), lengths.astype("<u4").tobytes()]
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+            values = [part, shard, len(ids), keys, ends.tolist(), first_rule, symbols.tobytes(), rules.astype("<u4").tobytes(), lengths.astype("<u4").tobytes(), before]
+            types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)],
-                                              names=["part", "shard", "ids", "keys", "ends", "first_rule", "symbols", "rules", "lengths"])
+                                              names=["part", "shard", "ids", "keys", "ends", "first_rule", "symbols", "rules", "lengths", "before"])
 
         for batch in batches:
             if batch.num_rows:
@@ -172,46 +175,52 @@ def write(docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "
                 held += len(ids) // 4 + 1
                 if held >= SHARD_IDS:
                     yield row()
-                    shard, keys, coded, held = shard + 1, [], [], 0
+                    shard, before, keys, coded, held = shard + 1, before + held, [], [], 0
         if keys:
             yield row()
 
     rows = docs.select(docs[f"`{key}`"].cast("long").alias("key"), row_number_in_scan().alias("row"), docs[f"`{text}`"].alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.repartitionByRange(parts, "key", "row").sortWithinPartitions("key", "row").select(F.spark_partition_id().alias("part"), "key", "text")
-    rows.mapInArrow(run, _SHARD).write.parquet(path)
+    rows.mapInArrow(run, _SHARD).write.option("parquet.block.row.count.limit", GROUP_SHARDS).parquet(path)
     return path
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The shards of token files, each with ``start``: the ids of all shards before it.
 
-    Totals are summed by part first, so only one row for each part is sorted together.
+    Totals are summed by part, and one row for each part is sorted and sent to all tasks.
+    The shards themselves stay where they are read.  Files without ``before`` must be written anew.
     """
     shards = spark.read.schema(_SHARD).parquet(path)
-    sizes = shards.select("part", "shard", "ids")
-    before = lambda window: F.sum("ids").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("ids")
-    parts = sizes.groupBy("part").agg(F.sum("ids").alias("ids")).select("part", before(Window.orderBy("part")).alias("base"))
-    starts = sizes.withColumn("inside", before(Window.partitionBy("part").orderBy("shard"))).join(parts, "part")
-    return shards.join(starts.select("part", "shard", (F.col("base") + F.col("inside")).alias("start")), ["part", "shard"])
+    sums = F.sum("ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, 0))
+    parts = shards.groupBy("part").agg(F.sum("ids").alias("ids")).select("part", (sums - F.col("ids")).alias("base"))
+    before = F.coalesce("before", F.raise_error(F.lit("token files without the column before: write them anew")).cast("long"))
+    return shards.join(F.broadcast(parts), "part").withColumn("start", F.col("base") + before).drop("base", "before")
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The shards of batches, each copied only when its turn comes."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
 def checksums(shards: DataFrame, key: str = "doc_id") -> DataFrame:
     """``key, start, n_tokens, ids_crc32`` of every document in the shards, its end id included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for one in batch.to_pylist():
-                table, begin = expansions(np.frombuffer(one["rules"], "<u4").reshape(-1, 2), np.frombuffer(one["lengths"], "<u4").astype(np.int64), one["first_rule"])
-                if max(len(table), one["ids"]) < 1 << 31:
-                    begin = begin.astype(np.int32)  # half as wide, so expanding takes half the time
-                symbols = np.frombuffer(one["symbols"], "<u4").astype(np.int64)
-                ids = memoryview(expand(symbols, table, begin).astype("<u4", copy=False))
-                ends = np.concatenate(([0], np.cumsum(begin[symbols + 1] - begin[symbols], dtype=np.int64)))[one["ends"]]
-                counts = np.diff(ends, prepend=0)
-                sums = [zlib.crc32(ids[low:high]) for low, high in zip((ends - counts).tolist(), ends.tolist())]
-                starts = one["start"] + ends - counts
-                yield pa.RecordBatch.from_arrays([pa.array(one["keys"], pa.int64()), pa.array(starts, pa.int64()), pa.array(counts, pa.int64()), pa.array(sums, pa.int64())],
-                                                 names=["key", "start", "n_tokens", "ids_crc32"])
+        for one in _one_by_one(batches):
+            table, begin = expansions(np.frombuffer(one["rules"], "<u4").reshape(-1, 2), np.frombuffer(one["lengths"], "<u4").astype(np.int64), one["first_rule"])
+            if max(len(table), one["ids"]) < 1 << 31:
+                begin = begin.astype(np.int32)  # half as wide, so expanding takes half the time
+            symbols = np.frombuffer(one["symbols"], "<u4").astype(np.int64)
+            ids = memoryview(expand(symbols, table, begin).astype("<u4", copy=False))
+            ends = np.concatenate(([0], np.cumsum(begin[symbols + 1] - begin[symbols], dtype=np.int64)))[one["ends"]]
+            counts = np.diff(ends, prepend=0)
+            sums = [zlib.crc32(ids[low:high]) for low, high in zip((ends - counts).tolist(), ends.tolist())]
+            starts = one["start"] + ends - counts
+            yield pa.RecordBatch.from_arrays([pa.array(one["keys"], pa.int64()), pa.array(starts, pa.int64()), pa.array(counts, pa.int64()), pa.array(sums, pa.int64())],
+                                             names=["key", "start", "n_tokens", "ids_crc32"])
 
     return shards.mapInArrow(run, "key long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("key", key)
 
@@ -232,16 +241,15 @@ def read_ids(shards: DataFrame, start: int, stop: int) -> DataFrame:
     Places are those of ``checksums``.  Only shards in the range are read, and only symbols that reach into it are expanded.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for one in batch.to_pylist():
-                symbols, first_rule = np.frombuffer(one["symbols"], "<u4").astype(np.int64), one["first_rule"]
-                sizes = np.concatenate((np.ones(first_rule, np.int64), np.frombuffer(one["lengths"], "<u4")))[symbols]
-                ends = np.cumsum(sizes)
-                low, high = max(start - one["start"], 0), min(stop - one["start"], one["ids"])
-                first, last = np.searchsorted(ends, (low, high - 1), side="right")
-                ids = unfold(symbols[first:last + 1], np.frombuffer(one["rules"], "<u4").reshape(-1, 2).astype(np.int64), first_rule)
-                skipped = low - int(ends[first] - sizes[first])
-                yield pa.RecordBatch.from_arrays([pa.array([one["start"] + low], pa.int64()), pa.array([ids[skipped:skipped + high - low]], pa.list_(pa.int64()))], names=["start", "ids"])
+        for one in _one_by_one(batches):
+            symbols, first_rule = np.frombuffer(one["symbols"], "<u4").astype(np.int64), one["first_rule"]
+            sizes = np.concatenate((np.ones(first_rule, np.int64), np.frombuffer(one["lengths"], "<u4")))[symbols]
+            ends = np.cumsum(sizes)
+            low, high = max(start - one["start"], 0), min(stop - one["start"], one["ids"])
+            first, last = np.searchsorted(ends, (low, high - 1), side="right")
+            ids = unfold(symbols[first:last + 1], np.frombuffer(one["rules"], "<u4").reshape(-1, 2).astype(np.int64), first_rule)
+            skipped = low - int(ends[first] - sizes[first])
+            yield pa.RecordBatch.from_arrays([pa.array([one["start"] + low], pa.int64()), pa.array([ids[skipped:skipped + high - low]], pa.list_(pa.int64()))], names=["start", "ids"])
 
     wanted = shards.where((F.col("start") < stop) & (F.col("start") + F.col("ids") > start) & F.lit(start < stop))
     return wanted.select("start", "ids", "first_rule", "symbols", "rules", "lengths").mapInArrow(run, "start long, ids array<long>")

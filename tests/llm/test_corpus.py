@@ -295,6 +295,25 @@ def test_token_files(spark, docs, empty, tokenizers):
     assert token_files.checksums(token_files.read(spark, token_files.write(empty, path))).count() == 0
 
 
+def test_shards_are_not_moved_to_find_their_places(spark, tmp_path, tokenizers, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_IDS", 50)
+    # Made up: keys and texts that are missing or repeated, and parts of many shards.
+    rows = [(None if k % 50 == 0 else k // 2, None if k % 7 == 0 else "many words " * (k % 9)) for k in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "d"))
+    path = token_files.write(spark.read.parquet(str(tmp_path / "d")), os.path.join(tokenizers, token_files.TOKENIZER_FILE))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for files that are too large to send
+    try:
+        shards = token_files.read(spark, path)
+        assert "SortMergeJoin" not in shards._jdf.queryExecution().executedPlan().toString()
+        got = token_files.checksums(shards).orderBy("start").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert shards.groupBy("part").count().agg({"count": "max"}).first()[0] > 1
+    assert [r["start"] for r in got] == [sum(r["n_tokens"] for r in got[:i]) for i in range(len(got))]
+    assert [r["doc_id"] for r in got] == sorted((k for k, _ in rows), key=lambda k: (k is not None, k))
+
+
 def test_any_range_of_ids_can_be_read(spark, tmp_path, tokenizers):
     from tokenizers import Tokenizer
 
