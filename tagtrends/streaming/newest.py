@@ -43,9 +43,11 @@ class NewestPosts:
         posts = posts.select(*_VERSION, "screen_name", resolved_text("text", "full_text").alias("text"))
         posts = posts.dropna(subset=_VERSION).where(contains_marker("text", HASHTAG))
         # A post's versions meet before its text is repeated for every hashtag, so the text is moved once.
-        # After that only the newest posts of each task are moved.
+        # After that only the newest posts of each task are moved.  As the repeated texts are sorted,
+        # tasks are half as large as usual.
+        tasks = 2 * int(posts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         tags = F.explode(F.array_distinct(tags_of("text", HASHTAG))).alias("hashtag")
-        self.lists.merge(posts.repartition("post_id").select(tags, *posts.columns))
+        self.lists.merge(posts.repartition(tasks, "post_id").select(tags, *posts.columns))
 
 
 def start_newest_posts(posts: DataFrame, paths: StreamPaths, k: int = TOP_K, available_now: bool = True,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -66,7 +67,10 @@ def test_newest_posts_read_a_micro_batch_once(spark, tmp_path, monkeypatch):
     keep, merged = newest.NewestPosts(str(tmp_path / "lists")), []
     monkeypatch.setattr(keep.lists, "merge", merged.append)
     keep(spark.read.parquet(str(tmp_path / "posts")), 0)
-    assert merged[0]._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    plan, parts = merged[0]._jdf.queryExecution().executedPlan().toString(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert plan.count("FileScan") == 1
+    # Texts are repeated for their hashtags there, so the tasks are smaller.
+    assert re.search(rf"hashpartitioning\(post_id#\d+L, {2 * parts}\)", plan)
 
 
 def test_stored_lists_are_moved_once_to_merge_them(spark, tmp_path, monkeypatch):
